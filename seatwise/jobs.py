@@ -532,3 +532,89 @@ def live_turnout_stream(spark: SparkSession, path: str, out: str | None = None)
     a = F.coalesce("votes", F.lit(0)).cast("long")
     return rows.select("election", "district", a.alias("admitted"), "eligible",
                        percent(a, F.col("eligible")).alias("turnout"))
+
+
+# ---------------------------------------------------------------- loading
+
+from seatwise.sources import extracts, nominations, published  # noqa: E402
+from seatwise.sources.integrity import integrity_report as _integrity  # noqa: E402
+
+
+def nomination_load(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load the nomination extract: new parties and candidates, party lists,
+    candidacies, list entries and rejected rows are written below ``out``."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "nominations")
+    rows = written(nominations.nomination_load(t.nominations, t.elections, t.districts,
+                                               t.parties, t.candidates), f"{out}/rows")
+    nominations.new_parties(t.nominations, t.parties).write.mode("append").parquet(
+        f"{out}/parties")
+    (nominations.resolve_candidates(t.nominations, t.candidates).filter("is_new")
+     .drop("is_new").write.mode("append").parquet(f"{out}/candidates"))
+    lists, _ = nominations.party_lists(t.nominations, t.elections, t.districts)
+    lists = written(lists.join(rows.select(F.col("party_name"), "party").distinct(),
+                               "party_name", "left"), f"{out}/party_lists")
+    ok = rows.filter(F.col("status") == "ok")
+    (ok.filter(F.col("district") != "")
+     .select("election", "candidate", F.col("district").cast("int").alias("district"), "party")
+     .distinct().write.mode("append").parquet(f"{out}/candidacies"))
+    (ok.filter(F.col("list_position") != "")
+     .join(lists.select("election", "state", "party_name", "list_id"),
+           ["election", "state", "party_name"])
+     .select("list_id", "election", "state", "party", "candidate",
+             F.col("list_position").cast("int").alias("position"))
+     .distinct().write.mode("append").parquet(f"{out}/list_entries"))
+    rows.filter(F.col("status") != "ok").write.mode("append").parquet(f"{out}/rejected")
+    return rows
+
+
+def load_parties(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "parties")
+    return written(nominations.new_parties(t.nominations, t.parties), f"{out}/parties")
+
+
+def resolve_candidates(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "candidates")
+    rows = written(nominations.resolve_candidates(t.nominations, t.candidates), f"{out}/resolved")
+    (rows.filter("is_new").select("candidate", "first_name", "last_name", "birth_year")
+     .write.mode("append").parquet(f"{out}/candidates"))
+    return rows
+
+
+def load_party_lists(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "party_lists")
+    lists, unresolved = nominations.party_lists(t.nominations, t.elections, t.districts)
+    unresolved.write.mode("overwrite").parquet(f"{out}/unresolved")
+    return written(lists.select("election", "state", "party_name", "list_id"), f"{out}/lists")
+
+
+def load_nominations(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "nomination_rows")
+    records, errors = nominations.load_nominations(t.nominations, t.elections, t.districts)
+    errors.write.mode("overwrite").parquet(f"{out}/errors")
+    return records
+
+
+def load_geography(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """States from the district table; writes states and districts."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "geography")
+    states = written(nominations.load_geography(t.districts), f"{out}/report")
+    (states.filter(~F.col("conflict")).select("state", "name", "code")
+     .write.mode("overwrite").parquet(f"{out}/states"))
+    t.districts.select("district", "name", "state").write.mode("overwrite").parquet(
+        f"{out}/districts")
+    return states
+
+
+def integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    return _integrity(Tables(spark, path))
+
+
+def roll_changes(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return published.roll_changes(t.voters, t.elections)
