@@ -54,3 +54,19 @@ def half_up_quotient(num: Column, den_num: Column, den_den: Column) -> Column:
     a = den_num.cast(_WIDE)
     b = den_den.cast(_WIDE)
     return idiv(n * b * 2 + a, a * 2)
+
+
+# The same rounding as SQL text, for the reference queries the tests run on DuckDB.
+
+def percent_sql(num: str, den: str) -> str:
+    return (f"CASE WHEN ({den}) > 0 THEN CAST(CAST(((2000 * CAST({num} AS HUGEINT) + ({den})) "
+            f"// (2 * CAST({den} AS HUGEINT))) AS DECIMAL(18,0)) * 0.1 AS DECIMAL(4,1)) END")
+
+
+def change_sql(num: str, den: str, prev_num: str, prev_den: str) -> str:
+    diff = (f"(1000 * (CAST({num} AS HUGEINT) * ({prev_den}) "
+            f"- CAST({prev_num} AS HUGEINT) * ({den})))")
+    both = f"(CAST({den} AS HUGEINT) * ({prev_den}))"
+    return (f"CASE WHEN ({den}) > 0 AND ({prev_den}) > 0 THEN CAST(CAST(sign({diff}) * "
+            f"((2 * abs({diff}) + {both}) // (2 * {both})) AS DECIMAL(18,0)) * 0.1 "
+            f"AS DECIMAL(4,1)) END")

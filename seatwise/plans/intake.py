@@ -228,3 +228,76 @@ def merge_tally(stored: DataFrame, delta: DataFrame) -> DataFrame:
     return (stored.unionByName(delta.select(*VOTE_KEY, "votes"))
             .groupBy(*VOTE_KEY).agg(F.sum("votes").alias("votes"))
             .filter(F.col("votes") > 0))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CHECKED_BALLOTS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM intake_events WHERE kind = 'ballot'),
+tk AS (SELECT DISTINCT rtrim(token) AS token, election, district FROM tokens),
+v AS (
+  SELECT b.event_id, b.submitted_at, rtrim(b.token) AS tok, t.election, t.district, b.candidate,
+         b.party, b.first_invalid, b.second_invalid,
+         CASE WHEN t.token IS NULL THEN 'unknown_token'
+              WHEN NOT coalesce(b.first_invalid, false) AND NOT EXISTS (
+                SELECT 1 FROM candidacies c WHERE c.election = t.election
+                  AND c.district = t.district AND c.candidate = b.candidate) THEN 'candidate'
+              WHEN NOT coalesce(b.second_invalid, false) AND NOT EXISTS (
+                SELECT 1 FROM list_entries l JOIN districts d ON d.state = l.state
+                WHERE l.election = t.election AND d.district = t.district
+                  AND l.party = b.party) THEN 'party'
+         END AS reason
+  FROM b LEFT JOIN tk t ON t.token = rtrim(b.token)),
+acc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tok
+                                                    ORDER BY submitted_at, event_id) AS r
+                       FROM v WHERE reason IS NULL) WHERE r = 1)
+"""
+
+VALIDATE_BALLOTS_SQL = _CHECKED_BALLOTS_SQL + "SELECT event_id, election, district, reason FROM v"
+
+REDEEM_BALLOTS_SQL = _CHECKED_BALLOTS_SQL + """
+SELECT 'first' AS kind, election, district, coalesce(first_invalid, false) AS is_invalid,
+       candidate AS choice FROM acc
+UNION ALL
+SELECT 'second' AS kind, election, district, coalesce(second_invalid, false) AS is_invalid,
+       CAST(party AS BIGINT) AS choice FROM acc
+"""
+
+TOKEN_REUSE_AUDIT_SQL = _CHECKED_BALLOTS_SQL + """
+SELECT u.token, u.attempts, u.token IN (SELECT tok FROM acc) AS accepted,
+       u.token IN (SELECT rtrim(token) FROM tokens) AS issued, u.first_at, u.last_at
+FROM (SELECT rtrim(token) AS token, count(*) AS attempts, min(submitted_at) AS first_at,
+             max(submitted_at) AS last_at
+      FROM b WHERE token IS NOT NULL GROUP BY 1 HAVING count(*) >= 2) u
+"""
+
+VOTER_CHECK_IN_SQL = """
+WITH c AS (SELECT DISTINCT * FROM intake_events WHERE kind = 'check_in'),
+s AS (SELECT c.event_id, c.submitted_at, c.voter, c.election,
+             CASE WHEN v.voter IS NULL THEN 'unknown'
+                  WHEN NOT (coalesce(v.first_valid, 1) <= c.election
+                            AND (v.last_valid IS NULL OR c.election <= v.last_valid))
+                    THEN 'not_eligible'
+                  WHEN v.last_voted >= c.election THEN 'already_voted' END AS reason
+      FROM c LEFT JOIN voters v ON v.voter = c.voter),
+r AS (SELECT *, CASE WHEN reason IS NULL AND row_number() OVER (
+                       PARTITION BY voter, election, reason IS NULL
+                       ORDER BY submitted_at, event_id) > 1 THEN 'repeat' ELSE reason END AS why
+      FROM s)
+SELECT event_id, voter, election, why IS NULL AS admitted, why AS reason FROM r
+"""
+
+BALLOT_OPTIONS_SQL = """
+WITH cd AS (SELECT DISTINCT election, candidate, district, party FROM candidacies)
+SELECT cd.election, cd.district, 'candidate' AS kind, cd.candidate, cd.party,
+       c.first_name || ' ' || c.last_name AS label
+FROM cd LEFT JOIN candidates c ON c.candidate = cd.candidate
+UNION ALL
+SELECT DISTINCT w.election, w.district, 'party' AS kind, CAST(NULL AS BIGINT) AS candidate,
+       l.party, p.name AS label
+FROM (SELECT DISTINCT election, district FROM candidacies) w
+JOIN districts d ON d.district = w.district
+JOIN (SELECT DISTINCT election, state, party FROM list_entries) l
+  ON l.election = w.election AND l.state = d.state
+LEFT JOIN parties p ON p.party = l.party
+"""

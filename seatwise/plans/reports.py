@@ -338,3 +338,193 @@ def report_series(composition: DataFrame, shares: DataFrame) -> DataFrame:
                          json_pairs("_i", "name", "value").alias("json"))
             .unionByName(share.select("election", F.lit("shares").alias("series"),
                                       json_pairs("_i", "name", "value").alias("json"))))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from seatwise.functions.exact import change_sql, percent_sql  # noqa: E402
+from seatwise.plans.seats import seat_chain_sql  # noqa: E402
+from seatwise.plans.tallies import (  # noqa: E402
+    CANDIDATE_TALLY_SQL, ELECTORATE_SQL, PARTY_TALLY_SQL)
+
+_CAND = "(SELECT DISTINCT election, candidate, district, party FROM candidacies)"
+
+TURNOUT_SQL = f"""
+WITH c AS (
+  SELECT election, district,
+         count(*) FILTER (WHERE k = 1 AND (is_invalid OR choice IS NOT NULL)) AS cast_first,
+         count(*) FILTER (WHERE k = 2 AND (is_invalid OR choice IS NOT NULL)) AS cast_second
+  FROM (SELECT 1 AS k, is_invalid, candidate AS choice, election, district FROM first_votes
+        UNION ALL SELECT 2, is_invalid, party, election, district FROM second_votes)
+  WHERE election IS NOT NULL AND district IS NOT NULL GROUP BY ALL),
+e AS ({ELECTORATE_SQL})
+SELECT c.election, c.district, c.cast_first, c.cast_second, e.eligible,
+       {percent_sql("greatest(c.cast_first, c.cast_second)", "e.eligible")} AS turnout
+FROM c LEFT JOIN e ON e.election = c.election AND e.district = c.district
+"""
+
+WINNER_MARGINS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY election, district
+                                        ORDER BY votes DESC, candidate) AS r
+           FROM ({CANDIDATE_TALLY_SQL}))
+SELECT a.election, a.district, a.candidate, cd.party, a.votes, b.candidate AS runner_up,
+       a.votes - coalesce(b.votes, 0) AS margin
+FROM r a LEFT JOIN r b ON b.election = a.election AND b.district = a.district AND b.r = 2
+LEFT JOIN {_CAND} cd
+  ON cd.election = a.election AND cd.candidate = a.candidate AND cd.district = a.district
+WHERE a.r = 1
+"""
+
+LOSER_MARGINS_SQL = f"""
+WITH t AS ({CANDIDATE_TALLY_SQL}),
+w AS (SELECT election, district, max(votes) AS top,
+             min(candidate) FILTER (WHERE votes = top0) AS winner
+      FROM (SELECT *, max(votes) OVER (PARTITION BY election, district) AS top0 FROM t)
+      GROUP BY ALL)
+SELECT t.election, t.district, t.candidate, cd.party, t.votes, t.votes - w.top AS margin
+FROM t JOIN w ON w.election = t.election AND w.district = t.district
+LEFT JOIN {_CAND} cd
+  ON cd.election = t.election AND cd.candidate = t.candidate AND cd.district = t.district
+WHERE t.candidate <> w.winner
+"""
+
+CLOSEST_RACES_SQL = f"""
+WITH wm AS ({WINNER_MARGINS_SQL}), lm AS ({LOSER_MARGINS_SQL}),
+wins AS (SELECT election, party, district, candidate, margin, 'win' AS outcome, margin AS key
+         FROM wm WHERE party IS NOT NULL),
+losses AS (SELECT election, party, district, candidate, margin, 'loss' AS outcome, -margin AS key
+           FROM lm WHERE party IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM wins WHERE wins.election = lm.election
+                                                  AND wins.party = lm.party)),
+u AS (SELECT *, row_number() OVER (PARTITION BY election, party
+                                   ORDER BY key, district, candidate) AS rank
+      FROM (SELECT * FROM wins UNION ALL SELECT * FROM losses))
+SELECT election, party, CAST(rank AS INTEGER) AS rank, district, candidate, margin, outcome
+FROM u WHERE rank <= 10
+"""
+
+PARTIES_WITH_VOTES_SQL = f"""
+SELECT DISTINCT t.election, t.party, p.name
+FROM ({PARTY_TALLY_SQL}) t JOIN parties p ON p.party = t.party
+"""
+
+CANDIDATE_RESULTS_SQL = f"""
+WITH t AS (SELECT c.*, cd.party, sum(c.votes) OVER (PARTITION BY c.election, c.district) AS total
+           FROM ({CANDIDATE_TALLY_SQL}) c LEFT JOIN {_CAND} cd
+             ON cd.election = c.election AND cd.candidate = c.candidate
+            AND cd.district = c.district)
+SELECT a.election, a.district, a.candidate, a.party, a.votes,
+       {percent_sql("a.votes", "a.total")} AS share,
+       {change_sql("a.votes", "a.total", "b.votes", "b.total")} AS change
+FROM t a LEFT JOIN t b ON b.election = a.election - 1 AND b.district = a.district
+                      AND b.party = a.party
+"""
+
+PARTY_RESULTS_SQL = f"""
+WITH t AS (SELECT *, sum(votes) OVER (PARTITION BY election, district) AS total
+           FROM ({PARTY_TALLY_SQL}))
+SELECT a.election, a.district, a.party, a.votes, {percent_sql("a.votes", "a.total")} AS share,
+       {change_sql("a.votes", "a.total", "b.votes", "b.total")} AS change
+FROM t a LEFT JOIN t b ON b.election = a.election - 1 AND b.district = a.district
+                      AND b.party = a.party
+"""
+
+STATE_RESULTS_SQL = f"""
+WITH s AS (SELECT t.election, d.state, t.party, sum(t.votes) AS votes
+           FROM ({PARTY_TALLY_SQL}) t JOIN districts d ON d.district = t.district GROUP BY ALL),
+t AS (SELECT *, sum(votes) OVER (PARTITION BY election, state) AS total FROM s)
+SELECT a.election, a.state, a.party, a.votes, {percent_sql("a.votes", "a.total")} AS share,
+       {change_sql("a.votes", "a.total", "b.votes", "b.total")} AS change
+FROM t a LEFT JOIN t b ON b.election = a.election - 1 AND b.state = a.state AND b.party = a.party
+"""
+
+LEADING_PARTY_SQL = f"""
+SELECT election, district, party, votes, {percent_sql("votes", "total")} AS share
+FROM (SELECT *, sum(votes) OVER (PARTITION BY election, district) AS total,
+             row_number() OVER (PARTITION BY election, district ORDER BY votes DESC, party) AS r
+      FROM ({PARTY_TALLY_SQL}))
+WHERE r = 1
+"""
+
+PARTY_SHARE_SQL = f"""
+SELECT election, district, party, votes, {percent_sql("votes", "total")} AS share
+FROM (SELECT *, sum(votes) OVER (PARTITION BY election, district) AS total
+      FROM ({PARTY_TALLY_SQL}))
+WHERE party = 1
+"""
+
+LEADING_CANDIDATE_SQL = f"""
+SELECT t.election, t.district, t.candidate, cd.party, t.votes,
+       {percent_sql("t.votes", "t.total")} AS share
+FROM (SELECT *, sum(votes) OVER (PARTITION BY election, district) AS total,
+             row_number() OVER (PARTITION BY election, district ORDER BY votes DESC, candidate) AS r
+      FROM ({CANDIDATE_TALLY_SQL})) t
+LEFT JOIN {_CAND} cd
+  ON cd.election = t.election AND cd.candidate = t.candidate AND cd.district = t.district
+WHERE t.r = 1
+"""
+
+CANDIDATE_SHARE_SQL = f"""
+SELECT t.election, t.district, t.candidate, cd.party, t.votes,
+       {percent_sql("t.votes", "t.total")} AS share
+FROM (SELECT *, sum(votes) OVER (PARTITION BY election, district) AS total
+      FROM ({CANDIDATE_TALLY_SQL})) t
+JOIN {_CAND} cd ON cd.election = t.election AND cd.candidate = t.candidate
+               AND cd.district = t.district
+WHERE cd.party = 1
+"""
+
+POPULARITY_SQL = f"""
+WITH w AS (SELECT t.election, t.district, t.candidate, cd.party, t.votes
+           FROM (SELECT *, row_number() OVER (PARTITION BY election, district
+                                              ORDER BY votes DESC, candidate) AS r
+                 FROM ({CANDIDATE_TALLY_SQL})) t
+           JOIN {_CAND} cd ON cd.election = t.election AND cd.candidate = t.candidate
+                          AND cd.district = t.district
+           WHERE t.r = 1 AND cd.party IS NOT NULL),
+g AS (SELECT w.*, w.votes - coalesce(p.votes, 0) AS gap
+      FROM w LEFT JOIN ({PARTY_TALLY_SQL}) p
+        ON p.election = w.election AND p.district = w.district AND p.party = w.party),
+s AS (SELECT *, CASE WHEN avg(gap) OVER (PARTITION BY election) <> 0
+                     THEN CAST(gap AS DOUBLE) / avg(gap) OVER (PARTITION BY election) / 4 * 100 - 20
+                END AS score FROM g)
+SELECT election, district, candidate, party, gap, score > 0 AS positive, abs(score) AS magnitude
+FROM s
+"""
+
+NATIONAL_VOTE_SHARES_SQL = f"""
+WITH pv AS (SELECT election, party, sum(votes) AS votes FROM ({PARTY_TALLY_SQL}) GROUP BY ALL),
+tot AS (SELECT election, sum(votes) AS total FROM pv GROUP BY ALL),
+chosen AS (SELECT * FROM (VALUES (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8))
+           t(position, party))
+SELECT t.election, c.position, c.party, p.name,
+       {percent_sql("coalesce(pv.votes, 0)", "t.total")} AS share
+FROM tot t, chosen c
+LEFT JOIN pv ON pv.election = t.election AND pv.party = c.party
+LEFT JOIN parties p ON p.party = c.party
+"""
+
+DISTRICT_OVERVIEW_SQL = f"""
+WITH w AS (SELECT election, district, candidate AS winner FROM (
+             SELECT *, row_number() OVER (PARTITION BY election, district
+                                          ORDER BY votes DESC, candidate) AS r
+             FROM ({CANDIDATE_TALLY_SQL})) WHERE r = 1),
+l AS (SELECT election, district, party AS leading_party FROM (
+        SELECT *, row_number() OVER (PARTITION BY election, district
+                                     ORDER BY votes DESC, party) AS r
+        FROM ({PARTY_TALLY_SQL})) WHERE r = 1),
+k AS (SELECT election, district FROM w UNION SELECT election, district FROM l)
+SELECT k.election, k.district, d.name, d.state, w.winner, cd.party AS winner_party, l.leading_party
+FROM k LEFT JOIN w ON w.election = k.election AND w.district = k.district
+LEFT JOIN l ON l.election = k.election AND l.district = k.district
+LEFT JOIN {_CAND} cd
+  ON cd.election = k.election AND cd.candidate = w.winner AND cd.district = k.district
+LEFT JOIN districts d ON d.district = k.district
+"""
+
+DISTRICT_FLIPS_SQL = seat_chain_sql() + """
+SELECT a.election, a.district, b.party AS previous_party, a.party,
+       b.candidate AS previous_candidate, a.candidate
+FROM w a JOIN w b ON b.election = a.election - 1 AND b.district = a.district
+WHERE a.party IS DISTINCT FROM b.party
+"""

@@ -360,3 +360,181 @@ def majority_clause(seats: DataFrame) -> DataFrame:
                    F.col("_s") - F.col("seats") * 2 + 1).otherwise(F.lit(0))
     return rows.select("election", "party", (F.col("seats") + extra).cast("int").alias("seats"),
                        extra.cast("int").alias("extra"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def seat_chain_sql(pct: int = DEFAULT_PCT, min_wins: int = DEFAULT_MIN_WINS,
+                   listed_only: bool = False) -> str:
+    """The seat rules as one chain of common table expressions, stated
+    directly from the rules: seats go one by one to the highest quotients."""
+    listed = "AND district IN (SELECT district FROM districts)" if listed_only else ""
+    quotas = ", ".join(f"({i + 1}, {q})" for i, q in enumerate(STATE_QUOTAS))
+    return f"""
+WITH ct AS (SELECT election, district, candidate, count(*) AS votes FROM first_votes
+            WHERE NOT is_invalid AND election IS NOT NULL AND district IS NOT NULL
+              AND candidate IS NOT NULL {listed} GROUP BY ALL),
+pt AS (SELECT election, district, party, count(*) AS votes FROM second_votes
+       WHERE NOT is_invalid AND election IS NOT NULL AND district IS NOT NULL
+         AND party IS NOT NULL {listed} GROUP BY ALL),
+lead AS (SELECT election, district, max(votes) AS top FROM ct GROUP BY ALL),
+win0 AS (SELECT c.election, c.district, min(c.candidate) AS candidate, max(c.votes) AS votes,
+                count(*) > 1 AS tied
+         FROM ct c JOIN lead l ON c.election = l.election AND c.district = l.district
+                               AND c.votes = l.top
+         GROUP BY c.election, c.district),
+w AS (SELECT w.election, d.state, w.district, w.candidate, cd.party, w.votes, w.tied
+      FROM win0 w
+      LEFT JOIN (SELECT DISTINCT election, candidate, district, party FROM candidacies) cd
+        ON cd.election = w.election AND cd.candidate = w.candidate AND cd.district = w.district
+      LEFT JOIN districts d ON d.district = w.district),
+direct AS (SELECT election, state, party, CAST(count(*) AS INTEGER) AS mandates FROM w
+           WHERE party IS NOT NULL AND state IS NOT NULL GROUP BY ALL),
+pv AS (SELECT election, party, sum(votes) AS votes FROM pt GROUP BY ALL),
+tot AS (SELECT election, sum(votes) AS total FROM pv GROUP BY ALL),
+wins AS (SELECT election, party, count(*) AS n FROM w WHERE party IS NOT NULL GROUP BY ALL),
+cand AS (SELECT election, party FROM pv UNION SELECT election, party FROM wins
+         UNION SELECT t.election, p.party FROM tot t, parties p
+         WHERE coalesce(p.is_minority, false)),
+qualified AS (
+  SELECT c.election, c.party,
+         CASE WHEN coalesce(pv.votes, 0) * 100 >= t.total * {pct} THEN 'votes'
+              WHEN coalesce(wins.n, 0) >= {min_wins} THEN 'districts' ELSE 'minority' END AS reason
+  FROM cand c JOIN tot t ON t.election = c.election
+  LEFT JOIN pv ON pv.election = c.election AND pv.party = c.party
+  LEFT JOIN wins ON wins.election = c.election AND wins.party = c.party
+  LEFT JOIN parties p ON p.party = c.party
+  WHERE c.party <> 0 AND (coalesce(pv.votes, 0) * 100 >= t.total * {pct}
+        OR coalesce(wins.n, 0) >= {min_wins} OR coalesce(p.is_minority, false))),
+spv AS (SELECT pt.election, d.state, pt.party, sum(pt.votes) AS votes
+        FROM pt JOIN districts d ON d.district = pt.district
+        JOIN qualified q ON q.election = pt.election AND q.party = pt.party GROUP BY ALL),
+quota AS (SELECT * FROM (VALUES {quotas}) t(state, seats)),
+quot AS (SELECT election, state, party, votes, quota, unnest(generate_series(1, quota)) AS k
+         FROM (SELECT s.*, q.seats AS quota FROM spv s JOIN quota q ON q.state = s.state
+               WHERE s.votes > 0)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY election, state
+                 ORDER BY CAST(votes AS DOUBLE) * 2 / (2 * k - 1) DESC, party) AS pos FROM quot),
+initial AS (SELECT election, state, party, CAST(count(*) AS INTEGER) AS seats FROM ranked
+            WHERE pos <= quota GROUP BY ALL),
+dq AS (SELECT d.* FROM direct d JOIN qualified q ON q.election = d.election AND q.party = d.party),
+minimum AS (SELECT coalesce(i.election, d.election) AS election, coalesce(i.party, d.party) AS party,
+                   CAST(sum(greatest(coalesce(i.seats, 0), coalesce(d.mandates, 0))) AS INTEGER)
+                     AS min_seats
+            FROM initial i FULL JOIN dq d
+              ON i.election = d.election AND i.state = d.state AND i.party = d.party
+            GROUP BY ALL HAVING sum(greatest(coalesce(i.seats, 0), coalesce(d.mandates, 0))) >= 1),
+dv AS (SELECT m.election, m.party, pv.votes AS bv, m.min_seats AS bm,
+              row_number() OVER (PARTITION BY m.election ORDER BY
+                CAST(pv.votes AS DOUBLE) * 2 / (2 * m.min_seats - 1), m.party) AS r
+       FROM minimum m JOIN pv ON pv.election = m.election AND pv.party = m.party
+       WHERE pv.votes > 0),
+divisor AS (SELECT election, party, bv, bm, CAST(bv AS DOUBLE) / (bm - 0.5) AS divisor
+            FROM dv WHERE r = 1),
+seats AS (SELECT q.election, q.party, coalesce(pv.votes, 0) AS votes,
+                 CAST((coalesce(pv.votes, 0) * (2 * d.bm - 1) + d.bv) // (2 * d.bv) AS INTEGER)
+                   AS seats, d.divisor
+          FROM qualified q JOIN divisor d ON d.election = q.election
+          LEFT JOIN pv ON pv.election = q.election AND pv.party = q.party),
+units AS (SELECT coalesce(s.election, d.election) AS election, coalesce(s.state, d.state) AS state,
+                 coalesce(s.party, d.party) AS party, coalesce(s.votes, 0) AS votes,
+                 CAST(coalesce(d.mandates, 0) AS BIGINT) AS m
+          FROM spv s FULL JOIN dq d
+            ON s.election = d.election AND s.state = d.state AND s.party = d.party),
+u2 AS (SELECT u.*, CAST(st.seats - sum(u.m) OVER (PARTITION BY u.election, u.party)
+                   AS BIGINT) AS rem
+       FROM units u JOIN seats st ON st.election = u.election AND st.party = u.party
+       WHERE st.seats >= 1),
+uq AS (SELECT election, state, party, votes, m, rem, unnest(generate_series(m + 1, m + rem)) AS k
+       FROM u2 WHERE votes > 0 AND rem > 0),
+ur AS (SELECT *, row_number() OVER (PARTITION BY election, party
+             ORDER BY CAST(votes AS DOUBLE) * 2 / (2 * k - 1) DESC, state) AS pos FROM uq),
+extra AS (SELECT election, state, party, count(*) AS n FROM ur WHERE pos <= rem GROUP BY ALL),
+state_seats AS (SELECT u.election, u.state, u.party, CAST(u.m + coalesce(x.n, 0) AS INTEGER) AS seats
+                FROM u2 u LEFT JOIN extra x
+                  ON x.election = u.election AND x.state = u.state AND x.party = u.party
+                WHERE u.m + coalesce(x.n, 0) >= 1),
+lseats AS (SELECT s.election, s.state, s.party, CAST(coalesce(d.mandates, 0) AS INTEGER) AS mandates,
+                  CAST(greatest(s.seats - coalesce(d.mandates, 0), 0) AS INTEGER) AS seats
+           FROM state_seats s LEFT JOIN direct d
+             ON d.election = s.election AND d.state = s.state AND d.party = s.party),
+le AS (SELECT DISTINCT list_id, election, state, party, candidate, position FROM list_entries),
+rl AS (SELECT le.*, CAST(row_number() OVER (PARTITION BY list_id ORDER BY position, candidate)
+                         AS INTEGER) AS rank
+       FROM le WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.election = le.election
+                                                  AND w.candidate = le.candidate)),
+elected AS (SELECT election, candidate, 'district' AS seat, party, state, district FROM w
+            UNION ALL
+            SELECT r.election, r.candidate, 'list' AS seat, r.party, r.state,
+                   CAST(NULL AS INTEGER) AS district
+            FROM rl r JOIN lseats l
+              ON l.election = r.election AND l.state = r.state AND l.party = r.party
+            WHERE r.rank <= l.seats)
+"""
+
+
+_CHAIN = seat_chain_sql()
+
+DISTRICT_WINNERS_SQL = _CHAIN + "SELECT election, state, district, candidate, party, votes, tied FROM w"
+DIRECT_SEATS_SQL = _CHAIN + "SELECT election, state, party, mandates FROM direct"
+QUALIFIED_PARTIES_SQL = _CHAIN + "SELECT election, party, reason FROM qualified"
+STATE_PARTY_VOTES_SQL = _CHAIN + "SELECT election, state, party, votes FROM spv"
+QUOTIENT_RANKING_SQL = _CHAIN + """
+SELECT election, state, party, CAST(k AS INTEGER) AS k, CAST(votes AS DOUBLE) / (k - 0.5) AS quotient,
+       CAST(rank() OVER (PARTITION BY election, state
+                         ORDER BY CAST(votes AS DOUBLE) * 2 / (2 * k - 1) DESC) AS INTEGER) AS rank
+FROM (SELECT election, state, party, votes, unnest(generate_series(1, 300)) AS k FROM spv
+      WHERE votes > 0)
+"""
+INITIAL_SEATS_SQL = _CHAIN + "SELECT election, state, party, seats FROM initial"
+MINIMUM_SEATS_SQL = _CHAIN + "SELECT election, party, min_seats FROM minimum"
+NATIONAL_DIVISOR_SQL = _CHAIN + "SELECT election, party, divisor FROM divisor"
+PARTY_SEATS_SQL = _CHAIN + "SELECT election, party, votes, seats, divisor FROM seats"
+STATE_PARTY_SEATS_SQL = _CHAIN + "SELECT election, state, party, seats FROM state_seats"
+LIST_SEATS_SQL = _CHAIN + "SELECT election, state, party, mandates, seats FROM lseats"
+REMAINING_LIST_SQL = _CHAIN + """
+SELECT list_id, election, state, party, candidate, position, rank FROM rl
+"""
+ELECTED_MEMBERS_SQL = _CHAIN + "SELECT election, candidate, seat, party, state, district FROM elected"
+MEMBER_ROSTER_SQL = _CHAIN + """
+SELECT e.election, e.candidate, c.first_name, c.last_name, e.party, e.state, e.district
+FROM elected e LEFT JOIN candidates c ON c.candidate = e.candidate
+"""
+VACANT_SEATS_SQL = _CHAIN + """
+SELECT l.election, l.state, l.party, l.seats, CAST(coalesce(a.n, 0) AS INTEGER) AS available,
+       CAST(l.seats - coalesce(a.n, 0) AS INTEGER) AS vacant
+FROM lseats l LEFT JOIN (SELECT election, state, party, count(*) AS n FROM rl GROUP BY ALL) a
+  ON a.election = l.election AND a.state = l.state AND a.party = l.party
+WHERE l.seats > coalesce(a.n, 0)
+"""
+OVERHANG_SEATS_SQL = _CHAIN + """
+SELECT d.election, d.state, d.party, d.mandates, CAST(coalesce(i.seats, 0) AS INTEGER) AS initial,
+       CAST(d.mandates - coalesce(i.seats, 0) AS INTEGER) AS overhang
+FROM direct d LEFT JOIN initial i
+  ON i.election = d.election AND i.state = d.state AND i.party = d.party
+WHERE d.mandates > coalesce(i.seats, 0)
+"""
+OVERHANG_REPORT_SQL = _CHAIN + """
+SELECT d.election, d.state, s.state_name, d.party, p.name AS party_name, d.mandates,
+       CAST(d.mandates - coalesce(i.seats, 0) AS INTEGER) AS overhang
+FROM direct d LEFT JOIN initial i
+  ON i.election = d.election AND i.state = d.state AND i.party = d.party
+LEFT JOIN (SELECT state, min(state_name) AS state_name FROM districts GROUP BY state) s
+  ON s.state = d.state
+LEFT JOIN parties p ON p.party = d.party
+WHERE d.mandates > coalesce(i.seats, 0)
+"""
+PARTY_SEATS_MAJORITY_SQL = _CHAIN + """
+SELECT election, party, CAST(seats + x AS INTEGER) AS seats, CAST(x AS INTEGER) AS extra
+FROM (SELECT *, CASE WHEN votes * 2 > sum(votes) OVER (PARTITION BY election)
+                      AND seats * 2 <= sum(seats) OVER (PARTITION BY election)
+                     THEN sum(seats) OVER (PARTITION BY election) - 2 * seats + 1 ELSE 0 END AS x
+      FROM seats)
+"""
+SEAT_COMPOSITION_SQL = seat_chain_sql(listed_only=True) + """
+SELECT s.election, s.party, p.name, s.seats FROM seats s LEFT JOIN parties p ON p.party = s.party
+"""
+THRESHOLD_SCENARIOS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {p} AS pct, {m} AS min_wins, election, party, seats FROM ("
+    + seat_chain_sql(p, m, listed_only=True) + " SELECT election, party, seats FROM seats)"
+    for p, m in [(3, 3), (4, 3), (5, 3), (5, 1), (6, 3), (7, 3)])

@@ -100,3 +100,46 @@ def state_party_votes(party_tally_df: DataFrame, districts: DataFrame,
     q = qualified.select(*keys, "party")
     return (per_state.join(q, ["election", "party"], "inner")
             .select(*keys, "state", "party", "votes"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALID_FIRST_SQL = ("SELECT * FROM first_votes WHERE NOT is_invalid AND election IS NOT NULL "
+                   "AND district IS NOT NULL AND candidate IS NOT NULL")
+VALID_SECOND_SQL = ("SELECT * FROM second_votes WHERE NOT is_invalid AND election IS NOT NULL "
+                    "AND district IS NOT NULL AND party IS NOT NULL")
+
+CANDIDATE_TALLY_SQL = f"""
+SELECT election, district, candidate, count(*) AS votes
+FROM ({VALID_FIRST_SQL}) GROUP BY election, district, candidate
+"""
+
+PARTY_TALLY_SQL = f"""
+SELECT election, district, party, count(*) AS votes
+FROM ({VALID_SECOND_SQL}) GROUP BY election, district, party
+"""
+
+INVALID_TALLY_SQL = """
+WITH f AS (SELECT election, district, count(*) FILTER (WHERE is_invalid) AS n FROM first_votes
+           WHERE election IS NOT NULL AND district IS NOT NULL GROUP BY election, district),
+     s AS (SELECT election, district, count(*) FILTER (WHERE is_invalid) AS n FROM second_votes
+           WHERE election IS NOT NULL AND district IS NOT NULL GROUP BY election, district)
+SELECT coalesce(f.election, s.election) AS election, coalesce(f.district, s.district) AS district,
+       coalesce(f.n, 0) AS invalid_first, coalesce(s.n, 0) AS invalid_second
+FROM f FULL JOIN s ON f.election = s.election AND f.district = s.district
+"""
+
+ELECTORATE_SQL = """
+SELECT e.election, v.district, count(*) AS eligible
+FROM voters v JOIN elections e
+  ON coalesce(v.first_valid, 1) <= e.election AND (v.last_valid IS NULL OR e.election <= v.last_valid)
+GROUP BY e.election, v.district
+"""
+
+PARTY_VOTES_SQL = f"""
+SELECT election, party, count(*) AS votes FROM ({VALID_SECOND_SQL}) GROUP BY election, party
+"""
+
+TOTAL_VOTES_SQL = f"""
+SELECT election, count(*) AS total FROM ({VALID_SECOND_SQL}) GROUP BY election
+"""

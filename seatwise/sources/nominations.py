@@ -170,3 +170,14 @@ def load_geography(districts: DataFrame) -> DataFrame:
     return combos.select("state", "name", "code",
                          F.sum("_n").over(w).cast("int").alias("districts"),
                          (F.count(F.lit(1)).over(w) > 1).alias("conflict"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOAD_GEOGRAPHY_SQL = """
+WITH c AS (SELECT state, state_name AS name, state_code AS code, count(*) AS n FROM districts
+           GROUP BY ALL)
+SELECT state, name, code, CAST(sum(n) OVER (PARTITION BY state) AS INTEGER) AS districts,
+       count(*) OVER (PARTITION BY state) > 1 AS conflict
+FROM c
+"""

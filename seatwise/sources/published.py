@@ -77,3 +77,37 @@ def roll_changes(voters: DataFrame, elections: DataFrame) -> DataFrame:
             .filter((F.col("added") != 0) | (F.col("removed") != 0))
             .select("election", "district", "added", "removed",
                     (F.col("added") - F.col("removed")).alias("net")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ROLL_CHANGES_SQL = """
+WITH a AS (SELECT first_valid AS election, district, count(*) AS added FROM voters
+           WHERE first_valid IS NOT NULL GROUP BY ALL),
+r AS (SELECT last_valid + 1 AS election, district, count(*) AS removed FROM voters
+      WHERE last_valid IS NOT NULL GROUP BY ALL),
+u AS (SELECT coalesce(a.election, r.election) AS election, coalesce(a.district, r.district) AS district,
+             coalesce(a.added, 0) AS added, coalesce(r.removed, 0) AS removed
+      FROM a FULL JOIN r ON a.election = r.election AND a.district = r.district)
+SELECT election, district, added, removed, added - removed AS net FROM u
+WHERE election IN (SELECT election FROM elections WHERE election >= 2)
+  AND (added <> 0 OR removed <> 0)
+"""
+
+SPLIT_RESIDUAL_SQL = """
+WITH ind AS (SELECT DISTINCT election, district, candidate FROM candidacies WHERE party IS NULL),
+o AS (SELECT f.election, f.district, count(*) AS others FROM first_votes f
+      WHERE NOT f.is_invalid AND f.candidate IS NOT NULL AND f.election IS NOT NULL
+        AND f.district IS NOT NULL AND EXISTS (SELECT 1 FROM ind i WHERE i.election = f.election
+            AND i.district = f.district AND i.candidate = f.candidate)
+      GROUP BY ALL),
+r AS (SELECT *, count(*) OVER (PARTITION BY election, district) AS k,
+             row_number() OVER (PARTITION BY election, district ORDER BY candidate) AS n FROM ind)
+SELECT o.election, o.district, r.candidate,
+       o.others // r.k + CASE WHEN r.n <= o.others % r.k THEN 1 ELSE 0 END AS votes
+FROM o JOIN r ON r.election = o.election AND r.district = o.district
+WHERE o.others // r.k + CASE WHEN r.n <= o.others % r.k THEN 1 ELSE 0 END > 0
+UNION ALL
+SELECT o.election, o.district, 0 AS candidate, o.others AS votes FROM o
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.election = o.election AND r.district = o.district)
+"""
