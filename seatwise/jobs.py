@@ -41,8 +41,20 @@ def _allocation(spark: SparkSession, t: Tables, listed_only: bool = False,
                 scenarios=None, pct=seats.DEFAULT_PCT,
                 min_wins=seats.DEFAULT_MIN_WINS, store: str | None = None) -> seats.Allocation:
     s = stored_tallies(spark, t, store=store)
-    ct, pt = s.candidate_tally(), s.party_tally()
+    return allocate(spark, t, s.candidate_tally(), s.party_tally(), listed_only, scenarios,
+                    pct, min_wins)
+
+
+def allocate(spark: SparkSession, t: Tables, ct: DataFrame, pt: DataFrame,
+             listed_only: bool = False, scenarios=None, pct=seats.DEFAULT_PCT,
+             min_wins=seats.DEFAULT_MIN_WINS, write_inputs: bool = False) -> seats.Allocation:
+    """The seat chain over given tallies, its shared steps written to a
+    fresh folder of the run (and the tallies too with ``write_inputs``,
+    when they are derived rather than stored)."""
     steps = run_folder(spark, "allocation")
+    if write_inputs:
+        ct = written(ct, f"{steps}/first")
+        pt = written(pt, f"{steps}/second")
     if listed_only:
         ct = tallies.listed_only(ct, t.districts)
         pt = tallies.listed_only(pt, t.districts)
@@ -426,7 +438,7 @@ def merge_tally(spark: SparkSession, path: str, out: str | None = None) -> DataF
     replaces the stored one for the affected elections."""
     t = Tables(spark, path)
     out = out or run_folder(spark, "merge")
-    live.run_ballot_intake(spark, event_source(path), t, f"{out}/intake")
+    live.run_intake(spark, event_source(path), t, f"{out}/intake")
     delta = live.net_votes(spark, f"{out}/intake")
     stored = intake.stored_vote_counts(t.first_votes, t.second_votes)
     merged = intake.merge_tally(stored, delta)
@@ -442,17 +454,31 @@ def ballot_intake(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return the stored votes, one row per vote."""
     t = Tables(spark, path)
     out = out or run_folder(spark, "intake")
-    live.run_ballot_intake(spark, event_source(path), t, out)
+    live.run_intake(spark, event_source(path), t, out)
     return expand_counts(live.net_votes(spark, out), "votes").select(
         "kind", "election", "district", "is_invalid", "choice")
 
 
 def live_tally(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Running counts of the accepted votes; after each micro-batch the
+    updated counts of the groups it touched are written to ``counts``."""
     t = Tables(spark, path)
     out = out or run_folder(spark, "live_tally")
-    live.run_live_counts(spark, event_source(path), t, out, intake.VOTE_KEY)
-    return (live.latest_counts(spark, out, intake.VOTE_KEY).filter(F.col("votes") > 0)
-            .select("election", "district", "kind", "is_invalid", "choice", "votes"))
+
+    def publish(batch_id: int) -> None:
+        touched = (spark.read.parquet(f"{out}/votes/batch_id={batch_id}")
+                   .select(*intake.VOTE_KEY).distinct())
+        counts = live.net_votes(spark, out, upto=batch_id).alias("c")
+        same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in intake.VOTE_KEY]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        (counts.join(touched.alias("t"), cond, "left_semi")
+         .write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}"))
+
+    live.run_intake(spark, event_source(path), t, out, on_batch=publish)
+    return live.net_votes(spark, out).select("election", "district", "kind", "is_invalid",
+                                             "choice", "votes")
 
 
 def partial_results_stream(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -460,17 +486,23 @@ def partial_results_stream(spark: SparkSession, path: str, out: str | None = Non
     from seatwise.functions.exact import percent
     t = Tables(spark, path)
     out = out or run_folder(spark, "partial_results")
-    valid = ((F.col("kind") == "second") & ~F.col("is_invalid") & F.col("choice").isNotNull())
-    keys = ["election", "choice"]
-    live.run_live_counts(spark, event_source(path), t, out, keys,
-                         vote_filter=valid)
-    counts = live.latest_counts(spark, out, keys).filter(F.col("votes") > 0)
-    from pyspark.sql import Window
-    rows = counts.withColumn("_t", F.sum("votes").over(Window.partitionBy("election")))
-    return (rows.join(F.broadcast(t.parties.select(F.col("party").cast("long").alias("choice"),
-                                                   "name")), "choice", "left")
-            .select("election", F.col("choice").cast("int").alias("party"), "name", "votes",
-                    percent(F.col("votes"), F.col("_t")).alias("share")))
+
+    def results(upto: int | None) -> DataFrame:
+        valid = live.net_votes(spark, out, upto).filter(
+            (F.col("kind") == "second") & ~F.col("is_invalid") & F.col("choice").isNotNull())
+        per_party = valid.groupBy("election", F.col("choice").cast("int").alias("party")).agg(
+            F.sum("votes").alias("votes"))
+        from pyspark.sql import Window
+        rows = per_party.withColumn("_t", F.sum("votes").over(Window.partitionBy("election")))
+        return (rows.join(F.broadcast(t.parties.select("party", "name")), "party", "left")
+                .select("election", "party", "name", "votes",
+                        percent(F.col("votes"), F.col("_t")).alias("share")))
+
+    def publish(batch_id: int) -> None:
+        results(batch_id).write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
+
+    live.run_intake(spark, event_source(path), t, out, on_batch=publish)
+    return results(None)
 
 
 def live_seat_projection(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -479,25 +511,23 @@ def live_seat_projection(spark: SparkSession, path: str, out: str | None = None)
     t = Tables(spark, path)
     out = out or run_folder(spark, "projection")
     stored = stored_tallies(spark, t)
-    keys = intake.VOTE_KEY
-
-    def project(batch_id: int) -> DataFrame:
-        counts = live.latest_counts(spark, out, keys, upto=batch_id)
-        ct, pt = _merged_tallies(stored, counts)
-        alloc = seats.Allocation(spark, tallies.listed_only(ct, t.districts),
-                                 tallies.listed_only(pt, t.districts), t.candidacies_unique,
-                                 t.districts, t.parties)
-        comp = reports.seat_composition(alloc.seats, t.parties)
-        comp.write.mode("overwrite").parquet(f"{out}/projection/batch_id={batch_id}")
-        return comp
-
-    live.run_live_counts(spark, event_source(path), t, out, keys,
-                         on_batch=project)
+
+    def project(upto: int) -> DataFrame:
+        ct, pt = _merged_tallies(stored, live.net_votes(spark, out, upto))
+        alloc = allocate(spark, t, ct, pt, listed_only=True, write_inputs=True)
+        return reports.seat_composition(alloc.seats, t.parties)
+
+    def publish(batch_id: int) -> None:
+        project(batch_id).write.mode("overwrite").parquet(
+            f"{out}/projection/batch_id={batch_id}")
+
+    live.run_intake(spark, event_source(path), t, out, on_batch=publish)
     try:
         snaps = spark.read.parquet(f"{out}/projection")
-    except Exception:  # no intake batch at all: stored votes alone
+    except Exception:  # no intake batch at all: the stored votes alone
         return reports.seat_composition(
-            _allocation(spark, t, listed_only=True, store=stored.path).seats, t.parties)
+            allocate(spark, t, stored.candidate_tally(), stored.party_tally(),
+                     listed_only=True).seats, t.parties)
     last = snaps.agg(F.max("batch_id").alias("batch_id"))
     return snaps.join(last, "batch_id").select("election", "party", "name", "seats")
 
@@ -522,18 +552,19 @@ def live_turnout_stream(spark: SparkSession, path: str, out: str | None = None)
     from seatwise.functions.exact import percent
     t = Tables(spark, path)
     out = out or run_folder(spark, "live_turnout")
-    live.run_live_turnout(spark, event_source(path), t.voters, out)
-    admitted = live.latest_counts(spark, out, ["election", "district"])
+    live.run_admissions(spark, event_source(path), t.voters, out)
+    admitted = live.admitted_counts(spark, out)
     elig = tallies.electorate(t.voters, t.elections)
     with_check_ins = (intake.events_once(t.intake_events, "check_in")
                       .select("election").distinct())
     rows = (elig.join(with_check_ins, "election", "left_semi")
             .join(admitted, ["election", "district"], "left"))
-    a = F.coalesce("votes", F.lit(0)).cast("long")
+    a = F.coalesce("admitted", F.lit(0)).cast("long")
     return rows.select("election", "district", a.alias("admitted"), "eligible",
                        percent(a, F.col("eligible")).alias("turnout"))
 
 
+
 # ---------------------------------------------------------------- loading
 
 from seatwise.sources import extracts, nominations, published  # noqa: E402

@@ -2,45 +2,45 @@
 
 Pipeline: ``readStream`` of terminal events with a declared schema, each
 event id once (``dropDuplicates``), validation by stream-static joins with
-tokens, candidacies and lists, then a stateful step keyed by token.
-
-Token state lasts the whole election: a watermark would let a token be spent
-twice. The state holds the ballot that currently spends the token. When a
-ballot that was submitted earlier arrives later (terminals retransmit late),
-it takes the token over: the step emits the earlier vote again with sign -1
-and the new one with sign +1. Stored vote rows are therefore signed, and
-their net counts equal the batch rule "first acceptable ballot by time, then
-event id" whatever the arrival order.
-
-Outputs are written per micro-batch into ``batch_id=N`` folders, overwritten
-when a batch is replayed after a failure, so a restart from the checkpoint
-neither loses nor repeats votes.
+tokens, candidacies and lists, then one streaming aggregation keyed by
+token, whose state lives in the state store for the whole election (a
+watermark would let a token be spent twice).
+
+Per token the state keeps the acceptable ballots seen so far, each tagged
+with the time of the micro-batch that brought it (``current_timestamp()``
+is fixed per micro-batch and restored on replay). The aggregation runs in
+update mode, so each micro-batch sees exactly the tokens it touched; for
+each it compares the earliest ballot overall with the earliest ballot of
+earlier batches:
+
+- no earlier ballot: the new earliest casts its votes (sign +1);
+- a different earlier one: a ballot submitted earlier arrived late and takes
+  the token over; the earlier votes are retracted (sign -1) and the new ones
+  cast (+1);
+- the same: nothing changes; the newcomers are rejected as ``token_spent``.
+
+Stored vote rows are therefore signed, and their net counts equal the batch
+rule "first acceptable ballot by submission time, then event id" whatever
+the arrival order. Ballots that fail validation never enter the token
+state: each is its own group, keyed by event id.
+
+Every micro-batch writes into ``batch_id=N`` folders, overwritten when the
+batch is replayed after a failure, so a restart from the checkpoint neither
+loses nor repeats votes. All of it runs in the JVM; no Python per row or
+per group.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seatwise.plans.intake import VOTE_KEY, check_static, validate_ballots
 from seatwise.sources.tables import SCHEMAS
 
-BALLOT_FIELDS = ["event_id", "submitted_at", "election", "district", "candidate", "party",
-                 "first_invalid", "second_invalid"]
-SPEND_STATE = ("event_id long, submitted_at timestamp, election int, district int, "
-               "candidate long, party int, first_invalid boolean, second_invalid boolean")
-SPEND_OUT = ("token string, status string, reason string, " + SPEND_STATE + ", sign int")
-
-# Ship this module's functions to Python workers by value, so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+VOTE_SCHEMA = "kind string, election int, district int, is_invalid boolean, choice long, sign int"
 
 
 def read_events(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -51,67 +51,59 @@ def read_events(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source).dropDuplicates(["event_id"])
 
 
-def _py(value):
-    """A pandas cell as a plain Python value for the state store (None for missing)."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value.item() if hasattr(value, "item") else value
-
-
-def _spend(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per token: keep the earliest acceptable ballot; retract a vote that an
-    earlier-submitted ballot takes over; pass rejected ballots through."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    token = key[0]
-    ok = rows[rows["reason"].isna()] if token is not None else rows.iloc[0:0]
-    out = [rows[rows["reason"].notna() | (token is None)].assign(status="rejected", sign=0)]
-    if len(ok):
-        ok = ok.sort_values(["submitted_at", "event_id"], kind="stable")
-        best = ok.iloc[0]
-        current = state.get if state.exists else None
-        cur_key = (pd.Timestamp(current[1]), current[0]) if current else None
-        best_key = (pd.Timestamp(best["submitted_at"]), best["event_id"])
-        if current is None or best_key < cur_key:
-            if current is not None:
-                old = pd.DataFrame([dict(zip(BALLOT_FIELDS, current))])
-                out.append(old.assign(status="vote", reason=None, sign=-1))
-                out.append(old.assign(status="rejected", reason="token_spent", sign=0))
-            out.append(ok.iloc[[0]].assign(status="vote", sign=1))
-            state.update(tuple(_py(best[f]) for f in BALLOT_FIELDS))
-            losers = ok.iloc[1:]
-        else:
-            losers = ok
-        out.append(losers.assign(status="rejected", reason="token_spent", sign=0))
-    result = pd.concat([part for part in out if len(part)], ignore_index=True) \
-        if any(len(part) for part in out) else out[0]
-    result["token"] = token
-    cols = [f.split()[0] for f in SPEND_OUT.split(", ")]
-    yield result[cols]
-
-
-def spent_ballots(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
-                  list_entries: DataFrame, districts: DataFrame) -> DataFrame:
-    """Validated ballots through the token-spending state: rows with status
-    'vote' (signed) or 'rejected' (with a reason)."""
-    ballots = events.filter(F.col("kind") == "ballot")
-    checked = validate_ballots(ballots, tokens, candidacies, list_entries, districts)
-    return (checked.groupBy("token")
-            .applyInPandasWithState(_spend, SPEND_OUT, SPEND_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def signed_vote_rows(spent: DataFrame) -> DataFrame:
+def token_claims(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
+                 list_entries: DataFrame, districts: DataFrame) -> DataFrame:
+    """Streaming aggregate per claim: a token with its acceptable ballots, or
+    a single rejected ballot keyed by its event id."""
+    checked = validate_ballots(events.filter(F.col("kind") == "ballot"), tokens, candidacies,
+                               list_entries, districts)
+    claim = F.when(F.col("reason").isNull(), F.col("token")).otherwise(
+        F.concat(F.lit("#"), F.col("event_id").cast("string")))
+    ballot = F.struct("submitted_at", "event_id", "arrived", "election", "district", "candidate",
+                      "party", "first_invalid", "second_invalid", "reason")
+    return (checked.withColumn("arrived", F.current_timestamp())
+            .groupBy(claim.alias("claim"))
+            .agg(F.collect_list(ballot).alias("ballots")))
+
+
+def resolve_claims(updated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Signed vote rows and quarantined ballots from one micro-batch of
+    updated claims."""
+    ordered = F.array_sort("ballots")
+    now = F.array_max(F.transform("ballots", lambda b: b["arrived"]))
+    rows = updated.select(
+        "claim", F.col("claim").startswith("#").alias("rejected"),
+        F.try_element_at(ordered, F.lit(1)).alias("best"),
+        F.try_element_at(F.filter(ordered, lambda b: b["arrived"] < now), F.lit(1)).alias("prev"),
+        F.filter(ordered, lambda b: b["arrived"] == now).alias("fresh"))
+    claims = rows.filter(~F.col("rejected"))
+    changed = claims.filter(F.col("prev").isNull()
+                            | (F.col("prev.event_id") != F.col("best.event_id")))
+    cast = changed.select(F.col("best").alias("b"), F.lit(1).alias("sign"))
+    retract = (changed.filter(F.col("prev").isNotNull())
+               .select(F.col("prev").alias("b"), F.lit(-1).alias("sign")))
+    votes = _vote_rows(cast.unionByName(retract))
+    spent_new = (claims.select("best", F.explode("fresh").alias("b"))
+                 .filter(F.col("b.event_id") != F.col("best.event_id"))
+                 .select("b", F.lit("token_spent").alias("reason")))
+    taken_over = (changed.filter(F.col("prev").isNotNull())
+                  .select(F.col("prev").alias("b"), F.lit("token_spent").alias("reason")))
+    invalid = rows.filter("rejected").select(F.col("best").alias("b"),
+                                             F.col("best.reason").alias("reason"))
+    quarantine = (invalid.unionByName(spent_new).unionByName(taken_over)
+                  .select("b.event_id", "b.submitted_at", "b.election", "b.district", "reason"))
+    return votes, quarantine
+
+
+def _vote_rows(signed: DataFrame) -> DataFrame:
     pair = F.array(
         F.struct(F.lit("first").alias("kind"),
-                 F.coalesce("first_invalid", F.lit(False)).alias("is_invalid"),
-                 F.col("candidate").cast("long").alias("choice")),
+                 F.coalesce("b.first_invalid", F.lit(False)).alias("is_invalid"),
+                 F.col("b.candidate").cast("long").alias("choice")),
         F.struct(F.lit("second").alias("kind"),
-                 F.coalesce("second_invalid", F.lit(False)).alias("is_invalid"),
-                 F.col("party").cast("long").alias("choice")))
-    return (spent.filter(F.col("status") == "vote")
-            .select("election", "district", "sign", F.explode(pair).alias("v"))
+                 F.coalesce("b.second_invalid", F.lit(False)).alias("is_invalid"),
+                 F.col("b.party").cast("long").alias("choice")))
+    return (signed.select("b.election", "b.district", "sign", F.explode(pair).alias("v"))
             .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "sign"))
 
 
@@ -119,104 +111,71 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def run_ballot_intake(spark: SparkSession, source: str, tables, out: str,
-                      max_files: int | None = None) -> None:
+def run_intake(spark: SparkSession, source: str, tables, out: str,
+               max_files: int | None = None,
+               on_batch: Callable[[int], None] | None = None) -> None:
     """Run the intake over everything available in ``source`` and stop.
 
-    ``out`` receives ``votes`` (signed anonymous vote rows), ``quarantine``
-    (rejected ballots with reason) and ``checkpoint``.
+    ``out`` receives ``votes`` (signed anonymous vote rows, no token, time or
+    event id), ``quarantine`` (rejected ballots with reason) and
+    ``checkpoint``. ``on_batch(batch_id)`` runs after each batch is stored.
     """
-    spent = spent_ballots(read_events(spark, source, max_files), tables.tokens,
+    claims = token_claims(read_events(spark, source, max_files), tables.tokens,
                           tables.candidacies_unique, tables.list_entries, tables.districts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(signed_vote_rows(batch), f"{out}/votes", batch_id)
-        _write_batch(batch.filter(F.col("status") == "rejected")
-                     .select("event_id", "submitted_at", "election", "district", "reason"),
-                     f"{out}/quarantine", batch_id)
+        votes, quarantine = resolve_claims(batch)
+        _write_batch(votes, f"{out}/votes", batch_id)
+        _write_batch(quarantine, f"{out}/quarantine", batch_id)
         batch.unpersist()
-
-    (spent.writeStream.foreachBatch(sink)
-     .option("checkpointLocation", f"{out}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-
-
-def net_votes(spark: SparkSession, out: str) -> DataFrame:
-    """Net stored counts per vote group from the signed vote rows."""
-    votes = spark.read.schema(
-        "kind string, election int, district int, is_invalid boolean, choice long, sign int"
-    ).parquet(f"{out}/votes")
-    return (votes.groupBy(*VOTE_KEY).agg(F.sum("sign").cast("long").alias("votes"))
-            .filter(F.col("votes") > 0))
-
-
-# ---------------------------------------------------------------- live counts
-
-def run_live_counts(spark: SparkSession, source: str, tables, out: str, keys: list[str],
-                    vote_filter=None, max_files: int | None = None, on_batch=None) -> None:
-    """Running signed counts of accepted vote rows by ``keys``; every batch
-    writes the groups it changed to ``changes/batch_id=N``."""
-    spent = spent_ballots(read_events(spark, source, max_files), tables.tokens,
-                          tables.candidacies_unique, tables.list_entries, tables.districts)
-    rows = signed_vote_rows(spent)
-    if vote_filter is not None:
-        rows = rows.filter(vote_filter)
-    counts = rows.groupBy(*keys).agg(F.sum("sign").cast("long").alias("votes"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out}/changes", batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
-    (counts.writeStream.outputMode("update").foreachBatch(sink)
+    (claims.writeStream.outputMode("update").foreachBatch(sink)
      .option("checkpointLocation", f"{out}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def latest_counts(spark: SparkSession, out: str, keys: list[str],
-                  upto: int | None = None) -> DataFrame:
-    """The current count of every group: its row from the latest batch that changed it."""
-    changes = spark.read.parquet(f"{out}/changes")
+def net_votes(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Net counts per vote group (kind, election, district, is_invalid,
+    choice) from the signed vote rows of batches up to ``upto``."""
+    votes = spark.read.schema(VOTE_SCHEMA + ", batch_id long").parquet(f"{out}/votes")
     if upto is not None:
-        changes = changes.filter(F.col("batch_id") <= upto)
-    return (changes.groupBy(*keys)
-            .agg(F.max_by("votes", "batch_id").alias("votes")))
+        votes = votes.filter(F.col("batch_id") <= upto)
+    return (votes.groupBy(*VOTE_KEY).agg(F.sum("sign").cast("long").alias("votes"))
+            .filter(F.col("votes") > 0))
 
 
 # ---------------------------------------------------------------- check-ins
 
-ADMIT_STATE = "event_id long, submitted_at timestamp"
-ADMIT_OUT = "voter long, election int, district int, admitted int"
-
-
-def _admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (voter, election): the first admissible check-in admits; counts once."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    voter, election = key
-    first = rows.sort_values(["submitted_at", "event_id"], kind="stable").iloc[0]
-    if state.exists:
-        cur = state.get
-        if (pd.Timestamp(first["submitted_at"]), first["event_id"]) < (pd.Timestamp(cur[1]), cur[0]):
-            state.update((_py(first["event_id"]), _py(first["submitted_at"])))
-        return
-    state.update((_py(first["event_id"]), _py(first["submitted_at"])))
-    yield pd.DataFrame({"voter": [voter], "election": [election],
-                        "district": [first["voter_district"]], "admitted": [1]})
-
+def run_admissions(spark: SparkSession, source: str, voters: DataFrame, out: str,
+                   max_files: int | None = None) -> None:
+    """Admitted check-ins per (election, district of the voter), as deltas
+    per micro-batch in ``admitted/batch_id=N``.
 
-def run_live_turnout(spark: SparkSession, source: str, voters: DataFrame, out: str,
-                     max_files: int | None = None) -> None:
-    """Admitted check-ins per (election, district), updated every batch."""
+    Check-ins passing the roll checks are grouped by (voter, election) in the
+    state store; a group first seen in this micro-batch is a new admission,
+    later check-ins of the same voter are repeats and count nothing.
+    """
     check_ins = read_events(spark, source, max_files).filter(F.col("kind") == "check_in")
     ok = check_static(check_ins, voters).filter(F.col("reason").isNull())
-    admitted = (ok.groupBy("voter", "election")
-                .applyInPandasWithState(_admit, ADMIT_OUT, ADMIT_STATE, "append",
-                                        GroupStateTimeout.NoTimeout))
-    counts = admitted.groupBy("election", "district").agg(
-        F.sum("admitted").cast("long").alias("votes"))
-
-    (counts.writeStream.outputMode("update")
-     .foreachBatch(lambda batch, batch_id: _write_batch(batch, f"{out}/changes", batch_id))
+    groups = (ok.withColumn("arrived", F.current_timestamp())
+              .groupBy("voter", "election")
+              .agg(F.min("arrived").alias("first"), F.max("arrived").alias("last"),
+                   F.max("voter_district").alias("district")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("first") == F.col("last"))
+        _write_batch(new.groupBy("election", "district")
+                     .agg(F.count(F.lit(1)).alias("admitted")), f"{out}/admitted", batch_id)
+
+    (groups.writeStream.outputMode("update").foreachBatch(sink)
      .option("checkpointLocation", f"{out}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
+
+
+def admitted_counts(spark: SparkSession, out: str) -> DataFrame:
+    deltas = spark.read.schema("election int, district int, admitted long, batch_id long") \
+        .parquet(f"{out}/admitted")
+    return deltas.groupBy("election", "district").agg(F.sum("admitted").alias("admitted"))
