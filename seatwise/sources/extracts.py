@@ -16,7 +16,8 @@ def read_extract(spark: SparkSession, path: str, columns: list[str], sep: str =
     (no trimming, empty text kept), each distinct row once."""
     raw = spark.read.csv(path, header=True, sep=sep, quote=quote, escape=quote,
                          encoding="UTF-8", nullValue=_NO_NULL, emptyValue="",
-                         inferSchema=False, mode="PERMISSIVE")
+                         inferSchema=False, mode="PERMISSIVE", ignoreLeadingWhiteSpace=False,
+                         ignoreTrailingWhiteSpace=False)
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]).distinct()
 
 
