@@ -17,7 +17,7 @@ from seatwise.session import run_folder
 from seatwise.sources.tables import Tables
 
 
-KEEP = {"winners", "qualified", "seats"}
+KEEP = {"base"}
 
 
 def written(df: DataFrame, path: str) -> DataFrame:

@@ -136,9 +136,22 @@ def qualified_parties(party_votes_df: DataFrame, winners: DataFrame, parties: Da
 
 # ---------------------------------------------------------------- allocation
 
+NO_STATE = -1  # votes and wins of districts missing from the district table
+
+
 class Allocation:
-    """The whole seat chain over one set of tallies. Each step is a lazy
-    DataFrame built on first use, and later steps reuse earlier ones."""
+    """The whole seat chain over one set of tallies, as one line of plans.
+
+    A single table with one row per (allocation, state, party) carries the
+    state votes, the district wins and, through windows, the party's national
+    votes and wins and the election's total; qualification, minimum seats,
+    the national divisor and the party's seats are further window columns of
+    that table, and the two apportionments (state quotas, then each party's
+    seats over its states) are joined back to it. Every step therefore reads
+    the one before it instead of re-deriving it, which keeps the plans small
+    and each tally read once. Each step is a lazy DataFrame built on first
+    use.
+    """
 
     def __init__(self, spark: SparkSession, cand_tally: DataFrame, party_tally_df: DataFrame,
                  candidacies: DataFrame, districts: DataFrame, parties: DataFrame,
@@ -146,9 +159,8 @@ class Allocation:
                  scenarios: list[tuple[int, int]] | None = None,
                  materialize: Callable[[DataFrame, str], DataFrame] | None = None):
         self.spark = spark
-        # Steps read by several later steps are handed to ``materialize``
-        # (normally: written to the job's folder and read back), which keeps
-        # every plan short and each step computed once.
+        # Steps read by several jobs may be handed to ``materialize`` (written
+        # and read back); by default they stay lazy.
         self._keep = materialize or (lambda df, name: df)
         self.cand_tally = cand_tally
         self.party_tally = party_tally_df
@@ -172,44 +184,122 @@ class Allocation:
     def party_votes(self) -> DataFrame:
         return party_votes(self.party_tally)
 
+    @cached_property
+    def _base(self) -> DataFrame:
+        """Rows of qualified parties per (allocation, state, party): votes,
+        mandates, national votes V and wins W, reason."""
+        states = F.broadcast(self.districts.select("district", "state")
+                             .dropDuplicates(["district"]))
+        state = F.coalesce(F.col("state"), F.lit(NO_STATE)).alias("state")
+        sv = (self.party_tally.join(states, "district", "left")
+              .groupBy("election", state, "party").agg(F.sum("votes").alias("votes")))
+        dw = (self.winners.filter(F.col("party").isNotNull())
+              .groupBy("election", state, "party")
+              .agg(F.count(F.lit(1)).cast("long").alias("mandates")))
+        # Every election with votes paired with every minority party; the
+        # party side is one aggregated row listing the flagged ids.
+        minority_ids = (self.parties.filter(F.coalesce("is_minority", F.lit(False)))
+                        .agg(F.collect_set("party").alias("ids")))
+        minority = (sv.select("election").distinct()
+                    .join(F.broadcast(minority_ids), how="inner")
+                    .select("election", F.lit(NO_STATE).alias("state"),
+                            F.explode("ids").alias("party")))
+        rows = (sv.join(dw, ["election", "state", "party"], "full")
+                .unionByName(minority, allowMissingColumns=True)
+                .fillna(0, ["votes", "mandates"]))
+        by_party = Window.partitionBy("election", "party")
+        rows = (rows.withColumn("V", F.sum("votes").over(by_party))
+                .withColumn("W", F.sum("mandates").over(by_party))
+                .withColumn("T", F.sum("votes").over(Window.partitionBy("election")))
+                .join(F.broadcast(self.parties.select(
+                    "party", F.coalesce("is_minority", F.lit(False)).alias("minority"))),
+                    "party", "left"))
+        pct, min_wins = F.lit(self.pct), F.lit(self.min_wins)
+        if self.scenarios:
+            rules = F.array(*[F.struct(F.lit(int(p)).alias("pct"), F.lit(int(w)).alias("min_wins"))
+                              for p, w in self.scenarios])
+            rows = (rows.withColumn("_rule", F.explode(rules))
+                    .withColumn("pct", F.col("_rule.pct"))
+                    .withColumn("min_wins", F.col("_rule.min_wins")).drop("_rule"))
+            pct, min_wins = F.col("pct"), F.col("min_wins")
+        reason = (F.when(F.col("V") * 100 >= F.col("T") * pct, "votes")
+                  .when(F.col("W") >= min_wins, "districts")
+                  .when(F.coalesce("minority", F.lit(False)), "minority"))
+        # Party 0 (the dummy) counts in the total but never qualifies.
+        rows = rows.filter(F.col("party") != 0)
+        return self._keep(rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                          .select(*self.by, "state", "party", "votes", "mandates", "V", "reason"),
+                          "base")
+
     @cached_property
     def qualified(self) -> DataFrame:
-        return self._keep(qualified_parties(self.party_votes, self.winners, self.parties,
-                                            self.pct, self.min_wins, self.scenarios), "qualified")
+        return self._base.select(*self.by, "party", "reason").dropDuplicates(self.by + ["party"])
 
     @cached_property
     def state_votes(self) -> DataFrame:
-        return self._keep(state_party_votes(self.party_tally, self.districts, self.qualified,
-                                            tuple(self.by)), "state_votes")
+        return (self._base.filter((F.col("state") != NO_STATE) & (F.col("votes") > 0))
+                .select(*self.by, "state", "party", "votes"))
+
+    @cached_property
+    def direct_q(self) -> DataFrame:
+        """District wins of qualified parties, per allocation."""
+        return (self._base.filter((F.col("state") != NO_STATE) & (F.col("mandates") > 0))
+                .select(*self.by, "state", "party", F.col("mandates").cast("int").alias("mandates")))
 
     @cached_property
     def initial(self) -> DataFrame:
-        return self._keep(initial_seats(self.state_votes, self.quotas, self.by), "initial")
+        return initial_seats(self.state_votes, self.quotas, self.by)
 
     @cached_property
-    def direct_q(self) -> DataFrame:
-        """District wins of qualified parties, per allocation."""
-        return (self.direct.join(self.qualified.select(*self.by, "party"),
-                                 ["election", "party"], "inner")
-                .select(*self.by, "state", "party", "mandates"))
+    def _seated(self) -> DataFrame:
+        """The base rows with initial seats, minimum seats, the divisor and the
+        party's national seats."""
+        by = self.by
+        rows = self._base.join(self.initial.withColumnRenamed("seats", "initial"),
+                               by + ["state", "party"], "left")
+        floor = F.when(F.col("state") != NO_STATE,
+                       F.greatest(F.coalesce("initial", F.lit(0)).cast("long"), F.col("mandates"))
+                       ).otherwise(F.lit(0).cast("long"))
+        rows = rows.withColumn("min_seats", F.sum(floor).over(Window.partitionBy(*by, "party"))
+                               .cast("int"))
+        cand = F.when((F.col("min_seats") >= 1) & (F.col("V") > 0), F.struct(
+            (F.col("V").cast("double") * 2 / (F.col("min_seats") * 2 - 1).cast("double")).alias("q"),
+            F.col("party").alias("p"), F.col("V").alias("bv"), F.col("min_seats").alias("bm")))
+        rows = rows.withColumn("_b", F.min(cand).over(Window.partitionBy(*by)))
+        seats = half_up_quotient(F.col("V"), F.col("_b.bv") * 2, F.col("_b.bm") * 2 - 1)
+        return self._keep(rows.filter(F.col("_b").isNotNull())
+                          .withColumn("seats", seats.cast("int"))
+                          .withColumn("divisor",
+                                      F.col("_b.bv").cast("double") / (F.col("_b.bm") - 0.5)),
+                          "seated")
 
     @cached_property
     def minimum(self) -> DataFrame:
-        return minimum_seats(self.initial, self.direct_q, self.by)
+        return (self._seated.filter(F.col("min_seats") >= 1)
+                .select(*self.by, "party", "min_seats").dropDuplicates(self.by + ["party"]))
 
     @cached_property
     def divisor(self) -> DataFrame:
-        return national_divisor(self.minimum, self.party_votes, self.by)
+        return (self._seated.select(*self.by, F.col("_b.p").alias("party"), "divisor",
+                                    F.col("_b.bv").alias("bv"), F.col("_b.bm").alias("bm"))
+                .dropDuplicates(self.by))
 
     @cached_property
     def seats(self) -> DataFrame:
-        return self._keep(party_seats(self.party_votes, self.qualified, self.divisor, self.by),
-                          "seats")
+        return self._keep(self._seated.select(*self.by, "party", F.col("V").alias("votes"),
+                                              "seats", "divisor")
+                          .dropDuplicates(self.by + ["party"]), "seats")
 
     @cached_property
     def _state(self) -> tuple[DataFrame, DataFrame]:
-        seats_, cut = state_party_seats(self.state_votes, self.direct_q, self.seats, self.by)
-        return self._keep(seats_, "state_seats"), cut
+        by = self.by
+        units = (self._seated.filter((F.col("state") != NO_STATE) & (F.col("seats") >= 1)
+                                     & ((F.col("votes") > 0) | (F.col("mandates") > 0)))
+                 .select(*by, "state", "party", "votes", "mandates",
+                         F.col("seats").alias("_total")))
+        awarded, cut = apportion(units, by + ["party"], "state", "votes", "_total",
+                                 floor="mandates")
+        return awarded.select(*by, "state", "party", "seats"), cut
 
     @property
     def state_seats(self) -> DataFrame:
