@@ -567,36 +567,48 @@ def live_turnout_stream(spark: SparkSession, path: str, out: str | None = None)
 
 # ---------------------------------------------------------------- loading
 
+from seatwise.operators import ids  # noqa: E402
 from seatwise.sources import extracts, nominations, published  # noqa: E402
 from seatwise.sources.integrity import integrity_report as _integrity  # noqa: E402
 
 
 def nomination_load(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load the nomination extract: new parties and candidates, party lists,
-    candidacies, list entries and rejected rows are written below ``out``."""
+    candidacies, list entries and rejected rows are written below ``out``.
+
+    The resolved rows are computed and written once; every output is derived
+    from them.
+    """
     t = Tables(spark, path)
     out = out or run_folder(spark, "nominations")
     rows = written(nominations.nomination_load(t.nominations, t.elections, t.districts,
-                                               t.parties, t.candidates), f"{out}/rows")
-    nominations.new_parties(t.nominations, t.parties).write.mode("append").parquet(
-        f"{out}/parties")
-    (nominations.resolve_candidates(t.nominations, t.candidates).filter("is_new")
-     .drop("is_new").write.mode("append").parquet(f"{out}/candidates"))
-    lists, _ = nominations.party_lists(t.nominations, t.elections, t.districts)
-    lists = written(lists.join(rows.select(F.col("party_name"), "party").distinct(),
-                               "party_name", "left"), f"{out}/party_lists")
+                                               t.parties, t.candidates, flags=True),
+                   f"{out}/rows")
+    (rows.filter("new_party").select(F.col("party_name").alias("name"), "party",
+                                     F.lit(None).cast("boolean").alias("is_minority"))
+     .distinct().write.mode("append").parquet(f"{out}/parties"))
+    (rows.filter("new_person").select("candidate", "first_name", "last_name",
+                                      F.col("birth").alias("birth_year"))
+     .distinct().write.mode("append").parquet(f"{out}/candidates"))
+    named = rows.filter((F.col("state_code") != "") & F.col("election").isNotNull()
+                        & F.col("state").isNotNull() & (F.col("party_name") != ""))
+    lists = written(ids.assign_ids(named.select("election", "state", "party_name", "party")
+                                   .distinct(), ["election", "state", "party_name"], 0, "list_id"),
+                    f"{out}/party_lists")
     ok = rows.filter(F.col("status") == "ok")
     (ok.filter(F.col("district") != "")
-     .select("election", "candidate", F.col("district").cast("int").alias("district"), "party")
+     .select("election", "candidate", F.col("district_id").alias("district"), "party")
      .distinct().write.mode("append").parquet(f"{out}/candidacies"))
-    (ok.filter(F.col("list_position") != "")
+    (ok.filter((F.col("list_position") != "") & (F.col("party_name") != "")
+               & (F.col("state_code") != ""))
      .join(lists.select("election", "state", "party_name", "list_id"),
            ["election", "state", "party_name"])
      .select("list_id", "election", "state", "party", "candidate",
              F.col("list_position").cast("int").alias("position"))
      .distinct().write.mode("append").parquet(f"{out}/list_entries"))
-    rows.filter(F.col("status") != "ok").write.mode("append").parquet(f"{out}/rejected")
-    return rows
+    (rows.filter(F.col("status") != "ok").select(*nominations.NOMINATION_COLUMNS)
+     .write.mode("append").parquet(f"{out}/rejected"))
+    return rows.select(*nominations.NOMINATION_COLUMNS)
 
 
 def load_parties(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -109,20 +109,35 @@ def resolve_candidates(nominations: DataFrame, candidates: DataFrame) -> DataFra
                                          "is_new")
 
 
+NOMINATION_COLUMNS = ["last_name", "first_name", "birth_year", "district", "party_name",
+                      "election_date", "list_position", "state_code", "status", "election",
+                      "state", "candidate", "party"]
+
+
 def nomination_load(nominations: DataFrame, elections: DataFrame, districts: DataFrame,
-                    parties: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every distinct trimmed row with its status and resolved ids."""
+                    parties: DataFrame, candidates: DataFrame, flags: bool = False) -> DataFrame:
+    """Every distinct trimmed row with its status and resolved ids.
+
+    With ``flags`` the rows also carry ``new_party`` and ``new_person`` (the
+    id was issued by this load), ``birth`` (the year as a number) and
+    ``district_id``, from which a loader derives all its outputs.
+    """
     rows = checked(nominations, elections, districts)
-    named = lambda df: df.select(F.col("name").alias("_pname"), F.col("party").alias("_party"))
-    party_ids = named(parties).unionByName(named(new_parties(nominations, parties)))
+    fresh = new_parties(nominations, parties)
+    named = lambda df, new: df.select(F.col("name").alias("_pname"), F.col("party").alias("_party"),
+                                      F.lit(new).alias("new_party"))
+    party_ids = named(parties, False).unionByName(named(fresh, True))
     people = resolve_candidates(nominations, candidates).select(
-        "first_name", "last_name", F.col("birth_year").alias("birth"), "candidate")
+        "first_name", "last_name", F.col("birth_year").alias("birth"), "candidate",
+        F.col("is_new").alias("new_person"))
     out = (rows.join(F.broadcast(party_ids), F.col("party") == F.col("_pname"), "left")
-           .join(people, ["first_name", "last_name", "birth"], "left"))
-    return out.select("last_name", "first_name", "birth_year", "district",
-                      F.col("party").alias("party_name"), "election_date", "list_position",
-                      "state_code", "status", "election", "state", "candidate",
-                      F.col("_party").alias("party"))
+           .join(people, ["first_name", "last_name", "birth"], "left")
+           .withColumnRenamed("party", "party_name")
+           .withColumnRenamed("_party", "party"))
+    extra = ([F.coalesce("new_party", F.lit(False)).alias("new_party"),
+              F.coalesce("new_person", F.lit(False)).alias("new_person"),
+              "birth", F.col("_dnum").alias("district_id")] if flags else [])
+    return out.select(*NOMINATION_COLUMNS, *extra)
 
 
 def party_lists(nominations: DataFrame, elections: DataFrame, districts: DataFrame
