@@ -332,10 +332,17 @@ def district_report_raw(spark: SparkSession, path: str, election: int | None = N
             df = df.filter(F.col("district") == district)
         return df
 
-    fv, sv = pick(t.first_votes), pick(t.second_votes)
+    # Each vote table is aggregated once (and the small result written), and
+    # valid tallies and votes cast are both read off that aggregate.
+    folder = run_folder(spark, "raw_report")
+    first = written(tallies.choice_counts(pick(t.first_votes), "candidate"), f"{folder}/first")
+    second = written(tallies.choice_counts(pick(t.second_votes), "party"), f"{folder}/second")
+    ct = (first.filter(~F.col("is_invalid") & F.col("candidate").isNotNull())
+          .select("election", "district", "candidate", F.col("n").alias("votes")))
+    pt = (second.filter(~F.col("is_invalid") & F.col("party").isNotNull())
+          .select("election", "district", "party", F.col("n").alias("votes")))
     voters = t.voters if district is None else t.voters.filter(F.col("district") == district)
-    ct, pt = tallies.candidate_tally(fv), tallies.party_tally(sv)
-    out = reports.district_report(ct, pt, reports.cast_votes(fv, sv),
+    out = reports.district_report(ct, pt, reports.cast_from_counts(first, second),
                                   tallies.electorate(voters, t.elections),
                                   t.candidacies_unique, t.districts)
     return out if election is None else out.filter(F.col("election") == election)

@@ -4,8 +4,10 @@ district reports and chart series.
 Shares always use the whole district (or state, or nation) as denominator:
 the totals are taken before any filter on a party or a join to candidacies.
 Changes compare with the same party in the same district in the previous
-election (id - 1), by a join on ``election - 1`` rather than ``lag``, which
-would silently skip an election that is missing.
+election (id - 1): a ``lag`` over (district, party) ordered by election,
+used only when the earlier row is exactly election - 1, so a missing
+election is never skipped over. Unlike a self-join on ``election - 1`` this
+reads the tally once.
 """
 
 from __future__ import annotations
@@ -60,6 +62,17 @@ def cast_from_tallies(cand_tally: DataFrame, party_tally_df: DataFrame,
                        (z("vs") + z("invalid_second")).alias("cast_second"))
 
 
+def cast_from_counts(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Votes cast per (election, district) from ``choice_counts`` of both kinds."""
+    def cast(counts, choice, name):
+        counted = F.col("is_invalid") | F.col(choice).isNotNull()
+        return counts.groupBy("election", "district").agg(
+            F.sum(F.when(counted, F.col("n")).otherwise(F.lit(0))).cast("long").alias(name))
+    rows = cast(first, "candidate", "cast_first").join(
+        cast(second, "party", "cast_second"), ["election", "district"], "full")
+    return rows.fillna(0, ["cast_first", "cast_second"])
+
+
 # ---------------------------------------------------------------- margins
 
 def winner_margins(cand_tally: DataFrame, candidacies: DataFrame) -> DataFrame:
@@ -114,16 +127,23 @@ def parties_with_votes(party_tally_df: DataFrame, parties: DataFrame) -> DataFra
         "election", "party", "name")
 
 
+def _previous(rows: DataFrame, area: list[str], unit: str) -> DataFrame:
+    """Add ``_pv`` and ``_pt`` (votes and total of the same unit in the same
+    area in election - 1, else null)."""
+    w = Window.partitionBy(*area, unit).orderBy("election")
+    prev = F.lag(F.struct("election", "votes", "total")).over(w)
+    rows = rows.withColumn("_prev", F.when(F.col(unit).isNotNull(), prev))
+    hit = F.col("_prev.election") == F.col("election") - 1
+    return (rows.withColumn("_pv", F.when(hit, F.col("_prev.votes")))
+            .withColumn("_pt", F.when(hit, F.col("_prev.total"))).drop("_prev"))
+
+
 def candidate_results(cand_tally: DataFrame, candidacies: DataFrame) -> DataFrame:
     """Votes, share and change against the party's previous candidate there."""
     party = candidacies.select("election", "candidate", "district", "party")
     now = _with_total(cand_tally, ["election", "district"]).join(
         party, ["election", "candidate", "district"], "left")
-    prev = (now.filter(F.col("party").isNotNull())
-            .groupBy("election", "district", "party")
-            .agg(F.sum("votes").alias("_pv"), F.first("total").alias("_pt"))
-            .select((F.col("election") + 1).alias("election"), "district", "party", "_pv", "_pt"))
-    rows = now.join(prev, ["election", "district", "party"], "left")
+    rows = _previous(now, ["district"], "party")
     return rows.select("election", "district", "candidate", "party", "votes",
                        percent(F.col("votes"), F.col("total")).alias("share"),
                        percent_change(F.col("votes"), F.col("total"), F.col("_pv"), F.col("_pt"))
@@ -131,10 +151,7 @@ def candidate_results(cand_tally: DataFrame, candidacies: DataFrame) -> DataFram
 
 
 def _results_with_change(tally: DataFrame, area: list[str], unit: str) -> DataFrame:
-    now = _with_total(tally, ["election"] + area)
-    prev = now.select((F.col("election") + 1).alias("election"), *area, unit,
-                      F.col("votes").alias("_pv"), F.col("total").alias("_pt"))
-    rows = now.join(prev, ["election"] + area + [unit], "left")
+    rows = _previous(_with_total(tally, ["election"] + area), area, unit)
     return rows.select("election", *area, unit, "votes",
                        percent(F.col("votes"), F.col("total")).alias("share"),
                        percent_change(F.col("votes"), F.col("total"), F.col("_pv"), F.col("_pt"))
@@ -242,13 +259,13 @@ def district_overview(cand_tally: DataFrame, party_tally_df: DataFrame,
 
 def district_flips(winners: DataFrame) -> DataFrame:
     """Districts whose winning party changed since the previous election."""
-    prev = winners.select((F.col("election") + 1).alias("election"), "district",
-                          F.col("party").alias("previous_party"),
-                          F.col("candidate").alias("previous_candidate"))
-    rows = winners.join(prev, ["election", "district"], "inner")
-    return (rows.filter(~F.col("party").eqNullSafe(F.col("previous_party")))
-            .select("election", "district", "previous_party", "party",
-                    "previous_candidate", "candidate"))
+    w = Window.partitionBy("district").orderBy("election")
+    prev = F.lag(F.struct("election", "party", "candidate")).over(w)
+    rows = (winners.withColumn("_prev", prev)
+            .filter(F.col("_prev.election") == F.col("election") - 1))
+    return (rows.filter(~F.col("party").eqNullSafe(F.col("_prev.party")))
+            .select("election", "district", F.col("_prev.party").alias("previous_party"), "party",
+                    F.col("_prev.candidate").alias("previous_candidate"), "candidate"))
 
 
 def district_report(cand_tally: DataFrame, party_tally_df: DataFrame, cast: DataFrame,

@@ -29,6 +29,13 @@ def party_tally(second_votes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("votes")))
 
 
+def choice_counts(votes: DataFrame, choice: str) -> DataFrame:
+    """Rows per (election, district, choice, is_invalid) of placed votes: the
+    one aggregate from which valid tallies and votes cast both follow."""
+    return (placed(votes).groupBy("election", "district", choice, "is_invalid")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def invalid_tally(first_votes: DataFrame, second_votes: DataFrame) -> DataFrame:
     """Invalid first and second votes per (election, district) in one aggregate.
 
