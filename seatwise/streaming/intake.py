@@ -6,18 +6,19 @@ tokens, candidacies and lists, then one streaming aggregation keyed by
 token, whose state lives in the state store for the whole election (a
 watermark would let a token be spent twice).
 
-Per token the state keeps the acceptable ballots seen so far, each tagged
-with the time of the micro-batch that brought it (``current_timestamp()``
-is fixed per micro-batch and restored on replay). The aggregation runs in
-update mode, so each micro-batch sees exactly the tokens it touched; for
-each it compares the earliest ballot overall with the earliest ballot of
-earlier batches:
-
-- no earlier ballot: the new earliest casts its votes (sign +1);
-- a different earlier one: a ballot submitted earlier arrived late and takes
-  the token over; the earlier votes are retracted (sign -1) and the new ones
-  cast (+1);
-- the same: nothing changes; the newcomers are rejected as ``token_spent``.
+Per token the state keeps a fixed-size record: the earliest acceptable
+ballot by (submission time, event id), the times of the first and the last
+micro-batch that brought a ballot (``current_timestamp()`` is fixed per
+micro-batch and restored on replay) and a count. The aggregation runs in
+update mode, so each micro-batch sees exactly the tokens it touched:
+
+- first seen in this batch: its earliest ballot casts the votes (sign +1);
+- seen before, and the earliest ballot arrived in this batch: a ballot
+  submitted earlier arrived late and takes the token over; the votes of the
+  ballot accepted before (looked up in the spent-token log, bucketed by
+  token hash so only a few buckets are read) are retracted (sign -1) and the
+  new ones cast (+1);
+- otherwise nothing changes; the newcomers are refused (counted per token).
 
 Stored vote rows are therefore signed, and their net counts equal the batch
 rule "first acceptable ballot by submission time, then event id" whatever
@@ -51,10 +52,18 @@ def read_events(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source).dropDuplicates(["event_id"])
 
 
+SPENT_BUCKETS = 256
+
+
 def token_claims(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
                  list_entries: DataFrame, districts: DataFrame) -> DataFrame:
-    """Streaming aggregate per claim: a token with its acceptable ballots, or
-    a single rejected ballot keyed by its event id."""
+    """Streaming aggregate per claim: a token with its earliest acceptable
+    ballot, or a single rejected ballot keyed by its event id.
+
+    The state per token has a fixed size whatever the number of ballots
+    sent with it: the earliest ballot, the first and last micro-batch times
+    and a count.
+    """
     checked = validate_ballots(events.filter(F.col("kind") == "ballot"), tokens, candidacies,
                                list_entries, districts)
     claim = F.when(F.col("reason").isNull(), F.col("token")).otherwise(
@@ -63,36 +72,51 @@ def token_claims(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
                       "party", "first_invalid", "second_invalid", "reason")
     return (checked.withColumn("arrived", F.current_timestamp())
             .groupBy(claim.alias("claim"))
-            .agg(F.collect_list(ballot).alias("ballots")))
-
-
-def resolve_claims(updated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signed vote rows and quarantined ballots from one micro-batch of
-    updated claims."""
-    ordered = F.array_sort("ballots")
-    now = F.array_max(F.transform("ballots", lambda b: b["arrived"]))
-    rows = updated.select(
-        "claim", F.col("claim").startswith("#").alias("rejected"),
-        F.try_element_at(ordered, F.lit(1)).alias("best"),
-        F.try_element_at(F.filter(ordered, lambda b: b["arrived"] < now), F.lit(1)).alias("prev"),
-        F.filter(ordered, lambda b: b["arrived"] == now).alias("fresh"))
+            .agg(F.min(ballot).alias("best"), F.min("arrived").alias("first_seen"),
+                 F.max("arrived").alias("last_seen"), F.count(F.lit(1)).alias("n")))
+
+
+def _bucket(token) -> F.Column:
+    return F.pmod(F.xxhash64(token), F.lit(SPENT_BUCKETS)).cast("int")
+
+
+def resolve_claims(updated: DataFrame, spent_before: DataFrame | None
+                   ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """From one micro-batch of updated claims: signed vote rows, quarantined
+    ballots, the spent-token log entries of this batch and the count of
+    refused extra ballots per token.
+
+    ``spent_before`` is the spent-token log of earlier batches (token,
+    ballot), needed only when an earlier-submitted ballot arrives late and
+    takes a token over.
+    """
+    rows = updated.withColumn("rejected", F.col("claim").startswith("#"))
     claims = rows.filter(~F.col("rejected"))
-    changed = claims.filter(F.col("prev").isNull()
-                            | (F.col("prev.event_id") != F.col("best.event_id")))
-    cast = changed.select(F.col("best").alias("b"), F.lit(1).alias("sign"))
-    retract = (changed.filter(F.col("prev").isNotNull())
-               .select(F.col("prev").alias("b"), F.lit(-1).alias("sign")))
-    votes = _vote_rows(cast.unionByName(retract))
-    spent_new = (claims.select("best", F.explode("fresh").alias("b"))
-                 .filter(F.col("b.event_id") != F.col("best.event_id"))
-                 .select("b", F.lit("token_spent").alias("reason")))
-    taken_over = (changed.filter(F.col("prev").isNotNull())
-                  .select(F.col("prev").alias("b"), F.lit("token_spent").alias("reason")))
+    new = claims.filter(F.col("first_seen") == F.col("last_seen"))
+    takeover = claims.filter((F.col("first_seen") < F.col("last_seen"))
+                             & (F.col("best.arrived") == F.col("last_seen")))
+    prev = None
+    if spent_before is not None:
+        wanted = takeover.select(F.col("claim").alias("token"), _bucket(F.col("claim")).alias("bucket"))
+        prev = (spent_before.join(F.broadcast(wanted), ["token", "bucket"], "left_semi")
+                .groupBy("token").agg(F.max_by("ballot", "batch_id").alias("b")))
+    cast = new.unionByName(takeover).select(F.col("best").alias("b"), F.lit(1).alias("sign"))
+    signed = cast if prev is None else cast.unionByName(
+        prev.select("b", F.lit(-1).alias("sign")))
+    votes = _vote_rows(signed)
     invalid = rows.filter("rejected").select(F.col("best").alias("b"),
                                              F.col("best.reason").alias("reason"))
-    quarantine = (invalid.unionByName(spent_new).unionByName(taken_over)
-                  .select("b.event_id", "b.submitted_at", "b.election", "b.district", "reason"))
-    return votes, quarantine
+    taken = (prev.select("b", F.lit("token_spent").alias("reason"))
+             if prev is not None else None)
+    quarantine = invalid if taken is None else invalid.unionByName(taken)
+    quarantine = quarantine.select("b.event_id", "b.submitted_at", "b.election", "b.district",
+                                   "reason")
+    log = new.unionByName(takeover).select(F.col("claim").alias("token"),
+                                           _bucket(F.col("claim")).alias("bucket"),
+                                           F.col("best").alias("ballot"))
+    refused = claims.filter(F.col("n") > 1).select(F.col("claim").alias("token"),
+                                                   (F.col("n") - 1).alias("refused"))
+    return votes, quarantine, log, refused
 
 
 def _vote_rows(signed: DataFrame) -> DataFrame:
@@ -116,18 +140,31 @@ def run_intake(spark: SparkSession, source: str, tables, out: str,
                on_batch: Callable[[int], None] | None = None) -> None:
     """Run the intake over everything available in ``source`` and stop.
 
-    ``out`` receives ``votes`` (signed anonymous vote rows, no token, time or
-    event id), ``quarantine`` (rejected ballots with reason) and
-    ``checkpoint``. ``on_batch(batch_id)`` runs after each batch is stored.
+    ``out`` receives ``votes`` (signed anonymous vote rows: no token, time or
+    event id), ``quarantine`` (rejected ballots with reason), ``refused``
+    (extra ballots refused per spent token), the spent-token log ``spent``
+    (bucketed by token hash) and ``checkpoint``. ``on_batch(batch_id)`` runs
+    after each batch is stored.
     """
     claims = token_claims(read_events(spark, source, max_files), tables.tokens,
                           tables.candidacies_unique, tables.list_entries, tables.districts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        votes, quarantine = resolve_claims(batch)
+        spent_path = f"{out}/spent"
+        before = None
+        if batch_id > 0:
+            try:
+                before = (spark.read.parquet(spent_path)
+                          .filter(F.col("batch_id") < batch_id))
+            except Exception:  # no token spent yet
+                before = None
+        votes, quarantine, log, refused = resolve_claims(batch, before)
+        (log.write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{spent_path}/batch_id={batch_id}"))
         _write_batch(votes, f"{out}/votes", batch_id)
         _write_batch(quarantine, f"{out}/quarantine", batch_id)
+        _write_batch(refused, f"{out}/refused", batch_id)
         batch.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
