@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans import reports, seats, tallies
+from seatwise.functions.tokens import random_token
+from seatwise.operators import ids
+from seatwise.operators.expand import expand_counts
+from seatwise.plans import intake, reports, seats, tallies
 from seatwise.plans.store import TallyStore
 from seatwise.session import run_folder
-from seatwise.sources.tables import Tables
-
+from seatwise.sources import nominations, published
+from seatwise.sources.integrity import integrity_report as _integrity
+from seatwise.sources.tables import Tables, table_path
+from seatwise.streaming import intake as live
 
 KEEP = {"base"}
 
@@ -362,11 +367,6 @@ def report_series_json(spark: SparkSession, path: str, out: str | None = None) -
 
 # ---------------------------------------------------------------- intake (batch)
 
-from seatwise.functions.tokens import random_token  # noqa: E402
-from seatwise.operators.expand import expand_counts  # noqa: E402
-from seatwise.plans import intake  # noqa: E402
-from seatwise.streaming import intake as live  # noqa: E402
-from seatwise.sources.tables import table_path  # noqa: E402
 
 
 def event_source(path: str) -> str:
@@ -574,9 +574,6 @@ def live_turnout_stream(spark: SparkSession, path: str, out: str | None = None)
 
 # ---------------------------------------------------------------- loading
 
-from seatwise.operators import ids  # noqa: E402
-from seatwise.sources import extracts, nominations, published  # noqa: E402
-from seatwise.sources.integrity import integrity_report as _integrity  # noqa: E402
 
 
 def nomination_load(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ Stored votes keep neither token nor time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOTE_KEY = ["election", "district", "kind", "is_invalid", "choice"]
@@ -155,10 +155,16 @@ def voter_check_in(check_ins: DataFrame, voters: DataFrame) -> DataFrame:
     """Admit or refuse each check-in; the first admissible check-in of a voter
     for an election (by time, then event id) admits, later ones are repeats."""
     rows = check_static(check_ins, voters)
-    w = Window.partitionBy("voter", "election").orderBy("submitted_at", "event_id")
-    # Rank only admissible rows: the window sees them alone.
-    ok = rows.filter(F.col("reason").isNull()).withColumn("_n", F.row_number().over(w))
-    ok = ok.withColumn("reason", F.when(F.col("_n") > 1, F.lit("repeat"))).drop("_n")
+    # The first admissible check-in per (voter, election) comes from a hash
+    # aggregate, which combines within each task first, so a voter checking
+    # in again and again never piles up in one task.
+    ok = rows.filter(F.col("reason").isNull())
+    first = ok.groupBy("voter", "election").agg(
+        F.min(F.struct("submitted_at", "event_id")).alias("_first"))
+    ok = (ok.join(first, ["voter", "election"])
+          .withColumn("reason", F.when(F.col("event_id") != F.col("_first.event_id"),
+                                       F.lit("repeat")))
+          .drop("_first"))
     out = ok.unionByName(rows.filter(F.col("reason").isNotNull()))
     return out.select("event_id", "voter", "election", "voter_district",
                       F.col("reason").isNull().alias("admitted"), "reason")

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.functions.exact import percent, percent_change
+from seatwise.functions.exact import change_sql, percent, percent_change, percent_sql
+from seatwise.plans.seats import seat_chain_sql
+from seatwise.plans.tallies import CANDIDATE_TALLY_SQL, ELECTORATE_SQL, PARTY_TALLY_SQL
 
 
 def _with_total(tally: DataFrame, by: list[str]) -> DataFrame:
@@ -359,10 +361,6 @@ def report_series(composition: DataFrame, shares: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from seatwise.functions.exact import change_sql, percent_sql  # noqa: E402
-from seatwise.plans.seats import seat_chain_sql  # noqa: E402
-from seatwise.plans.tallies import (  # noqa: E402
-    CANDIDATE_TALLY_SQL, ELECTORATE_SQL, PARTY_TALLY_SQL)
 
 _CAND = "(SELECT DISTINCT election, candidate, district, party FROM candidacies)"
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.exact import half_up_quotient
 from seatwise.operators.apportion import apportion, quotient_table
-from seatwise.plans.tallies import party_votes, state_party_votes
+from seatwise.plans.tallies import party_votes
 
 # Seats per state (states 1-16), the same in every election.
 STATE_QUOTAS = [76, 92, 24, 19, 5, 13, 43, 13, 59, 128, 30, 7, 32, 18, 22, 17]

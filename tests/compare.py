@@ -60,3 +60,23 @@ def diff(spark_rows, duck, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark only: {only_a}\nsql only: {only_b}"
+
+
+def make_session():
+    """A local session for tests; names a scratch checkpoint folder only when
+    the session has none."""
+    import tempfile
+
+    from pyspark.sql import SparkSession
+
+    session = (SparkSession.builder.master("local[*]")
+               .appName("seatwise-tests")
+               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.adaptive.enabled", "true")
+               .getOrCreate())
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="seatwise-tests-"))
+    session.sparkContext.setLogLevel("ERROR")
+    return session

@@ -1,20 +1,8 @@
-import os
-import tempfile
-
 import pytest
-from pyspark.sql import SparkSession
+
+from tests.compare import make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[*]")
-               .appName("seatwise-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true"))
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="seatwise-tests-"))
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield make_session()
