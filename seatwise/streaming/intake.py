@@ -52,7 +52,7 @@ def read_events(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source).dropDuplicates(["event_id"])
 
 
-SPENT_BUCKETS = 256
+SPENT_BUCKETS = 16
 
 
 def token_claims(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
@@ -160,7 +160,7 @@ def run_intake(spark: SparkSession, source: str, tables, out: str,
             except Exception:  # no token spent yet
                 before = None
         votes, quarantine, log, refused = resolve_claims(batch, before)
-        (log.write.mode("overwrite").partitionBy("bucket")
+        (log.repartition(SPENT_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{spent_path}/batch_id={batch_id}"))
         _write_batch(votes, f"{out}/votes", batch_id)
         _write_batch(quarantine, f"{out}/quarantine", batch_id)
