@@ -226,6 +226,12 @@ def turnout(spark: SparkSession, path: str) -> DataFrame:
                            tallies.electorate(t.voters, t.elections))
 
 
+def turnout_by_state(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return reports.turnout_by_state(reports.cast_votes(t.first_votes, t.second_votes),
+                                    tallies.electorate(t.voters, t.elections), t.districts)
+
+
 def winner_margins(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return reports.winner_margins(tallies.candidate_tally(t.first_votes), t.candidacies_unique)

@@ -52,6 +52,22 @@ def turnout(cast: DataFrame, electorate_df: DataFrame) -> DataFrame:
                        .alias("turnout"))
 
 
+def turnout_by_state(cast: DataFrame, electorate_df: DataFrame,
+                     districts: DataFrame) -> DataFrame:
+    """Turnout per state: votes cast (the larger of first and second votes
+    cast in each district) summed over the state's districts, against the
+    state's eligible voters."""
+    d = F.broadcast(districts.select("district", "state", "state_name")
+                    .dropDuplicates(["district"]))
+    rows = (cast.join(electorate_df, ["election", "district"], "left").join(d, "district")
+            .groupBy("election", "state")
+            .agg(F.min("state_name").alias("state_name"),
+                 F.sum(F.greatest("cast_first", "cast_second")).cast("long").alias("cast"),
+                 F.sum(F.coalesce("eligible", F.lit(0))).cast("long").alias("eligible")))
+    return rows.select("election", "state", "state_name", "cast", "eligible",
+                       percent(F.col("cast"), F.col("eligible")).alias("turnout"))
+
+
 def cast_from_tallies(cand_tally: DataFrame, party_tally_df: DataFrame,
                       invalid: DataFrame) -> DataFrame:
     """The same cast counts from stored tallies."""
@@ -378,6 +394,17 @@ SELECT c.election, c.district, c.cast_first, c.cast_second, e.eligible,
 FROM c LEFT JOIN e ON e.election = c.election AND e.district = c.district
 """
 
+TURNOUT_BY_STATE_SQL = f"""
+WITH t AS ({TURNOUT_SQL})
+SELECT t.election, d.state, min(d.state_name) AS state_name,
+       sum(greatest(t.cast_first, t.cast_second)) AS cast,
+       sum(coalesce(t.eligible, 0)) AS eligible,
+       {percent_sql("sum(greatest(t.cast_first, t.cast_second))", "sum(coalesce(t.eligible, 0))")}
+         AS turnout
+FROM t JOIN districts d ON d.district = t.district
+GROUP BY t.election, d.state
+"""
+
 WINNER_MARGINS_SQL = f"""
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY election, district
                                         ORDER BY votes DESC, candidate) AS r

@@ -37,6 +37,7 @@ def reference_sql() -> dict[str, str]:
         "seat_composition": seats.SEAT_COMPOSITION_SQL,
         "threshold_scenarios": seats.THRESHOLD_SCENARIOS_SQL,
         "turnout": reports.TURNOUT_SQL,
+        "turnout_by_state": reports.TURNOUT_BY_STATE_SQL,
         "winner_margins": reports.WINNER_MARGINS_SQL,
         "loser_margins": reports.LOSER_MARGINS_SQL,
         "closest_races": reports.CLOSEST_RACES_SQL,
