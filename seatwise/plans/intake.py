@@ -58,8 +58,15 @@ def validate_ballots(ballots: DataFrame, tokens: DataFrame, candidacies: DataFra
               .select(F.col("election").alias("t_election"),
                       F.col("district").alias("t_district"), "party")
               .distinct().withColumn("_listed", F.lit(True)))
-    b = ballots.withColumn("token", F.rtrim("token"))
-    rows = (b.drop("election").join(issued, "token", "left")
+    b = ballots.withColumn("token", F.rtrim("token")).drop("election")
+    # Ballots without a token cannot match and would all hash to one join
+    # partition; they bypass the join.
+    no_token = (b.filter(F.col("token").isNull())
+                .select(*b.columns, *[F.lit(None).cast(t).alias(c) for c, t in
+                                      (("t_election", "int"), ("t_district", "int"),
+                                       ("_known", "boolean"))]))
+    with_token = b.filter(F.col("token").isNotNull()).join(issued, "token", "left")
+    rows = (with_token.unionByName(no_token)
             .join(standing, ["t_election", "t_district", "candidate"], "left")
             .join(listed, ["t_election", "t_district", "party"], "left"))
     first_ok = F.coalesce("first_invalid", F.lit(False)) | F.coalesce("_stands", F.lit(False))
@@ -142,7 +149,13 @@ def check_static(check_ins: DataFrame, voters: DataFrame) -> DataFrame:
     already voted) and the voter's district."""
     roll = voters.select("voter", F.col("district").alias("voter_district"), "first_valid",
                          "last_valid", "last_voted", F.lit(True).alias("_on_roll"))
-    rows = check_ins.join(roll, "voter", "left")
+    # Check-ins without a voter cannot match and would all hash to one join
+    # partition; they bypass the join.
+    no_voter = check_ins.filter(F.col("voter").isNull()).select(
+        *check_ins.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in roll.schema.fields if f.name != "voter"])
+    rows = (check_ins.filter(F.col("voter").isNotNull()).join(roll, "voter", "left")
+            .unionByName(no_voter))
     e = F.col("election")
     reason = (F.when(F.col("_on_roll").isNull(), "unknown")
               .when(~eligible_in(e), "not_eligible")
