@@ -171,3 +171,23 @@ def test_live_seat_projection_without_intake_equals_composition(spark, path):
     assert set(r.election for r in untouched.collect()) >= {1, 2}
     assert multiset(projected.filter("election < 3").collect()) == \
         multiset(comp.filter("election < 3").collect())
+
+
+def test_all_tied_leaders_win_with_ties_all(spark, path):
+    got = jobs.district_winners(spark, path, ties="all").collect()
+    sql = """
+    WITH t AS (SELECT election, district, candidate, count(*) AS votes FROM first_votes
+               WHERE NOT is_invalid AND election IS NOT NULL AND district IS NOT NULL
+                 AND candidate IS NOT NULL GROUP BY ALL),
+    l AS (SELECT *, max(votes) OVER (PARTITION BY election, district) AS top,
+                 count(*) FILTER (WHERE votes = top0) OVER (PARTITION BY election, district) AS n
+          FROM (SELECT *, max(votes) OVER (PARTITION BY election, district) AS top0 FROM t))
+    SELECT l.election, d.state, l.district, l.candidate, c.party, l.votes, l.n > 1 AS tied
+    FROM l LEFT JOIN (SELECT DISTINCT election, candidate, district, party FROM candidacies) c
+      ON c.election = l.election AND c.candidate = l.candidate AND c.district = l.district
+    LEFT JOIN districts d ON d.district = l.district
+    WHERE l.votes = l.top
+    """
+    _, expected = duck_rows(sql, path)
+    assert multiset(got) == multiset(expected)
+    assert any(r.tied for r in got)
