@@ -33,12 +33,12 @@ MATCHES = ("n_words long, matches array<struct<"
 
 # Words are runs of ASCII letters and digits and of any non-ASCII characters;
 # A-Z count as a-z. In UTF-8 that can be decided byte by byte.
-_FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower()
+FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower()
               else b + 32 if chr(b).isupper() else 0x20 for b in range(256))
 
 
 def words(text: str | None) -> list[bytes]:
-    return text.encode("utf-8", "replace").translate(_FOLD).split() if text else []
+    return text.encode("utf-8", "replace").translate(FOLD).split() if text else []
 
 
 @dataclass

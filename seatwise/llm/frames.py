@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from seatwise.session import run_folder
@@ -21,3 +25,22 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows that arrive sorted by ``keys``, dealt anew so that no group of equal
+    keys is split."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
+        cut = len(last) - int(np.argmin(last[::-1])) if not last.all() else 0
+        same = held and (held[-1][keys].iloc[-1] == batch[keys].iloc[-1]).all()
+        if cut or held and not same:
+            whole = batch.iloc[:cut]
+            yield pd.concat([*held, whole])
+            held = []
+        held.append(batch.iloc[cut:])
+    if held:
+        yield pd.concat(held)

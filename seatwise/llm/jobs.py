@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import (decontamination, language, mixing, near_copies, neighbours, quality, secret_scan,
-                          toxicity, url_rules)
+from seatwise.llm import (decontamination, language, mixing, near_copies, neighbours, passages, quality,
+                          secret_scan, toxicity, url_rules)
 from seatwise.llm.training import in_fold, labelled_sample
 from seatwise.sources.tables import table_path
 
@@ -118,3 +118,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = _read(spark, folder, "labels").select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return url_rules.judge(_read(spark, folder, "pages"), PAGE_RULES, labels)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of each document that stand in others too, exactly or nearly."""
+    return passages.shared_passages(_read(spark, folder, "documents"))

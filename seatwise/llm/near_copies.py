@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.components import components
-from seatwise.llm.frames import free_name, staged
+from seatwise.llm.frames import free_name, staged, whole_groups
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -104,14 +104,7 @@ def _links_of_lists(max_bits: int):
     (list, print) sorted by list."""
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"list": pd.Series(dtype="int64"), "print": pd.Series(dtype="int64")})
-        for batch in batches:
-            rows = pd.concat([held, batch])
-            whole = np.searchsorted(rows["list"].to_numpy(), rows["list"].iloc[-1]) if len(rows) else 0
-            held = rows.iloc[whole:]
-            if whole:
-                yield in_lists(rows.iloc[:whole])
-        yield in_lists(held)
+        return map(in_lists, whole_groups(batches, ["list"]))
 
     def in_lists(rows: pd.DataFrame) -> pd.DataFrame:
         lists, prints = rows["list"].to_numpy(), rows["print"].to_numpy().view(np.uint64)
