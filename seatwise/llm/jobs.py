@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm import (decontamination, language, mixing, near_copies, neighbours, passages, quality,
                           secret_scan, toxicity, url_rules)
+from seatwise.llm.frames import staged
 from seatwise.llm.training import in_fold, labelled_sample
 from seatwise.sources.tables import table_path
 
@@ -103,8 +104,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have their target
     shares of the tokens."""
     documents = mixing.with_topic(_read(spark, folder, "documents"), "topic")
-    return mixing.mix(documents, "topic", probability="probability").select(
-        "doc_id", "source", "lang", "topic", mixing.tokens(F.col("text")).alias("n_tokens"), "probability")
+    sizes = staged(documents.select("doc_id", "source", "lang", "topic",
+                                    mixing.tokens(F.col("text")).alias("n_tokens")), "sizes")
+    return mixing.mix(sizes, "topic", "n_tokens", probability="probability")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
