@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.training import logistic, probability
 
-MAX_ROWS = 5000  # labelled documents of each kind that are learned from
+MAX_ROWS = 2000  # labelled documents of each kind that are learned from
 MAX_GRAMS = 100_000
 MIN_DOCS = 3  # that have an n-gram
 COST = 1.0
@@ -34,10 +34,14 @@ TOKEN = re.compile(r"\w+|[^\w\s]+")
 AGAIN = "\n"  # stands for a token that repeats at once
 
 
+def tokens(text: str | None) -> list[str]:
+    found = TOKEN.findall((text or "").lower())
+    return [AGAIN if t == before else t for t, before in zip(found, [None, *found], strict=False)]
+
+
 def grams(text: str | None) -> set:
-    tokens = TOKEN.findall((text or "").lower())
-    tokens = [AGAIN if t == before else t for t, before in zip(tokens, [None, *tokens], strict=False)]
-    return {*tokens, *zip(tokens, tokens[1:], strict=False)}
+    found = tokens(text)
+    return {*found, *zip(found, found[1:], strict=False)}
 
 
 def dual_coordinate_descent(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray,
@@ -82,21 +86,25 @@ class QualityModel:
 
 def fit(rows: list[tuple[str, int]]) -> QualityModel:
     """A model from (text, label) rows, label 1 for good text."""
-    docs = [(grams(text), label) for text, label in rows]
-    learn = [d for i, d in enumerate(docs) if i % 4]
-    check = docs[::4]
-    share = sum(label for _, label in docs) / len(docs) if docs else 1.0
+    learn, check = [r for i, r in enumerate(rows) if i % 4], rows[::4]
+    share = sum(label for _, label in rows) / len(rows) if rows else 1.0
     if any(len({label for _, label in part}) < 2 for part in (learn, check)):
         return QualityModel({}, np.zeros(0), np.zeros(0), 0.0, float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    counts = [Counter(g for found, label in learn if label == kind for g in found) for kind in (0, 1)]
+    # a pair is frequent only if both its tokens are: the others aren't counted
+    single = Counter(t for text, _ in learn for t in set(tokens(text)))
+    frequent = {t for t, n in single.items() if n >= MIN_DOCS}
+    counts = [Counter(), Counter()]
+    for text, label in learn:
+        counts[label].update(g for g in grams(text)
+                             if (g in frequent if isinstance(g, str) else frequent.issuperset(g)))
     kept = sorted((-n, str(g), g) for g, n in (counts[0] + counts[1]).items() if n >= MIN_DOCS)[:MAX_GRAMS]
     numbers = {g: i for i, (_, _, g) in enumerate(kept)}
     poor, good = (np.array([c[g] for g in numbers], float) + 1 for c in counts)
     scale = np.log(good / good.sum()) - np.log(poor / poor.sum())
     model = QualityModel(numbers, scale, np.zeros(len(scale)), 1.0, 0.0)
-    model.weights = dual_coordinate_descent([model.known(found) for found, _ in learn], scale,
+    model.weights = dual_coordinate_descent([model.known(grams(text)) for text, _ in learn], scale,
                                             np.array([2 * label - 1 for _, label in learn]))
-    model.slope, model.offset = logistic(np.array([model.margin(model.known(found)) for found, _ in check]),
+    model.slope, model.offset = logistic(np.array([model.margin(model.known(grams(text))) for text, _ in check]),
                                          np.array([label for _, label in check]))
     return model
 

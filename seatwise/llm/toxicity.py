@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.compression import LEAD, compressed_lengths, trained_content
 from seatwise.llm.training import logistic, probability
 
-MAX_ROWS = 2500  # labelled documents of each kind that are learned from
+MAX_ROWS = 1500  # labelled documents of each kind that are learned from
 TOXIC_BYTES, ORDINARY_BYTES = 8192, 100_000
 GRAMS = (5,)  # lengths of telling character sequences
 MIN_SHARE = 0.02  # of toxic documents that have a telling character sequence
