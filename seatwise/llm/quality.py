@@ -86,6 +86,7 @@ class QualityModel:
 
 def fit(rows: list[tuple[str, int]]) -> QualityModel:
     """A model from (text, label) rows, label 1 for good text."""
+    rows = sorted(rows)
     learn, check = [r for i, r in enumerate(rows) if i % 4], rows[::4]
     share = sum(label for _, label in rows) / len(rows) if rows else 1.0
     if any(len({label for _, label in part}) < 2 for part in (learn, check)):

@@ -114,7 +114,7 @@ def _dictionaries(docs: list[tuple[list[str], int]]) -> ToxicityModel:
 def fit(rows: list[tuple[str, int]]) -> ToxicityModel:
     """A model from (text, label) rows, label 1 for toxic. Each half of them is
     judged with dictionaries from the other to calibrate the final ones."""
-    docs = _one_of_copies(rows)
+    docs = _one_of_copies(sorted(rows))
     halves = docs[::2], docs[1::2]
     if any(len({label for _, label in half}) < 2 for half in halves):
         share = sum(label for _, label in docs) / max(1, len(docs))
