@@ -8,6 +8,9 @@ folder per run.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -429,21 +432,29 @@ def token_issue(spark: SparkSession, path: str, election: int = 4,
                 out: str | None = None) -> DataFrame:
     """One fresh random token per voter eligible in ``election``.
 
-    Tokens are written once to ``out``; a re-run with the same ``out`` reads
-    them back instead of issuing new ones.
+    Tokens are written once below ``out``; a re-run with the same ``out`` reads
+    them back instead of issuing new ones. A write that broke off doesn't count:
+    only a finished one is entered in the table ``issued``.
     """
     t = Tables(spark, path)
     out = out or run_folder(spark, "tokens")
     try:
-        return spark.read.schema("election int, district int, token string").parquet(out)
-    except Exception:  # nothing issued yet
-        pass
-    existing = t.tokens.select(F.rtrim("token").alias("token"))
-    fresh = (intake.token_demand(t.voters, election)
-             .withColumn("token", random_token(F.col("district")))
-             .join(existing, "token", "left_anti"))
-    fresh.select("election", "district", "token").write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+        issued = spark.read.schema("folder string").parquet(f"{out}/issued").first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        issued = None
+    if issued is None:
+        existing = t.tokens.select(F.rtrim("token").alias("token"))
+        fresh = (intake.token_demand(t.voters, election)
+                 .withColumn("token", random_token(F.col("district")))
+                 .join(existing, "token", "left_anti"))
+        folder = f"tokens-{uuid.uuid4().hex}"
+        fresh.select("election", "district", "token").write.parquet(f"{out}/{folder}")
+        spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(
+            f"{out}/issued")
+        issued = (folder,)
+    return spark.read.parquet(f"{out}/{issued[0]}")
 
 
 def merge_tally(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -577,7 +588,6 @@ def live_turnout_stream(spark: SparkSession, path: str, out: str | None = None)
                        percent(a, F.col("eligible")).alias("turnout"))
 
 
-
 # ---------------------------------------------------------------- loading
 
 
@@ -602,9 +612,10 @@ def nomination_load(spark: SparkSession, path: str, out: str | None = None) -> D
      .distinct().write.mode("append").parquet(f"{out}/candidates"))
     named = rows.filter((F.col("state_code") != "") & F.col("election").isNotNull()
                         & F.col("state").isNotNull() & (F.col("party_name") != ""))
-    lists = written(ids.assign_ids(named.select("election", "state", "party_name", "party")
-                                   .distinct(), ["election", "state", "party_name"], 0, "list_id"),
-                    f"{out}/party_lists")
+    lists = named.select("election", "state", "party_name", "party").distinct()
+    lists = written(ids.assign_ids(ids.with_max(lists, t.list_entries, "list_id"),
+                                   ["election", "state", "party_name"], F.col("_base"), "list_id")
+                    .drop("_base"), f"{out}/party_lists")
     ok = rows.filter(F.col("status") == "ok")
     (ok.filter(F.col("district") != "")
      .select("election", "candidate", F.col("district_id").alias("district"), "party")
@@ -614,7 +625,7 @@ def nomination_load(spark: SparkSession, path: str, out: str | None = None) -> D
      .join(lists.select("election", "state", "party_name", "list_id"),
            ["election", "state", "party_name"])
      .select("list_id", "election", "state", "party", "candidate",
-             F.col("list_position").cast("int").alias("position"))
+             F.col("list_position").try_cast("int").alias("position"))
      .distinct().write.mode("append").parquet(f"{out}/list_entries"))
     (rows.filter(F.col("status") != "ok").select(*nominations.NOMINATION_COLUMNS)
      .write.mode("append").parquet(f"{out}/rejected"))
@@ -639,7 +650,8 @@ def resolve_candidates(spark: SparkSession, path: str, out: str | None = None) -
 def load_party_lists(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, path)
     out = out or run_folder(spark, "party_lists")
-    lists, unresolved = nominations.party_lists(t.nominations, t.elections, t.districts)
+    lists, unresolved = nominations.party_lists(t.nominations, t.elections, t.districts,
+                                                t.list_entries)
     unresolved.write.mode("overwrite").parquet(f"{out}/unresolved")
     return written(lists.select("election", "state", "party_name", "list_id"), f"{out}/lists")
 
@@ -653,11 +665,13 @@ def load_nominations(spark: SparkSession, path: str, out: str | None = None) ->
 
 
 def load_geography(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """States from the district table; writes states and districts."""
+    """States from the district table; writes states and districts. A state
+    with several names or codes is written with the first of them in order."""
     t = Tables(spark, path)
     out = out or run_folder(spark, "geography")
     states = written(nominations.load_geography(t.districts), f"{out}/report")
-    (states.filter(~F.col("conflict")).select("state", "name", "code")
+    (states.groupBy("state").agg(F.min(F.struct("name", "code")).alias("first"))
+     .select("state", "first.name", "first.code")
      .write.mode("overwrite").parquet(f"{out}/states"))
     t.districts.select("district", "name", "state").write.mode("overwrite").parquet(
         f"{out}/districts")

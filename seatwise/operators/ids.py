@@ -1,10 +1,9 @@
-"""New surrogate ids for loaded rows, without a global sort.
+"""New surrogate ids for loaded rows, dense and without a global sort.
 
-An id is ``base + 1 + hash(key) mod space``, where ``base`` is the largest id
-in use: a pure function of the natural key, so every row carrying that key
-gets the same id wherever it is computed, and no single task has to number
-all rows. A collision between two new keys stops the job instead of
-merging two entities.
+Keys are dealt to buckets by hash. The counts of the buckets say where each
+one's numbers begin, and each bucket numbers its keys in order. Ids follow the
+largest one in use without gaps, so that repeated loads never run out of them,
+and the same keys get the same ids however often a plan is computed.
 """
 
 from __future__ import annotations
@@ -12,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-INT_MAX = 2_147_483_647
-LONG_SPACE = 1 << 62
+BUCKETS = 1024
 
 
 def assign_ids(keys: DataFrame, key_cols: list[str], base: Column | int, id_col: str,
-               space: Column | int = LONG_SPACE, id_type: str = "long") -> DataFrame:
+               id_type: str = "long") -> DataFrame:
     """Add ``id_col`` to distinct ``keys``; ``base`` may be a column of the rows."""
     b = base if isinstance(base, Column) else F.lit(base)
-    s = space if isinstance(space, Column) else F.lit(space)
-    h = F.pmod(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
-                            for c in key_cols]), s.cast("long"))
-    rows = keys.withColumn(id_col, (b.cast("long") + 1 + h).cast(id_type))
-    n = F.count(F.lit(1)).over(Window.partitionBy(id_col))
-    return rows.withColumn(id_col, F.when(n == 1, F.col(id_col)).otherwise(
-        F.raise_error(F.concat(F.lit("id collision for new keys at "),
-                               F.col(id_col).cast("string"))).cast(id_type)))
+    rows = keys.withColumn("_bucket", F.pmod(F.xxhash64(*key_cols), F.lit(BUCKETS)))
+    # one row for each bucket: the window holds BUCKETS rows at most
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_bucket").count().select(
+        "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    number = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key_cols))
+    return (rows.withColumn("_number", number).join(F.broadcast(starts), "_bucket")
+            .withColumn(id_col, (b + F.col("_start") + F.col("_number")).cast(id_type))
+            .drop("_bucket", "_number", "_start"))
 
 
 def with_max(rows: DataFrame, existing: DataFrame, col: str, alias: str = "_base") -> DataFrame:

@@ -124,7 +124,8 @@ def qualified_parties(party_votes_df: DataFrame, winners: DataFrame, parties: Da
                 .withColumn("min_wins", F.col("_rule.min_wins")))
         pct, min_wins = "pct", "min_wins"
         keys = ["pct", "min_wins"] + keys
-    by_votes = F.coalesce(F.col("votes"), F.lit(0)) * 100 >= F.col("total") * _param(pct)
+    by_votes = (F.col("total") > 0) & (
+        F.coalesce(F.col("votes"), F.lit(0)) * 100 >= F.col("total") * _param(pct))
     by_wins = F.coalesce(F.col("wins"), F.lit(0)) >= _param(min_wins)
     by_minority = F.coalesce(F.col("minority"), F.lit(False))
     return (cand.withColumn("reason", F.when(by_votes, "votes")
@@ -222,7 +223,7 @@ class Allocation:
                     .withColumn("pct", F.col("_rule.pct"))
                     .withColumn("min_wins", F.col("_rule.min_wins")).drop("_rule"))
             pct, min_wins = F.col("pct"), F.col("min_wins")
-        reason = (F.when(F.col("V") * 100 >= F.col("T") * pct, "votes")
+        reason = (F.when((F.col("T") > 0) & (F.col("V") * 100 >= F.col("T") * pct), "votes")
                   .when(F.col("W") >= min_wins, "districts")
                   .when(F.coalesce("minority", F.lit(False)), "minority"))
         # Party 0 (the dummy) counts in the total but never qualifies.

@@ -13,10 +13,10 @@ _NO_NULL = "\u0000"
 def read_extract(spark: SparkSession, path: str, columns: list[str], sep: str = ",",
                  quote: str = '"') -> DataFrame:
     """A UTF-8 text extract with a header: the named columns as written
-    (no trimming, empty text kept), each distinct row once."""
+    (no trimming, empty text and quoted line breaks kept), each distinct row once."""
     raw = spark.read.csv(path, header=True, sep=sep, quote=quote, escape=quote,
                          encoding="UTF-8", nullValue=_NO_NULL, emptyValue="",
-                         inferSchema=False, mode="PERMISSIVE", ignoreLeadingWhiteSpace=False,
+                         inferSchema=False, mode="PERMISSIVE", multiLine=True, ignoreLeadingWhiteSpace=False,
                          ignoreTrailingWhiteSpace=False)
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns]).distinct()
 

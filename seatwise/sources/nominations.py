@@ -10,7 +10,7 @@ failing check or 'ok':
 - 'birth_year': not 1-4 digits;
 - 'district': given but not a district id;
 - 'state': state code given but unknown;
-- 'list': list position given but not digits, or party or state code missing;
+- 'list': list position given but not digits or too large for an int, or party or state code missing;
 - 'empty': neither a district nor a list place.
 
 Party names match exactly (case included); unknown names become new parties.
@@ -23,15 +23,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.operators.ids import INT_MAX, assign_ids, with_max
+from seatwise.operators.ids import assign_ids, with_max
 
 FIELDS = ["last_name", "first_name", "birth_year", "district", "party", "election_date",
           "list_position", "state_code"]
 
 
+def strip(col: str) -> Column:
+    """The text without surrounding white space of any kind."""
+    return F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
+
+
 def trimmed(nominations: DataFrame) -> DataFrame:
     """Fields trimmed of surrounding white space (absent as ''), each row once."""
-    return nominations.select(*[F.coalesce(F.trim(F.col(c)), F.lit("")).alias(c)
+    return nominations.select(*[F.coalesce(strip(c), F.lit("")).alias(c)
                                 for c in FIELDS]).distinct()
 
 
@@ -72,7 +77,8 @@ def checked(nominations: DataFrame, elections: DataFrame, districts: DataFrame)
               .when(given("district") & F.col("_d_known").isNull(), "district")
               .when(given("state_code") & F.col("state").isNull(), "state")
               .when(given("list_position")
-                    & (~_digits("list_position") | ~given("party") | ~given("state_code")),
+                    & (~_digits("list_position") | F.col("list_position").try_cast("int").isNull()
+                       | ~given("party") | ~given("state_code")),
                     "list")
               .when(~given("district") & ~given("list_position"), "empty")
               .otherwise("ok"))
@@ -82,12 +88,11 @@ def checked(nominations: DataFrame, elections: DataFrame, districts: DataFrame)
 
 def new_parties(nominations: DataFrame, parties: DataFrame) -> DataFrame:
     """Party names of the extract not yet known, with new ids above the known ones."""
-    names = (nominations.select(F.trim("party").alias("name")).filter(F.col("name") != "")
+    names = (nominations.select(strip("party").alias("name")).filter(F.col("name") != "")
              .distinct()
              .join(parties.select("name"), "name", "left_anti"))
     rows = with_max(names, parties, "party")
-    out = assign_ids(rows, ["name"], F.col("_base"), "party",
-                     space=F.lit(INT_MAX) - F.col("_base") - 1, id_type="int")
+    out = assign_ids(rows, ["name"], F.col("_base"), "party", id_type="int")
     return out.select("name", "party", F.lit(None).cast("boolean").alias("is_minority"))
 
 
@@ -130,7 +135,7 @@ def nomination_load(nominations: DataFrame, elections: DataFrame, districts: Dat
     people = resolve_candidates(nominations, candidates).select(
         "first_name", "last_name", F.col("birth_year").alias("birth"), "candidate",
         F.col("is_new").alias("new_person"))
-    out = (rows.join(F.broadcast(party_ids), F.col("party") == F.col("_pname"), "left")
+    out = (rows.join(party_ids, F.col("party") == F.col("_pname"), "left")
            .join(people, ["first_name", "last_name", "birth"], "left")
            .withColumnRenamed("party", "party_name")
            .withColumnRenamed("_party", "party"))
@@ -140,16 +145,17 @@ def nomination_load(nominations: DataFrame, elections: DataFrame, districts: Dat
     return out.select(*NOMINATION_COLUMNS, *extra)
 
 
-def party_lists(nominations: DataFrame, elections: DataFrame, districts: DataFrame
-                ) -> tuple[DataFrame, DataFrame]:
+def party_lists(nominations: DataFrame, elections: DataFrame, districts: DataFrame,
+                list_entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lists (election, state, party name) named by rows with a state code,
-    with new list ids, and the rows with a state code that do not resolve."""
+    with new list ids above the known ones, and the rows with a state code that do not resolve."""
     rows = _state_of(_election_of(trimmed(nominations), elections), districts).filter(
         F.col("state_code") != "")
     ok = F.col("election").isNotNull() & F.col("state").isNotNull() & (F.col("party") != "")
     lists = (rows.filter(ok).select("election", "state", F.col("party").alias("party_name"))
              .distinct())
-    lists = assign_ids(lists, ["election", "state", "party_name"], 0, "list_id")
+    lists = assign_ids(with_max(lists, list_entries, "list_id"), ["election", "state", "party_name"],
+                       F.col("_base"), "list_id").drop("_base")
     unresolved = rows.filter(~ok).select(*FIELDS)
     return lists, unresolved
 
@@ -169,7 +175,7 @@ def load_nominations(nominations: DataFrame, elections: DataFrame, districts: Da
                       & (F.col("state_code") != "")).select(
         F.lit("list_place").alias("kind"), "election", "first_name", "last_name",
         F.col("birth").alias("birth_year"), F.col("party").alias("party_name"),
-        null_int.alias("district"), "state", F.col("list_position").cast("int").alias("position"))
+        null_int.alias("district"), "state", F.col("list_position").try_cast("int").alias("position"))
     errors = rows.filter(F.col("status") != "ok").select(*FIELDS, "status")
     return cand.unionByName(place).distinct(), errors
 

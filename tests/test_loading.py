@@ -6,8 +6,12 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise import jobs
+from seatwise.operators.ids import assign_ids, with_max
+from seatwise.sources import nominations
+from seatwise.sources.extracts import read_extract
 from tests.compare import data_dir
 
 FIELDS = ["last_name", "first_name", "birth_year", "district", "party", "election_date",
@@ -25,7 +29,7 @@ def _expected_status(path):
     codes = {r["state_code"] for r in districts}
     out = {}
     for raw in _rows(path, "nominations"):
-        f = {k: (raw[k] or "").strip(" ") for k in FIELDS}
+        f = {k: (raw[k] or "").strip() for k in FIELDS}
         try:
             day = dt.date.fromisoformat(f["election_date"]) \
                 if re.fullmatch(r"\d{4}-\d{2}-\d{2}", f["election_date"]) else None
@@ -86,7 +90,7 @@ def test_new_parties(spark):
     path = data_dir("odd")
     got = jobs.load_parties(spark, path).collect()
     known = {r["name"] for r in _rows(path, "parties")}
-    names = {(r["party"] or "").strip(" ") for r in _rows(path, "nominations")} - {""} - known
+    names = {(r["party"] or "").strip() for r in _rows(path, "nominations")} - {""} - known
     assert {r.name for r in got} == names
     top = max(r["party"] for r in _rows(path, "parties"))
     assert all(r.party > top for r in got) and len({r.party for r in got}) == len(got)
@@ -157,3 +161,36 @@ def test_roll_changes_law(spark):
     rows = jobs.roll_changes(spark, path).collect()
     assert all(r.net == r.added - r.removed and (r.added or r.removed) for r in rows)
     assert all(r.election >= 2 for r in rows)
+
+
+def test_ids_of_many_loads(spark):
+    """Twenty loads in a row get dense ids that nobody has."""
+    known = spark.createDataFrame([("p", 5)], "name string, party int")
+    for load in range(20):
+        fresh = spark.createDataFrame([(f"n{load}-{i}",) for i in range(30)], "name string")
+        rows = assign_ids(with_max(fresh, known, "party"), ["name"], F.col("_base"), "party", "int")
+        first, again = (sorted((r.name, r.party) for r in rows.collect()) for _ in range(2))
+        top = 5 + 30 * load
+        assert first == again and sorted(p for _, p in first) == list(range(top + 1, top + 31))
+        known = spark.createDataFrame(first, "name string, party int")
+
+
+def test_dirty_nominations(spark):
+    """Rows made up for the test: tabs around a name, a list position beyond an int."""
+    names = ["last_name", "first_name", "birth_year", "district", "party", "election_date", "list_position",
+             "state_code"]
+    raw = spark.createDataFrame([("A", "B\t", "1980", "", "\tP\n", "2030-01-06", "99999999999", "XX"),
+                                 ("A", "B", "1980", "1", "P", "2030-01-06", "", "")], names)
+    elections = spark.createDataFrame([(4, dt.date(2030, 1, 6))], "election int, date date")
+    districts = spark.createDataFrame([(1, "D", 1, "X", "XX")],
+                                      "district int, name string, state int, state_name string, state_code string")
+    parties = spark.createDataFrame([(1, "P", None)], "party int, name string, is_minority boolean")
+    assert nominations.new_parties(raw, parties).count() == 0
+    good, bad = nominations.load_nominations(raw, elections, districts)
+    assert [r.kind for r in good.collect()] == ["candidacy"]
+    assert [r.status for r in bad.collect()] == ["list"]
+
+
+def test_quoted_line_break(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b\n"one\ntwo",3\n')
+    assert [tuple(r) for r in read_extract(spark, str(tmp_path / "x.csv"), ["a", "b"]).collect()] == [("one\ntwo", "3")]
