@@ -492,7 +492,7 @@ def live_tally(spark: SparkSession, path: str, out: str | None = None) -> DataFr
     def publish(batch_id: int) -> None:
         touched = (spark.read.parquet(f"{out}/votes/batch_id={batch_id}")
                    .select(*intake.VOTE_KEY).distinct())
-        counts = live.net_votes(spark, out, upto=batch_id).alias("c")
+        counts = live.net_votes(spark, out, upto=batch_id, zeros=True).alias("c")
         same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in intake.VOTE_KEY]
         cond = same[0]
         for c in same[1:]:

@@ -20,7 +20,7 @@ update mode, so each micro-batch sees exactly the tokens it touched:
   new ones cast (+1);
 - otherwise nothing changes; the newcomers are refused (counted per token).
 
-Stored vote rows are therefore signed, and their net counts equal the batch
+Stored counts are therefore signed, and their sums equal the batch
 rule "first acceptable ballot by submission time, then event id" whatever
 the arrival order. Ballots that fail validation never enter the token
 state: each is its own group, keyed by event id.
@@ -52,7 +52,7 @@ def read_events(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source).dropDuplicates(["event_id"])
 
 
-SPENT_BUCKETS = 16
+SPENT_BUCKETS = 16  # of the spent-token log, and tasks that write it
 
 
 def token_claims(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
@@ -127,8 +127,10 @@ def _vote_rows(signed: DataFrame) -> DataFrame:
         F.struct(F.lit("second").alias("kind"),
                  F.coalesce("b.second_invalid", F.lit(False)).alias("is_invalid"),
                  F.col("b.party").cast("long").alias("choice")))
+    # counts per group: the two votes of one ballot never stand together
     return (signed.select("b.election", "b.district", "sign", F.explode(pair).alias("v"))
-            .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "sign"))
+            .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "sign")
+            .groupBy(*VOTE_KEY).agg(F.sum("sign").cast("int").alias("sign")))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -140,7 +142,7 @@ def run_intake(spark: SparkSession, source: str, tables, out: str,
                on_batch: Callable[[int], None] | None = None) -> None:
     """Run the intake over everything available in ``source`` and stop.
 
-    ``out`` receives ``votes`` (signed anonymous vote rows: no token, time or
+    ``out`` receives ``votes`` (signed counts per vote group: no token, time or
     event id), ``quarantine`` (rejected ballots with reason), ``refused``
     (extra ballots refused per spent token), the spent-token log ``spent``
     (bucketed by token hash) and ``checkpoint``. ``on_batch(batch_id)`` runs
@@ -174,14 +176,16 @@ def run_intake(spark: SparkSession, source: str, tables, out: str,
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def net_votes(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+def net_votes(spark: SparkSession, out: str, upto: int | None = None,
+              zeros: bool = False) -> DataFrame:
     """Net counts per vote group (kind, election, district, is_invalid,
-    choice) from the signed vote rows of batches up to ``upto``."""
+    choice) from the signed counts of batches up to ``upto``. Groups that have
+    fallen to zero are left out unless ``zeros`` asks for them."""
     votes = spark.read.schema(VOTE_SCHEMA + ", batch_id long").parquet(f"{out}/votes")
     if upto is not None:
         votes = votes.filter(F.col("batch_id") <= upto)
-    return (votes.groupBy(*VOTE_KEY).agg(F.sum("sign").cast("long").alias("votes"))
-            .filter(F.col("votes") > 0))
+    counts = votes.groupBy(*VOTE_KEY).agg(F.sum("sign").cast("long").alias("votes"))
+    return counts if zeros else counts.filter(F.col("votes") > 0)
 
 
 # ---------------------------------------------------------------- check-ins
