@@ -43,7 +43,7 @@ PATTERNS = (
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile("(?<![0-9a-f])[0-9a-f]{32,}"), 0, 32),
 )
-LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}")
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = [(a.encode(), np.array([a.find(chr(b)) for b in range(128)])) for a in (
     DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", UPPER + LOWER + DIGITS,
