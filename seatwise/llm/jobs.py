@@ -89,7 +89,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and random-looking strings in each document."""
     documents = _read(spark, folder, "documents")
-    find = secret_scan.secrets(secret_scan.fit(documents))
+    common = secret_scan.corpus_letters(documents)
+    find = secret_scan.secrets(secret_scan.fit(documents, common=common), common)
     found = documents.select("doc_id", find(F.col("text")).alias("found"))
     known = F.filter("found", lambda s: s["kind"] != "random")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")

@@ -11,8 +11,9 @@ tested:
   (runs test) and do not depend on the one before (serial correlation). A
   string that fails a test isn't random.
 - For the others the p-value is the chance that ordinary text, with the letter
-  frequencies of the document around it, would be that even. Short strings
-  can't reach low values.
+  frequencies of the document around it, would be that even. The tested
+  strings themselves don't count as text around; where little else is left, the
+  letters of all documents decide. Short strings can't reach low values.
 - Over all documents the Benjamini-Hochberg procedure, run for each class of
   lengths, picks the strings to report, so that the expected share of ordinary
   ones among them stays below ``FALSE_SHARE``.
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 FALSE_SHARE = 0.01
 NOT_RANDOM = 0.01  # a string whose tests give less than this isn't random
 LENGTHS = (20, 28, 40, 64, 128)  # where classes of lengths begin
+CORPUS_LETTERS = 500  # that all documents add to the letters of each
 GRADES = 10  # for each power of ten of a p-value
 KINDS = ("assign", "access", "hex", "random")
 # kind, pattern, group whose length counts, least length
@@ -97,13 +99,42 @@ def known_secrets(text: str) -> list[Span]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
-def tested_strings(text: str, known: list[Span]) -> list[tuple[int, int, int, int]]:
+def ordinary_letters(text: str, known: list[Span]) -> np.ndarray:
+    """How often each byte occurs outside known secrets and long strings."""
+    parts, at = [], 0
+    for start, end in sorted([(a, b) for a, b, _ in known] + [m.span() for m in LONG.finditer(text)]):
+        parts.append(text[at:max(at, start)])
+        at = max(at, end)
+    rest = "".join([*parts, text[at:]]).encode("utf-8", "replace")
+    return np.bincount(np.frombuffer(rest, np.uint8), minlength=256)
+
+
+def corpus_letters(documents: DataFrame) -> np.ndarray:
+    """The ordinary letters of all documents, brought to ``CORPUS_LETTERS``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            for text in batch["text"].dropna():
+                total += ordinary_letters(text, known_secrets(text))
+        yield pd.DataFrame({"byte": np.arange(256), "n": total})
+
+    letters = np.zeros(256)
+    for byte, n in documents.select("text").mapInPandas(count, "byte int, n long").groupBy("byte").agg(
+            F.sum("n")).collect():
+        letters[byte] = n
+    return letters * (CORPUS_LETTERS / max(letters.sum(), 1))
+
+
+def tested_strings(text: str, known: list[Span],
+                   common: np.ndarray | None = None) -> list[tuple[int, int, int, int]]:
     """(start, end, class of lengths, grade) of the long strings that touch no
-    known secret. A grade g stands for p-values up to 10 ** (-g / GRADES)."""
+    known secret. A grade g stands for p-values up to 10 ** (-g / GRADES).
+    ``common`` are letters to add to those of the text."""
     found = [m for m in LONG.finditer(text) if all(m.end() <= a or b <= m.start() for a, b, _ in known)]
     if not found:
         return []
-    letters = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
+    letters = ordinary_letters(text, known) + (0 if common is None else common)
     grades = (int(-GRADES * log10(max(text_chance(m[0].encode(), letters), 1e-30))) for m in found)
     return [(m.start(), m.end(), sum(len(m[0]) >= n for n in LENGTHS), g)
             for m, g in zip(found, grades, strict=True)]
@@ -123,7 +154,7 @@ def accepted_grades(counts: list[tuple[int, int, int]], false_share: float = FAL
     return least
 
 
-def fit(documents: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
+def fit(documents: DataFrame, false_share: float = FALSE_SHARE, common: np.ndarray | None = None) -> dict[int, int]:
     """The grades to report, from the tested strings of all documents. What
     reaches the driver is a count for each class and grade, 1,800 at most."""
 
@@ -131,38 +162,39 @@ def fit(documents: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int
     def graded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([[{"length_class": k, "grade": g}
-                              for _, _, k, g in tested_strings(t, known_secrets(t))] for t in texts.fillna("")])
+                              for _, _, k, g in tested_strings(t, known_secrets(t), common)] for t in texts.fillna("")])
 
     found = documents.select(F.explode(graded(F.col("text"))).alias("x")).groupBy(
         "x.length_class", "x.grade").count()
     return accepted_grades([tuple(r) for r in found.collect()], false_share)
 
 
-def secrets_in(text: str | None, least: dict[int, int]) -> list[Span]:
+def secrets_in(text: str | None, least: dict[int, int], common: np.ndarray | None = None) -> list[Span]:
     """Known and random-looking secrets by start, then kind."""
     known = known_secrets(text or "")
-    odd = [(a, b, "random") for a, b, k, grade in tested_strings(text or "", known)
+    odd = [(a, b, "random") for a, b, k, grade in tested_strings(text or "", known, common)
            if grade >= least.get(k, 1 << 30)]
     return sorted(known + odd, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def secrets(least: dict[int, int]) -> Callable[[Column], Column]:
+def secrets(least: dict[int, int], common: np.ndarray | None = None) -> Callable[[Column], Column]:
     """A function from a text column to array<struct(kind, start, end)>, in
     code points, the end exclusive."""
 
     @F.pandas_udf("array<struct<kind string, start int, end int>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[{"kind": k, "start": a, "end": b} for a, b, k in secrets_in(t, least)]
+            yield pd.Series([[{"kind": k, "start": a, "end": b} for a, b, k in secrets_in(t, least, common)]
                              for t in texts])
 
     return find
 
 
-def masked(text: str | None, least: dict[int, int], mask: str = "[secret]") -> str | None:
+def masked(text: str | None, least: dict[int, int], mask: str = "[secret]",
+           common: np.ndarray | None = None) -> str | None:
     """``text`` with ``mask`` in place of each secret; touching ones share one."""
     parts, at = [], 0
-    for start, end, _ in secrets_in(text, least):
+    for start, end, _ in secrets_in(text, least, common):
         if start >= at:
             parts += [text[at:start], mask]
         at = max(at, end)
@@ -171,11 +203,12 @@ def masked(text: str | None, least: dict[int, int], mask: str = "[secret]") -> s
 
 def mask_secrets(documents: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """``documents`` with the secrets in column text masked."""
-    least = fit(documents, false_share)
+    common = corpus_letters(documents)
+    least = fit(documents, false_share, common)
 
     @F.pandas_udf("string")
     def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([masked(t, least) for t in texts], dtype=object)
+            yield pd.Series([masked(t, least, common=common) for t in texts], dtype=object)
 
     return documents.withColumn("text", mask(F.col("text")))
