@@ -5,7 +5,8 @@ distributed directions are shifted and divided by the width of a bucket. For a
 query and a neighbour of the usual similarity, the chance that the neighbour
 lies in a bucket follows from how far the query's projections are from its
 borders. A query visits its own and perturbed buckets from the likeliest on,
-until they hold the neighbour with the wanted chance. The candidates of all
+until they hold the neighbour with the wanted chance and enough vectors to fill
+all ranks, or none are left. The candidates of all
 tables are merged and ranked by their exact inner product.
 
 For hashing, vectors are scaled by the largest length and get one more
@@ -66,18 +67,21 @@ class Tables:
                  * BINS ** np.arange(d.shape[1])).sum(axis=1)
                 for d, s in zip(self.directions, self.shifts, strict=True)]
 
-    def probes(self, vector: np.ndarray) -> list[np.ndarray]:
-        """For each table the buckets to visit, the likeliest first."""
+    def probes(self, vector: np.ndarray, held: list[np.ndarray], least: int) -> list[np.ndarray]:
+        """For each table the buckets to visit, the likeliest first. They hold at
+        least ``least`` vectors if there are as many; ``held`` has the number in
+        each bucket of each table."""
         wanted = 1 - (1 - SUCCESS) ** (1 / len(self.directions))
         point, out = self.points(vector[None], True)[0], []
-        for directions, shifts in zip(self.directions, self.shifts, strict=True):
+        for directions, shifts, counts in zip(self.directions, self.shifts, held, strict=True):
             chance = np.ones(1)
             for centre, shift in zip(self.similarity * (point @ directions), shifts, strict=True):
                 below = [(1 + erf((border - shift - centre) / sqrt(2 * (1 - self.similarity ** 2)))) / 2
                          for border in (0, WIDTH)]
                 chance = np.outer(np.diff([0, *below, 1]), chance).ravel()
             order = np.argsort(-chance, kind="stable")
-            out.append(order[:np.searchsorted(np.cumsum(chance[order]), wanted) + 1])
+            out.append(order[:1 + max(np.searchsorted(np.cumsum(chance[order]), wanted),
+                                      np.searchsorted(np.cumsum(counts[order]), least))])
         return out
 
 
@@ -143,12 +147,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
 
     index = rows.mapInPandas(hashed, "vec_id long, embedding array<double>, cell long")
     # at most TABLES * BINS ** MAX_HASHES counts, whatever the number of rows
-    blocks = {r["cell"]: ceil(r["count"] / BLOCK) for r in index.groupBy("cell").count().collect()}
+    blocks, held = {}, [np.zeros(BINS ** d.shape[1], np.int64) for d in tables.directions]
+    for cell, count, ids in index.groupBy("cell").agg(F.count("*"), F.count_distinct("vec_id")).collect():
+        blocks[cell] = ceil(count / BLOCK)
+        held[cell % TABLES][cell // TABLES] = ids
 
     def probing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, vector in zip(batch["vec_id"], stack(batch["embedding"]), strict=True):
-                cells = [int(b) * TABLES + t for t, found in enumerate(tables.probes(vector)) for b in found]
+                cells = [int(b) * TABLES + t for t, found in enumerate(tables.probes(vector, held, nearest + 1)) for b in found]
                 where = [(c, k) for c in cells for k in range(blocks.get(c, 0))]
                 yield pd.DataFrame({"cell": [c for c, _ in where], "block": [k for _, k in where],
                                     "vec_id": query, "embedding": [vector] * len(where)})

@@ -29,3 +29,11 @@ def test_ties_and_odd_vectors(spark):
     found = nearest_neighbours(frame, F.col("vec_id") == 0, 5).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(2, 1.0), (3, 1.0), (5, -1.0)]
     assert nearest_neighbours(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_few_vectors_fill_all_ranks(spark):
+    x = np.random.default_rng(2).standard_normal((30, 6)) * 0.02
+    x[:, 0] += np.where(np.arange(30) < 25, 1, -1)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, F.col("vec_id") >= 0, 20).groupBy("query_id").count().collect()
+    assert len(found) == 30 and all(r["count"] == 20 for r in found)
