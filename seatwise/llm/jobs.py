@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import (decontamination, language, mixing, near_copies, neighbours, passages, quality,
-                          secret_scan, toxicity, url_rules)
+from seatwise.llm import (decontamination, language, minhash_copies, mixing, near_copies, neighbours, passages,
+                          quality, secret_scan, toxicity, url_rules)
 from seatwise.llm.frames import staged
 from seatwise.llm.training import in_fold, labelled_sample
 from seatwise.sources.tables import table_path
@@ -45,6 +45,11 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
                         "component_id")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of documents with nearly the same word shingles."""
+    return minhash_copies.near_copies(_read(spark, folder, "documents"))
+
+
 def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return _read(spark, folder, "labels").select("doc_id", F.col(label).alias("label"))
 
