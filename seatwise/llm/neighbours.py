@@ -13,9 +13,13 @@ For hashing, vectors are scaled by the largest length and get one more
 coordinate that brings them to length 1; then the largest inner product belongs
 to the closest point.
 
-Every row is indexed. Large buckets are cut into blocks, and the queries into
-parts; a task compares one part with one block and returns its nearest few, so
-that no bucket meets in one place and no pair is written out.
+Buckets are visited in turns: the likeliest of each table, then the next two,
+four and so on. From the second turn on only rows come back that reach the least
+score among a query's nearest so far, which loses none and keeps results few.
+
+Every row is indexed. Large buckets are cut into blocks, and their visitors into
+parts; a task compares one part with one block, so that no bucket meets in one
+place and no pair is written out.
 
 Vectors that are null, zero or of another length than most, hold null or
 non-finite components, or have no id take no part. Rows that repeat an id count
@@ -26,13 +30,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, erf, log, sqrt
+from math import ceil, erf, log, log2, sqrt
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.llm.frames import staged
+
 NEAREST = 20
 TABLES = 2
 WIDTH = 2.5  # of a bucket, in standard deviations of a projection
@@ -111,22 +117,40 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (size["n"] if size else 0))
 
 
-def best(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: int, nearest: int):
-    """(ids, scores) of the largest inner products, ties to the smaller id."""
+def best(query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: int, nearest: int, least: float):
+    """(ids, scores) of the largest inner products that reach ``least``, ties to
+    the smaller id."""
     near = vectors @ query
     near[ids == own] = -np.inf
     if len(near) > nearest:
-        least = np.partition(near, -nearest)[-nearest]
-        kept = np.flatnonzero(near >= least - 1e-9 * max(1.0, abs(least)))
-    else:
-        kept = np.arange(len(near))
-    kept = kept[near[kept] > -np.inf]
+        least = max(least, np.partition(near, -nearest)[-nearest])
+    kept = np.flatnonzero((near > -np.inf) & (near >= least - 1e-9 * max(1.0, abs(least))))
     # the same sum for the same vector, wherever it stands
     scores = (vectors[kept] * query).sum(axis=1)
     order = np.lexsort((ids[kept], -scores))[:nearest]
     return ids[kept][order], scores[order]
 
 
+def compared(nearest: int):
+    """For some queries and a block of a bucket: the nearest rows of each query
+    that can still be among its nearest of all."""
+    stack = lambda column: np.array(column.tolist(), np.float64)
+
+    def compare(queries: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
+        if not len(queries) or not len(bucket):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids, held = bucket["vec_id"].to_numpy(), stack(bucket["embedding"])
+        once = np.unique(np.column_stack([ids.view(np.float64), held]).view(np.int64), axis=0, return_index=True)[1]
+        ids, held = ids[once], held[once]
+        found = [(q, *best(v, ids, held, q, nearest, least)) for q, v, least in
+                 zip(queries["vec_id"], stack(queries["embedding"]), queries["least"].fillna(-np.inf), strict=True)]
+        return pd.DataFrame({"query_id": np.repeat([q for q, *_ in found], [len(i) for _, i, _ in found]),
+                             "vec_id": np.concatenate([i for _, i, _ in found]),
+                             "score": np.concatenate([s for *_, s in found])})
+
+    return compare
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAREST) -> DataFrame:
     """(query_id, rank, vec_id, score) for the rows of ``vectors`` (vec_id,
     embedding) that ``is_query`` picks, against all others."""
@@ -136,7 +160,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
     if not n_queries:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tables = hash_tables(rows, n, nearest)
-    parts = ceil(n_queries / BLOCK)
     stack = lambda column: np.array(column.tolist(), np.float64)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +168,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
                 for table, buckets in enumerate(tables.buckets(stack(batch["embedding"]))):
                     yield batch.assign(cell=buckets * TABLES + table)
 
-    index = rows.mapInPandas(hashed, "vec_id long, embedding array<double>, cell long")
+    index = staged(rows.mapInPandas(hashed, "vec_id long, embedding array<double>, cell long"), "index")
     # at most TABLES * BINS ** MAX_HASHES counts, whatever the number of rows
     blocks, held = {}, [np.zeros(BINS ** d.shape[1], np.int64) for d in tables.directions]
     for cell, count, ids in index.groupBy("cell").agg(F.count("*"), F.count_distinct("vec_id")).collect():
@@ -155,30 +178,31 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = NEAR
     def probing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, vector in zip(batch["vec_id"], stack(batch["embedding"]), strict=True):
-                cells = [int(b) * TABLES + t for t, found in enumerate(tables.probes(vector, held, nearest + 1)) for b in found]
-                where = [(c, k) for c in cells for k in range(blocks.get(c, 0))]
-                yield pd.DataFrame({"cell": [c for c, _ in where], "block": [k for _, k in where],
-                                    "vec_id": query, "embedding": [vector] * len(where)})
-
-    visits = rows.where(is_query).mapInPandas(
-        probing, "cell long, block long, vec_id long, embedding array<double>").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-    count = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))[F.col("cell")]
-    index = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), count)).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-
-    def compare(queries: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(bucket):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, held = bucket["vec_id"].to_numpy(), stack(bucket["embedding"])
-        found = [(q, *best(v, ids, held, q, nearest))
-                 for q, v in zip(queries["vec_id"], stack(queries["embedding"]), strict=True)]
-        return pd.DataFrame({"query_id": np.repeat([q for q, *_ in found], [len(i) for _, i, _ in found]),
-                             "vec_id": np.concatenate([i for _, i, _ in found]),
-                             "score": np.concatenate([s for *_, s in found])})
-
-    keys = ["cell", "block", "part"]
-    found = visits.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(compare, schema).distinct()
+                found = tables.probes(vector, held, nearest + 1)
+                # the likeliest bucket of each table, then the next two, four, ...
+                visits = sorted((int(log2(k + 1)), int(b) * TABLES + t) for t, order in enumerate(found)
+                                for k, b in enumerate(b for b in order if held[t][b]))
+                yield pd.DataFrame(visits, columns=["turn", "cell"]).assign(vec_id=query)
+
+    queries = rows.where(is_query)
+    visits = staged(queries.mapInPandas(probing, "turn int, cell long, vec_id long"), "visits")
+    size = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))[F.col("cell")]
+    last = visits.agg(F.max("turn")).first()[0]
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select(
-        "query_id", "rank", "vec_id", "score")
+    found = vectors.sparkSession.createDataFrame([], schema).withColumn("rank", F.lit(0))
+    for turn in range(last + 1):
+        # a bucket is copied for every BLOCK of its own visitors
+        now = visits.where(F.col("turn") == turn)
+        crowds = now.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+        least = found.where(F.col("rank") == nearest).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+        asking = now.join(crowds, "cell").join(queries, "vec_id").join(least, "vec_id", "left").select(
+            "cell", "vec_id", "embedding", "least", F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part"),
+            F.explode(F.sequence(F.lit(0).cast("long"), size.cast("long") - 1)).alias("block"))
+        asked = index.join(crowds, "cell").select(
+            "cell", "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), size).alias("block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+        keys = ["cell", "block", "part"]
+        more = asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compared(nearest), schema)
+        found = staged(found.drop("rank").union(more).distinct().withColumn("rank", F.row_number().over(order))
+                       .where(F.col("rank") <= nearest), "nearest")
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -21,6 +21,23 @@ def test_recall_and_scores(spark):
     assert hits >= 0.9 * 300
 
 
+def test_clustered_vectors_and_copies(spark):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((40, 12)).repeat(60, axis=0) + 0.3 * rng.standard_normal((2400, 12))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    copied = rows + [rows[7]] * 40
+    frame = spark.createDataFrame(copied, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") % 60 == 0, 20).collect()
+    hits = 0
+    for q in range(0, 2400, 60):
+        near = x @ x[q]
+        near[q] = -np.inf
+        mine = [r.vec_id for r in found if r.query_id == q]
+        assert len(mine) == len(set(mine)) == 20
+        hits += len(set(mine) & set(np.argsort(-near)[:20].tolist()))
+    assert hits >= 0.9 * 800
+
+
 def test_ties_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 0.0]), (5, [-1.0, 0.0]), (6, None), (7, [0.0, 0.0]),
