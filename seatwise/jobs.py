@@ -4,11 +4,16 @@ tables and returns the result as a DataFrame.
 Jobs that store something (tallies, tokens, loaded tables, stream output)
 write below the shared folder named by ``spark.checkpoint.dir``, in a fresh
 folder per run.
+
+Reports take ``election`` and ``district`` to select part of them, and
+``store``, a folder written by :func:`tally_refresh`, to read stored tallies
+instead of the votes.
 """
 
 from __future__ import annotations
 
 import uuid
+from typing import Unpack
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,7 @@ from seatwise.functions.tokens import random_token
 from seatwise.operators import ids
 from seatwise.operators.expand import expand_counts
 from seatwise.plans import intake, reports, seats, tallies
+from seatwise.plans.selection import Counts, OfElection, Selected
 from seatwise.plans.store import TallyStore
 from seatwise.session import run_folder
 from seatwise.sources import nominations, published
@@ -25,40 +31,33 @@ from seatwise.sources.integrity import integrity_report as _integrity
 from seatwise.sources.tables import Tables, table_path
 from seatwise.streaming import intake as live
 
-KEEP = {"base"}
-
-
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write a (small) intermediate result as Parquet and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def stored_tallies(spark: SparkSession, t: Tables, kinds=("first", "second"),
-                   store: str | None = None) -> TallyStore:
-    """Tallies written once and read back: each vote table is scanned once per
-    job however often its counts are used, the lineage is cut at the shared
-    folder, and joins on the small stored counts see their real size."""
-    if store is not None:
-        return TallyStore(spark, store)
-    return TallyStore(spark, run_folder(spark, "tallies")).refresh(
-        t.first_votes, t.second_votes, t.voters, t.elections, kinds)
-
-
 def _allocation(spark: SparkSession, t: Tables, listed_only: bool = False,
-                scenarios=None, pct=seats.DEFAULT_PCT,
-                min_wins=seats.DEFAULT_MIN_WINS, store: str | None = None) -> seats.Allocation:
-    s = stored_tallies(spark, t, store=store)
-    return allocate(spark, t, s.candidate_tally(), s.party_tally(), listed_only, scenarios,
-                    pct, min_wins)
+                scenarios=None, keep: tuple[str, ...] = ("base",), store: str | None = None,
+                election: int | None = None) -> seats.Allocation:
+    """The seat chain over all elections or one, from raw votes or a store."""
+    only = lambda df: df if election is None else df.filter(F.col("election") == election)
+    if store is None:
+        folder = run_folder(spark, "tallies")
+        s = TallyStore(spark, folder).refresh(only(t.first_votes), only(t.second_votes), t.voters,
+                                              t.elections, ("first", "second"))
+    else:
+        s = TallyStore(spark, store)
+    return allocate(spark, t, only(s.candidate_tally()), only(s.party_tally()), listed_only,
+                    scenarios, keep=keep)
 
 
 def allocate(spark: SparkSession, t: Tables, ct: DataFrame, pt: DataFrame,
-             listed_only: bool = False, scenarios=None, pct=seats.DEFAULT_PCT,
-             min_wins=seats.DEFAULT_MIN_WINS, write_inputs: bool = False) -> seats.Allocation:
-    """The seat chain over given tallies, its shared steps written to a
-    fresh folder of the run (and the tallies too with ``write_inputs``,
-    when they are derived rather than stored)."""
+             listed_only: bool = False, scenarios=None, write_inputs: bool = False,
+             keep: tuple[str, ...] = ("base",)) -> seats.Allocation:
+    """The seat chain over given tallies. The steps named in ``keep`` are used
+    more than once and written to a fresh folder of the run (and the tallies
+    too with ``write_inputs``, when they are derived rather than stored)."""
     steps = run_folder(spark, "allocation")
     if write_inputs:
         ct = written(ct, f"{steps}/first")
@@ -67,19 +66,19 @@ def allocate(spark: SparkSession, t: Tables, ct: DataFrame, pt: DataFrame,
         ct = tallies.listed_only(ct, t.districts)
         pt = tallies.listed_only(pt, t.districts)
     return seats.Allocation(spark, ct, pt, t.candidacies_unique, t.districts, t.parties,
-                            pct=pct, min_wins=min_wins, scenarios=scenarios,
+                            scenarios=scenarios,
                             materialize=lambda df, name: (written(df, f"{steps}/{name}")
-                                                          if name in KEEP else df))
+                                                          if name in keep else df))
 
 
 # ---------------------------------------------------------------- tallies
 
-def candidate_tally(spark: SparkSession, path: str) -> DataFrame:
-    return tallies.candidate_tally(Tables(spark, path).first_votes)
+def candidate_tally(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    return Counts(spark, path, **of).first
 
 
-def party_tally(spark: SparkSession, path: str) -> DataFrame:
-    return tallies.party_tally(Tables(spark, path).second_votes)
+def party_tally(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    return Counts(spark, path, **of).second
 
 
 def invalid_tally(spark: SparkSession, path: str) -> DataFrame:
@@ -87,21 +86,27 @@ def invalid_tally(spark: SparkSession, path: str) -> DataFrame:
     return tallies.invalid_tally(t.first_votes, t.second_votes)
 
 
-def electorate(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return tallies.electorate(t.voters, t.elections)
+def electorate(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    return Counts(spark, path, **of).electorate
+
 
+def party_votes(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return tallies.party_votes(Counts(spark, path, **of).second)
 
-def party_votes(spark: SparkSession, path: str) -> DataFrame:
-    return tallies.party_votes(tallies.party_tally(Tables(spark, path).second_votes))
 
+def total_votes(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return tallies.total_votes(Counts(spark, path, **of).second)
 
-def total_votes(spark: SparkSession, path: str) -> DataFrame:
-    return tallies.total_votes(tallies.party_tally(Tables(spark, path).second_votes))
 
+def state_party_votes(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).state_votes
 
-def state_party_votes(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).state_votes
+
+def stored_tallies(spark: SparkSession, path: str) -> str:
+    """A fresh store of all tallies; returns its folder."""
+    t, folder = Tables(spark, path), run_folder(spark, "tallies")
+    TallyStore(spark, folder).refresh(t.first_votes, t.second_votes, t.voters, t.elections)
+    return folder
 
 
 def tally_refresh(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -114,220 +119,214 @@ def tally_refresh(spark: SparkSession, path: str, store: str | None = None) -> D
 
 # ---------------------------------------------------------------- seats
 
-def district_winners(spark: SparkSession, path: str, ties: str = "first") -> DataFrame:
-    t = Tables(spark, path)
-    return seats.district_winners(tallies.candidate_tally(t.first_votes), t.candidacies_unique,
-                                  t.districts, ties=ties)
+def _winners(c: Counts, ties: str = "first") -> DataFrame:
+    t = c.tables
+    return seats.district_winners(c.first, t.candidacies_unique, t.districts, ties=ties)
+
+
+def district_winners(spark: SparkSession, path: str, ties: str = "first",
+                     **of: Unpack[Selected]) -> DataFrame:
+    return _winners(Counts(spark, path, **of), ties)
 
 
-def direct_seats(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).direct
+def direct_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).direct
 
 
-def qualified_parties(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).qualified
+def qualified_parties(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).qualified
 
 
-def quotient_ranking(spark: SparkSession, path: str) -> DataFrame:
-    a = _allocation(spark, Tables(spark, path))
+def quotient_ranking(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    a = _allocation(spark, Tables(spark, path), **of)
     return seats.quotient_ranking(a.state_votes, a.by)
 
 
-def initial_seats(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).initial
+def initial_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).initial
 
 
-def minimum_seats(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).minimum
+def minimum_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).minimum
 
 
-def national_divisor(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).divisor.select("election", "party", "divisor")
+def national_divisor(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).divisor.select("election", "party", "divisor")
 
 
-def party_seats(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).seats
+def party_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).seats
 
 
-def party_divisors(spark: SparkSession, path: str) -> DataFrame:
-    return seats.party_divisors(_allocation(spark, Tables(spark, path)))
+def party_divisors(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return seats.party_divisors(_allocation(spark, Tables(spark, path), **of))
 
 
-def state_party_seats(spark: SparkSession, path: str) -> DataFrame:
-    return _allocation(spark, Tables(spark, path)).state_seats
+def state_party_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return _allocation(spark, Tables(spark, path), **of).state_seats
 
 
-def list_seats(spark: SparkSession, path: str) -> DataFrame:
-    a = _allocation(spark, Tables(spark, path))
+def list_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    a = _allocation(spark, Tables(spark, path), **of)
     return seats.list_seats(a.state_seats, a.direct)
 
 
-def remaining_list(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    winners = seats.district_winners(tallies.candidate_tally(t.first_votes),
-                                     t.candidacies_unique, t.districts)
-    return seats.remaining_list(t.list_entries_unique, winners)
+def remaining_list(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return seats.remaining_list(c.only(c.tables.list_entries_unique), _winners(c))
 
 
-def elected_members(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    a = _allocation(spark, t)
+def _elected(t: Tables, a: seats.Allocation) -> DataFrame:
     return seats.elected_members(a.winners, seats.list_seats(a.state_seats, a.direct),
                                  seats.remaining_list(t.list_entries_unique, a.winners))
 
 
-def member_roster(spark: SparkSession, path: str) -> DataFrame:
+def elected_members(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
     t = Tables(spark, path)
-    return reports.member_roster(elected_members(spark, path), t.candidates)
+    return _elected(t, _allocation(spark, t, keep=("winners", "base"), **of))
+
+
+def member_roster(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return reports.member_roster(elected_members(spark, path, **of), Tables(spark, path).candidates)
 
 
-def vacant_seats(spark: SparkSession, path: str) -> DataFrame:
+def vacant_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
     t = Tables(spark, path)
-    a = _allocation(spark, t)
+    a = _allocation(spark, t, keep=("winners", "base"), **of)
     return reports.vacant_seats(seats.list_seats(a.state_seats, a.direct),
                                 seats.remaining_list(t.list_entries_unique, a.winners))
 
 
-def overhang_seats(spark: SparkSession, path: str) -> DataFrame:
-    a = _allocation(spark, Tables(spark, path))
+def overhang_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    a = _allocation(spark, Tables(spark, path), keep=("winners", "base"), **of)
     return seats.overhang_seats(a.direct, a.initial)
 
 
-def overhang_report(spark: SparkSession, path: str) -> DataFrame:
+def overhang_report(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
     t = Tables(spark, path)
-    a = _allocation(spark, t)
-    return reports.overhang_report(seats.overhang_seats(a.direct, a.initial), t.districts,
-                                   t.parties)
+    return reports.overhang_report(overhang_seats(spark, path, **of), t.districts, t.parties)
 
 
-def seat_composition(spark: SparkSession, path: str) -> DataFrame:
-    """Seats per party from the raw votes of listed districts."""
+def seat_composition(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    """Seats per party from the votes of listed districts."""
     t = Tables(spark, path)
-    return reports.seat_composition(_allocation(spark, t, listed_only=True).seats, t.parties)
+    return reports.seat_composition(_allocation(spark, t, listed_only=True, **of).seats, t.parties)
 
 
-def party_seats_majority(spark: SparkSession, path: str) -> DataFrame:
-    return seats.majority_clause(_allocation(spark, Tables(spark, path)).seats)
+def party_seats_majority(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    return seats.majority_clause(_allocation(spark, Tables(spark, path), **of).seats)
 
 
 DEFAULT_SCENARIOS = [(3, 3), (4, 3), (5, 3), (5, 1), (6, 3), (7, 3)]
 
 
 def threshold_scenarios(spark: SparkSession, path: str,
-                        scenarios: list[tuple[int, int]] | None = None) -> DataFrame:
+                        scenarios: list[tuple[int, int]] | None = None,
+                        **of: Unpack[OfElection]) -> DataFrame:
     """Seat compositions under several (pct, min_wins) entry rules, in one plan."""
     a = _allocation(spark, Tables(spark, path), listed_only=True,
-                    scenarios=scenarios or DEFAULT_SCENARIOS)
+                    scenarios=scenarios or DEFAULT_SCENARIOS, **of)
     return a.seats.select("pct", "min_wins", "election", "party", "seats")
 
 
 # ---------------------------------------------------------------- reports
 
-def turnout(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.turnout(reports.cast_votes(t.first_votes, t.second_votes),
-                           tallies.electorate(t.voters, t.elections))
+def turnout(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.turnout(c.cast, c.electorate)
 
 
-def turnout_by_state(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.turnout_by_state(reports.cast_votes(t.first_votes, t.second_votes),
-                                    tallies.electorate(t.voters, t.elections), t.districts)
+def turnout_by_state(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.turnout_by_state(c.cast, c.electorate, c.tables.districts)
 
 
-def winner_margins(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.winner_margins(tallies.candidate_tally(t.first_votes), t.candidacies_unique)
+def winner_margins(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.winner_margins(c.first, c.tables.candidacies_unique)
 
 
-def loser_margins(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.loser_margins(tallies.candidate_tally(t.first_votes), t.candidacies_unique)
+def loser_margins(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.loser_margins(c.first, c.tables.candidacies_unique)
 
 
-def closest_races(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
-    t = Tables(spark, path)
-    ct = tallies.candidate_tally(t.first_votes)
-    return reports.closest_races(reports.winner_margins(ct, t.candidacies_unique),
-                                 reports.loser_margins(ct, t.candidacies_unique), k)
+def closest_races(spark: SparkSession, path: str, k: int = 10, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of, all_districts=True)
+    stands = c.tables.candidacies_unique
+    return c.only(reports.closest_races(reports.winner_margins(c.first, stands),
+                                        reports.loser_margins(c.first, stands), k))
 
 
-def parties_with_votes(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.parties_with_votes(tallies.party_tally(t.second_votes), t.parties)
+def parties_with_votes(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.parties_with_votes(c.second, c.tables.parties)
 
 
-def candidate_results(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.candidate_results(tallies.candidate_tally(t.first_votes), t.candidacies_unique)
+def candidate_results(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of, previous=True)
+    return c.only(reports.candidate_results(c.first, c.tables.candidacies_unique))
 
 
-def party_results(spark: SparkSession, path: str) -> DataFrame:
-    return reports.party_results(tallies.party_tally(Tables(spark, path).second_votes))
+def party_results(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of, previous=True)
+    return c.only(reports.party_results(c.second))
 
 
-def state_results(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.state_results(tallies.party_tally(t.second_votes), t.districts)
+def state_results(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    c = Counts(spark, path, **of, previous=True)
+    return c.only(reports.state_results(c.second, c.tables.districts))
 
 
-def leading_party(spark: SparkSession, path: str) -> DataFrame:
-    return reports.leading_party(tallies.party_tally(Tables(spark, path).second_votes))
+def leading_party(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    return reports.leading_party(Counts(spark, path, **of).second)
 
 
-def party_share(spark: SparkSession, path: str, party: int = 1) -> DataFrame:
-    return reports.party_share(tallies.party_tally(Tables(spark, path).second_votes), party)
+def party_share(spark: SparkSession, path: str, party: int = 1, **of: Unpack[Selected]) -> DataFrame:
+    return reports.party_share(Counts(spark, path, **of).second, party)
 
 
-def leading_candidate(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.leading_candidate(tallies.candidate_tally(t.first_votes), t.candidacies_unique)
+def leading_candidate(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.leading_candidate(c.first, c.tables.candidacies_unique)
 
 
-def candidate_share(spark: SparkSession, path: str, party: int = 1) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.candidate_share(tallies.candidate_tally(t.first_votes), t.candidacies_unique,
-                                   party)
+def candidate_share(spark: SparkSession, path: str, party: int = 1,
+                    **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.candidate_share(c.first, c.tables.candidacies_unique, party)
 
 
-def popularity(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    winners = seats.district_winners(tallies.candidate_tally(t.first_votes),
-                                     t.candidacies_unique, t.districts)
-    return reports.popularity(winners, tallies.party_tally(t.second_votes))
+def popularity(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of, all_districts=True)
+    return c.only(reports.popularity(_winners(c), c.second))
 
 
-def national_vote_shares(spark: SparkSession, path: str,
-                         order: list[int] | None = None) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.national_vote_shares(tallies.party_tally(t.second_votes), t.parties, order)
+def national_vote_shares(spark: SparkSession, path: str, order: list[int] | None = None,
+                         **of: Unpack[OfElection]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.national_vote_shares(c.second, c.tables.parties, order)
 
 
-def district_overview(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return reports.district_overview(tallies.candidate_tally(t.first_votes),
-                                     tallies.party_tally(t.second_votes),
-                                     t.candidacies_unique, t.districts)
+def district_overview(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of)
+    return reports.district_overview(c.first, c.second, c.tables.candidacies_unique,
+                                     c.tables.districts)
 
 
-def district_flips(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    winners = seats.district_winners(tallies.candidate_tally(t.first_votes),
-                                     t.candidacies_unique, t.districts)
-    return reports.district_flips(winners)
+def district_flips(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    c = Counts(spark, path, **of, previous=True)
+    return c.only(reports.district_flips(_winners(c)))
 
 
-def district_report(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
-    """District reports from stored tallies; refreshes the store first when
-    no existing store is given."""
-    t = Tables(spark, path)
-    if store is None:
-        store = run_folder(spark, "tallies")
-        TallyStore(spark, store).refresh(t.first_votes, t.second_votes, t.voters, t.elections)
-    s = TallyStore(spark, store)
-    ct, pt = s.candidate_tally(), s.party_tally()
-    return reports.district_report(ct, pt, reports.cast_from_tallies(ct, pt, s.invalid_tally()),
-                                   s.electorate(), t.candidacies_unique, t.districts)
+def district_report(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:
+    """District reports from stored tallies; they are stored first when no
+    store is given."""
+    if of.get("store") is None:
+        of["store"] = stored_tallies(spark, path)
+    c = Counts(spark, path, **of, previous=True)
+    return c.only(reports.district_report(c.first, c.second, c.cast, c.electorate,
+                                          c.tables.candidacies_unique, c.tables.districts))
 
 
 def district_report_raw(spark: SparkSession, path: str, election: int | None = None,
@@ -534,7 +533,8 @@ def live_seat_projection(spark: SparkSession, path: str, out: str | None = None)
     recomputed after every micro-batch; returns the latest projection."""
     t = Tables(spark, path)
     out = out or run_folder(spark, "projection")
-    stored = stored_tallies(spark, t)
+    stored = TallyStore(spark, run_folder(spark, "tallies")).refresh(
+        t.first_votes, t.second_votes, t.voters, t.elections, ("first", "second"))
 
     def project(upto: int) -> DataFrame:
         ct, pt = _merged_tallies(stored, live.net_votes(spark, out, upto))
