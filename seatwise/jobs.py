@@ -12,6 +12,7 @@ instead of the votes.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from typing import Unpack
 
@@ -30,6 +31,8 @@ from seatwise.sources import nominations, published
 from seatwise.sources.integrity import integrity_report as _integrity
 from seatwise.sources.tables import Tables, table_path
 from seatwise.streaming import intake as live
+from seatwise.streaming import register
+from seatwise.streaming.snapshots import latest
 
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write a (small) intermediate result as Parquet and read it back."""
@@ -456,13 +459,27 @@ def token_issue(spark: SparkSession, path: str, election: int = 4,
     return spark.read.parquet(f"{out}/{issued[0]}")
 
 
-def merge_tally(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def _intake(spark: SparkSession, path: str, out: str | None, key: bytes | None, name: str,
+            on_batch=None) -> str:
+    """Run the ballot intake over the events below ``path``; returns the folder
+    it writes to. A run with an ``out`` of its own can be continued later and so
+    needs a ``key``; else a key is drawn that nobody keeps."""
+    if out and not key:
+        raise ValueError("name the key that seals the choices: a later run needs it again")
+    out = out or run_folder(spark, name)
+    live.run_intake(spark, event_source(path), Tables(spark, path), out,
+                    key or secrets.token_bytes(32),
+                    on_batch=on_batch and (lambda batch_id: on_batch(out, batch_id)))
+    return out
+
+
+def merge_tally(spark: SparkSession, path: str, out: str | None = None,
+                key: bytes | None = None) -> DataFrame:
     """Stored vote counts plus the intake's accepted votes; the merged tally
     replaces the stored one for the affected elections."""
     t = Tables(spark, path)
-    out = out or run_folder(spark, "merge")
-    live.run_intake(spark, event_source(path), t, f"{out}/intake")
-    delta = live.net_votes(spark, f"{out}/intake")
+    out = _intake(spark, path, out, key, "merge")
+    delta = live.net_votes(spark, out)
     stored = intake.stored_vote_counts(t.first_votes, t.second_votes)
     merged = intake.merge_tally(stored, delta)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -472,88 +489,58 @@ def merge_tally(spark: SparkSession, path: str, out: str | None = None) -> DataF
 
 # ---------------------------------------------------------------- intake (stream)
 
-def ballot_intake(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def ballot_intake(spark: SparkSession, path: str, out: str | None = None,
+                  key: bytes | None = None) -> DataFrame:
     """Run the streaming intake to the end of the available events and
     return the stored votes, one row per vote."""
-    t = Tables(spark, path)
-    out = out or run_folder(spark, "intake")
-    live.run_intake(spark, event_source(path), t, out)
+    out = _intake(spark, path, out, key, "intake")
     return expand_counts(live.net_votes(spark, out), "votes").select(
         "kind", "election", "district", "is_invalid", "choice")
 
 
-def live_tally(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Running counts of the accepted votes; after each micro-batch the
-    updated counts of the groups it touched are written to ``counts``."""
-    t = Tables(spark, path)
-    out = out or run_folder(spark, "live_tally")
+def live_tally(spark: SparkSession, path: str, out: str | None = None,
+               key: bytes | None = None) -> DataFrame:
+    """Running counts of the accepted votes: a snapshot of all counts is
+    written after each micro-batch."""
+    return live.net_votes(spark, _intake(spark, path, out, key, "live_tally"))
 
-    def publish(batch_id: int) -> None:
-        touched = (spark.read.parquet(f"{out}/votes/batch_id={batch_id}")
-                   .select(*intake.VOTE_KEY).distinct())
-        counts = live.net_votes(spark, out, upto=batch_id, zeros=True).alias("c")
-        same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in intake.VOTE_KEY]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        (counts.join(touched.alias("t"), cond, "left_semi")
-         .write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}"))
-
-    live.run_intake(spark, event_source(path), t, out, on_batch=publish)
-    return live.net_votes(spark, out).select("election", "district", "kind", "is_invalid",
-                                             "choice", "votes")
-
-
-def partial_results_stream(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+
+def partial_results_stream(spark: SparkSession, path: str, out: str | None = None,
+                           key: bytes | None = None) -> DataFrame:
     """Running national second-vote results from accepted intake ballots."""
-    from seatwise.functions.exact import percent
-    t = Tables(spark, path)
-    out = out or run_folder(spark, "partial_results")
-
-    def results(upto: int | None) -> DataFrame:
-        valid = live.net_votes(spark, out, upto).filter(
-            (F.col("kind") == "second") & ~F.col("is_invalid") & F.col("choice").isNotNull())
-        per_party = valid.groupBy("election", F.col("choice").cast("int").alias("party")).agg(
-            F.sum("votes").alias("votes"))
-        from pyspark.sql import Window
-        rows = per_party.withColumn("_t", F.sum("votes").over(Window.partitionBy("election")))
-        return (rows.join(F.broadcast(t.parties.select("party", "name")), "party", "left")
-                .select("election", "party", "name", "votes",
-                        percent(F.col("votes"), F.col("_t")).alias("share")))
+    parties = Tables(spark, path).parties
 
-    def publish(batch_id: int) -> None:
-        results(batch_id).write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
+    def publish(out: str, batch_id: int) -> None:
+        reports.partial_results(live.net_votes(spark, out, batch_id), parties).write.mode(
+            "overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
-    live.run_intake(spark, event_source(path), t, out, on_batch=publish)
-    return results(None)
+    out = _intake(spark, path, out, key, "partial_results", publish)
+    return reports.partial_results(live.net_votes(spark, out), parties)
 
 
-def live_seat_projection(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def live_seat_projection(spark: SparkSession, path: str, out: str | None = None,
+                         key: bytes | None = None) -> DataFrame:
     """Seat composition on stored votes plus the intake's accepted votes,
     recomputed after every micro-batch; returns the latest projection."""
     t = Tables(spark, path)
-    out = out or run_folder(spark, "projection")
     stored = TallyStore(spark, run_folder(spark, "tallies")).refresh(
         t.first_votes, t.second_votes, t.voters, t.elections, ("first", "second"))
 
-    def project(upto: int) -> DataFrame:
-        ct, pt = _merged_tallies(stored, live.net_votes(spark, out, upto))
-        alloc = allocate(spark, t, ct, pt, listed_only=True, write_inputs=True)
-        return reports.seat_composition(alloc.seats, t.parties)
+    def project(counts: DataFrame) -> DataFrame:
+        ct, pt = _merged_tallies(stored, counts)
+        return reports.seat_composition(
+            allocate(spark, t, ct, pt, listed_only=True, write_inputs=True).seats, t.parties)
 
-    def publish(batch_id: int) -> None:
-        project(batch_id).write.mode("overwrite").parquet(
+    def publish(out: str, batch_id: int) -> None:
+        project(live.net_votes(spark, out, batch_id)).write.mode("overwrite").parquet(
             f"{out}/projection/batch_id={batch_id}")
 
-    live.run_intake(spark, event_source(path), t, out, on_batch=publish)
+    out = _intake(spark, path, out, key, "projection", publish)
     try:
-        snaps = spark.read.parquet(f"{out}/projection")
-    except Exception:  # no intake batch at all: the stored votes alone
-        return reports.seat_composition(
-            allocate(spark, t, stored.candidate_tally(), stored.party_tally(),
-                     listed_only=True).seats, t.parties)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(last, "batch_id").select("election", "party", "name", "seats")
+        return latest(spark, f"{out}/projection", "election int, party int, name string, seats int",
+                      required=True)
+    except LookupError:  # no batch has run: the stored votes alone
+        return project(live.net_votes(spark, out))
 
 
 def _merged_tallies(stored: TallyStore, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -572,20 +559,48 @@ def _merged_tallies(stored: TallyStore, counts: DataFrame) -> tuple[DataFrame, D
 
 
 def live_turnout_stream(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Admitted check-ins against the electorate, per district."""
-    from seatwise.functions.exact import percent
+    """Admitted check-ins against the electorate, per district; published
+    after each micro-batch."""
     t = Tables(spark, path)
     out = out or run_folder(spark, "live_turnout")
-    live.run_admissions(spark, event_source(path), t.voters, out)
-    admitted = live.admitted_counts(spark, out)
-    elig = tallies.electorate(t.voters, t.elections)
-    with_check_ins = (intake.events_once(t.intake_events, "check_in")
-                      .select("election").distinct())
-    rows = (elig.join(with_check_ins, "election", "left_semi")
-            .join(admitted, ["election", "district"], "left"))
-    a = F.coalesce("admitted", F.lit(0)).cast("long")
-    return rows.select("election", "district", a.alias("admitted"), "eligible",
-                       percent(a, F.col("eligible")).alias("turnout"))
+    open_now = intake.events_once(t.intake_events, "check_in").select("election").distinct()
+    eligible = written(tallies.electorate(t.voters, t.elections).join(open_now, "election", "left_semi"),
+                       f"{out}/electorate")
+
+    def publish(batch_id: int) -> None:
+        reports.live_turnout(register.admitted_counts(spark, out, batch_id), eligible).write.mode(
+            "overwrite").parquet(f"{out}/turnout/batch_id={batch_id}")
+
+    register.run_check_in(spark, event_source(path), t.voters, out, on_batch=publish)
+    return reports.live_turnout(register.admitted_counts(spark, out), eligible)
+
+
+def participation_register(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Who has voted, by the roll and by the check-ins streamed so far. The roll
+    with the admitted voters marked is written to ``voters``."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "register")
+    register.run_check_in(spark, event_source(path), t.voters, out)
+    intake.updated_roll(t.voters, register.decisions(spark, out)).write.mode("overwrite").parquet(
+        f"{out}/voters")
+    return register.participation(spark, out, t.voters)
+
+
+def turnout_profile(spark: SparkSession, path: str, smallest: int = 30) -> DataFrame:
+    """Turnout by state, age and gender for the elections with check-ins,
+    without groups of fewer than ``smallest`` eligible voters."""
+    t = Tables(spark, path)
+    open_now = intake.events_once(t.intake_events, "check_in").select("election").distinct()
+    return reports.turnout_profile(t.voters, participation_register(spark, path),
+                                   t.elections.join(open_now, "election", "left_semi"), t.districts,
+                                   smallest)
+
+
+def polling_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Tokens, ballots and admitted voters per district, to find more votes than voters."""
+    t = Tables(spark, path)
+    return intake.polling_reconciliation(t.intake_events, t.tokens, t.voters, t.candidacies_unique,
+                                         t.list_entries, t.districts)
 
 
 # ---------------------------------------------------------------- loading

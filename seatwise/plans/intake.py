@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.functions.exact import percent_sql
+
 VOTE_KEY = ["election", "district", "kind", "is_invalid", "choice"]
 
 
@@ -46,9 +48,11 @@ def ballot_lists(list_entries: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def validate_ballots(ballots: DataFrame, tokens: DataFrame, candidacies: DataFrame,
-                     list_entries: DataFrame, districts: DataFrame) -> DataFrame:
+                     list_entries: DataFrame, districts: DataFrame,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Each ballot with the election and district of its token and the first
-    failing check: unknown_token, candidate, party, or null when valid."""
+    failing check: unknown_token, candidate, party, or null when valid. Columns
+    named in ``keep`` stay too."""
     issued = issued_tokens(tokens).withColumnRenamed("election", "t_election") \
         .withColumnRenamed("district", "t_district").withColumn("_known", F.lit(True))
     standing = (candidacies.select(F.col("election").alias("t_election"),
@@ -78,7 +82,7 @@ def validate_ballots(ballots: DataFrame, tokens: DataFrame, candidacies: DataFra
                        F.col("t_election").alias("election"),
                        F.col("t_district").alias("district"),
                        "candidate", "party", "first_invalid", "second_invalid",
-                       reason.alias("reason"))
+                       reason.alias("reason"), *keep)
 
 
 def first_acceptable(checked: DataFrame) -> DataFrame:
@@ -192,6 +196,38 @@ def updated_roll(voters: DataFrame, decisions: DataFrame) -> DataFrame:
                          if c == "last_voted" else F.col(c) for c in voters.columns])
 
 
+def polling_reconciliation(events: DataFrame, tokens: DataFrame, voters: DataFrame,
+                           candidacies: DataFrame, list_entries: DataFrame,
+                           districts: DataFrame) -> DataFrame:
+    """Tokens issued, ballots accepted and refused, and voters admitted, per
+    election and district. A ballot belongs where its token was issued, one with
+    an unknown token to its own election and no district.
+
+    A token or voter counts once however many events name it, so accepted ballots
+    and admitted voters are counts of distinct claims; no event has to be ranked."""
+    once = events.dropDuplicates(["event_id"])
+    ballots = once.filter("kind = 'ballot'")
+    checked = validate_ballots(ballots.withColumn("cast_for", F.col("election")), tokens, candidacies,
+                               list_entries, districts, keep=("cast_for",))
+    at = [F.coalesce("election", "cast_for").alias("election"), "district"]
+    per_token = checked.groupBy(*at, F.when(F.col("reason").isNull(), F.col("token")).alias("token")).agg(
+        F.count("*").alias("ballots"))
+    accepted = F.col("token").isNotNull().cast("long")
+    admitted = (check_static(once.filter("kind = 'check_in'"), voters).filter("reason is null")
+                .select("election", F.col("voter_district").alias("district"), "voter").distinct())
+    parts = [issued_tokens(tokens).select("election", "district", F.lit(1).alias("issued")),
+             per_token.select("election", "district", accepted.alias("accepted"),
+                              (F.col("ballots") - accepted).alias("refused")),
+             admitted.select("election", "district", F.lit(1).alias("admitted"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    n = {c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("issued", "accepted", "refused", "admitted")}
+    return rows.groupBy("election", "district").agg(*n.values()).select(
+        "election", "district", "issued", "accepted", "refused", (F.col("issued") - F.col("accepted")).alias("unspent"),
+        "admitted", (F.col("accepted") - F.col("admitted")).alias("excess"))
+
+
 # ---------------------------------------------------------------- papers and tokens
 
 def ballot_options(candidacies: DataFrame, list_entries: DataFrame, districts: DataFrame,
@@ -306,6 +342,47 @@ r AS (SELECT *, CASE WHEN reason IS NULL AND row_number() OVER (
 SELECT event_id, voter, election, why IS NULL AS admitted, why AS reason FROM r
 """
 
+PARTICIPATION_SQL = f"""
+WITH c AS ({VOTER_CHECK_IN_SQL}),
+n AS (SELECT election, voter, bool_or(admitted) AS got, count(*) FILTER (NOT admitted) AS refused
+      FROM c WHERE voter IS NOT NULL GROUP BY ALL)
+SELECT v.last_voted AS election, v.voter, 'roll' AS source, v.district, coalesce(n.refused, 0) AS refused
+FROM voters v LEFT JOIN n ON n.election = v.last_voted AND n.voter = v.voter
+WHERE v.last_voted IS NOT NULL
+UNION ALL
+SELECT n.election, n.voter, 'check_in' AS source, v.district, n.refused
+FROM n JOIN voters v ON v.voter = n.voter WHERE n.got
+"""
+
+TURNOUT_PROFILE_SQL = f"""
+WITH g AS (
+  SELECT e.election, d.state,
+         CAST(date_sub('year', v.birth_date, e.date) // 10 * 10 AS INT) AS age_from, v.gender, p.voter IS NOT NULL AS voted
+  FROM voters v JOIN districts d ON d.district = v.district
+  JOIN elections e ON coalesce(v.first_valid, 1) <= e.election
+                  AND (v.last_valid IS NULL OR e.election <= v.last_valid)
+  LEFT JOIN ({PARTICIPATION_SQL}) p ON p.election = e.election AND p.voter = v.voter
+  WHERE e.election IN (SELECT election FROM intake_events WHERE kind = 'check_in'))
+SELECT election, state, age_from, gender, count(*) AS eligible, count(*) FILTER (voted) AS voted,
+       {percent_sql("count(*) FILTER (voted)", "count(*)")} AS turnout
+FROM g GROUP BY ALL HAVING count(*) >= 30
+"""
+
+POLLING_RECONCILIATION_SQL = _CHECKED_BALLOTS_SQL + f"""
+, x AS (
+  SELECT election, district, 1 AS issued, 0 AS accepted, 0 AS refused, 0 AS admitted FROM tk
+  UNION ALL
+  SELECT coalesce(v.election, b.election), v.district, 0,
+         (v.event_id IN (SELECT event_id FROM acc))::INT, (v.event_id NOT IN (SELECT event_id FROM acc))::INT, 0
+  FROM v JOIN b ON b.event_id = v.event_id
+  UNION ALL
+  SELECT c.election, r.district, 0, 0, 0, 1
+  FROM ({VOTER_CHECK_IN_SQL}) c JOIN voters r ON r.voter = c.voter WHERE c.admitted)
+SELECT election, district, sum(issued) AS issued, sum(accepted) AS accepted, sum(refused) AS refused,
+       sum(issued) - sum(accepted) AS unspent, sum(admitted) AS admitted, sum(accepted) - sum(admitted) AS excess
+FROM x GROUP BY ALL
+"""
+
 BALLOT_OPTIONS_SQL = """
 WITH cd AS (SELECT DISTINCT election, candidate, district, party FROM candidacies)
 SELECT cd.election, cd.district, 'candidate' AS kind, cd.candidate, cd.party,

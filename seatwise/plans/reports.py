@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.exact import change_sql, percent, percent_change, percent_sql
+from seatwise.plans.intake import eligible_in
 from seatwise.plans.seats import seat_chain_sql
 from seatwise.plans.tallies import CANDIDATE_TALLY_SQL, ELECTORATE_SQL, PARTY_TALLY_SQL
 
@@ -68,6 +69,32 @@ def turnout_by_state(cast: DataFrame, electorate_df: DataFrame,
                        percent(F.col("cast"), F.col("eligible")).alias("turnout"))
 
 
+def live_turnout(admitted: DataFrame, electorate_df: DataFrame) -> DataFrame:
+    """Admitted voters against the electorate, per district."""
+    n = F.coalesce("admitted", F.lit(0)).cast("long")
+    return electorate_df.join(admitted, ["election", "district"], "left").select(
+        "election", "district", n.alias("admitted"), "eligible",
+        percent(n, F.col("eligible")).alias("turnout"))
+
+
+def turnout_profile(voters: DataFrame, participation: DataFrame, elections: DataFrame,
+                    districts: DataFrame, smallest: int = 30) -> DataFrame:
+    """Turnout by state, age in tens of years and gender. Groups with fewer than
+    ``smallest`` eligible voters are left out, so that no voter can be told from
+    the figures."""
+    e, d = (F.broadcast(df) for df in (elections.select("election", "date"),
+                                       districts.select("district", "state").dropDuplicates(["district"])))
+    old = F.year("date") - F.year("birth_date") - (
+        F.date_format("date", "MMdd") < F.date_format("birth_date", "MMdd")).cast("int")
+    entitled = voters.join(d, "district").join(e, eligible_in(F.col("election"))).select(
+        "election", "voter", "state", (F.floor(old / 10) * 10).cast("int").alias("age_from"), "gender")
+    voted = participation.select("election", "voter", F.lit(1).alias("_voted"))
+    return (entitled.join(voted, ["election", "voter"], "left").groupBy("election", "state", "age_from", "gender")
+            .agg(F.count("*").alias("eligible"), F.count("_voted").alias("voted"))
+            .filter(F.col("eligible") >= smallest)
+            .withColumn("turnout", percent(F.col("voted"), F.col("eligible"))))
+
+
 def cast_from_tallies(cand_tally: DataFrame, party_tally_df: DataFrame,
                       invalid: DataFrame) -> DataFrame:
     """The same cast counts from stored tallies."""
@@ -181,6 +208,15 @@ def party_results(party_tally_df: DataFrame) -> DataFrame:
     return _results_with_change(party_tally_df, ["district"], "party")
 
 
+def partial_results(counts: DataFrame, parties: DataFrame) -> DataFrame:
+    """National second votes and shares from live counts per vote group."""
+    valid = counts.filter((F.col("kind") == "second") & ~F.col("is_invalid") & F.col("choice").isNotNull())
+    rows = _with_total(valid.groupBy("election", F.col("choice").cast("int").alias("party"))
+                       .agg(F.sum("votes").alias("votes")), ["election"])
+    return rows.join(F.broadcast(parties.select("party", "name")), "party", "left").select(
+        "election", "party", "name", "votes", percent(F.col("votes"), F.col("total")).alias("share"))
+
+
 def state_results(party_tally_df: DataFrame, districts: DataFrame) -> DataFrame:
     """Second votes per state and party, share and change in points."""
     states = F.broadcast(districts.select("district", "state").dropDuplicates(["district"]))

@@ -58,6 +58,9 @@ def reference_sql() -> dict[str, str]:
         "ballot_intake": intake.REDEEM_BALLOTS_SQL,
         "token_reuse_audit": intake.TOKEN_REUSE_AUDIT_SQL,
         "voter_check_in": intake.VOTER_CHECK_IN_SQL,
+        "participation_register": intake.PARTICIPATION_SQL,
+        "turnout_profile": intake.TURNOUT_PROFILE_SQL,
+        "polling_reconciliation": intake.POLLING_RECONCILIATION_SQL,
         "ballot_options": intake.BALLOT_OPTIONS_SQL,
         "roll_changes": published.ROLL_CHANGES_SQL,
         "load_geography": nominations.LOAD_GEOGRAPHY_SQL,

@@ -1,222 +1,111 @@
-"""Ballot intake and live counts as Structured Streaming queries.
-
-Pipeline: ``readStream`` of terminal events with a declared schema, each
-event id once (``dropDuplicates``), validation by stream-static joins with
-tokens, candidacies and lists, then one streaming aggregation keyed by
-token, whose state lives in the state store for the whole election (a
-watermark would let a token be spent twice).
-
-Per token the state keeps a fixed-size record: the earliest acceptable
-ballot by (submission time, event id), the times of the first and the last
-micro-batch that brought a ballot (``current_timestamp()`` is fixed per
-micro-batch and restored on replay) and a count. The aggregation runs in
-update mode, so each micro-batch sees exactly the tokens it touched:
-
-- first seen in this batch: its earliest ballot casts the votes (sign +1);
-- seen before, and the earliest ballot arrived in this batch: a ballot
-  submitted earlier arrived late and takes the token over; the votes of the
-  ballot accepted before (looked up in the spent-token log, bucketed by
-  token hash so only a few buckets are read) are retracted (sign -1) and the
-  new ones cast (+1);
-- otherwise nothing changes; the newcomers are refused (counted per token).
-
-Stored counts are therefore signed, and their sums equal the batch
-rule "first acceptable ballot by submission time, then event id" whatever
-the arrival order. Ballots that fail validation never enter the token
-state: each is its own group, keyed by event id.
-
-Every micro-batch writes into ``batch_id=N`` folders, overwritten when the
-batch is replayed after a failure, so a restart from the checkpoint neither
-loses nor repeats votes. All of it runs in the JVM; no Python per row or
-per group.
+"""Ballot intake as a Structured Streaming query.
+
+Terminal events are read with a declared schema, each event id once. Ballots are
+checked against tokens, candidacies and lists; of the acceptable ballots with the
+same token the earliest one is accepted (:mod:`seatwise.streaming.claims`). If it
+arrives late, the votes of the ballot accepted before are taken back. Stored counts
+are therefore signed, and their sums don't depend on the order of arrival.
+
+Secrecy: a ballot's choices are encrypted (AES-GCM) with a key from outside before
+they reach the state store, where they stay beside their token in case they have to
+be taken back. Nothing that is stored shows a choice beside a token, time or event
+id; votes are stored as counts. Spark shows the key in query plans, so keep event
+logs as safe as the key.
+
+Every micro-batch writes into ``batch_id=N`` folders, overwritten when the batch is
+replayed after a failure, so a restart from the checkpoint neither loses nor
+repeats votes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans.intake import VOTE_KEY, check_static, validate_ballots
+from seatwise.plans.intake import VOTE_KEY, validate_ballots
 from seatwise.sources.tables import SCHEMAS
+from seatwise.streaming.claims import first_claims
+from seatwise.streaming.snapshots import advance, latest
 
-VOTE_SCHEMA = "kind string, election int, district int, is_invalid boolean, choice long, sign int"
+COUNTS = "kind string, election int, district int, is_invalid boolean, choice long, votes long"
+CHOICES = "candidate long, party int, first_invalid boolean, second_invalid boolean"
+_PADDED = 112  # characters of the longest choices as JSON, so that no length tells them
+_SEALED = _PADDED + 12 + 16  # with the nonce before and the tag behind
 
 
-def read_events(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """The terminal event stream from Parquet files, each event id once."""
+def read_events(spark: SparkSession, source: str, kind: str, max_files: int | None = None) -> DataFrame:
+    """The terminal events of one kind from Parquet files, each event id once."""
     reader = spark.readStream.schema(SCHEMAS["intake_events"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source).dropDuplicates(["event_id"])
-
-
-SPENT_BUCKETS = 16  # of the spent-token log, and tasks that write it
-
-
-def token_claims(events: DataFrame, tokens: DataFrame, candidacies: DataFrame,
-                 list_entries: DataFrame, districts: DataFrame) -> DataFrame:
-    """Streaming aggregate per claim: a token with its earliest acceptable
-    ballot, or a single rejected ballot keyed by its event id.
-
-    The state per token has a fixed size whatever the number of ballots
-    sent with it: the earliest ballot, the first and last micro-batch times
-    and a count.
-    """
-    checked = validate_ballots(events.filter(F.col("kind") == "ballot"), tokens, candidacies,
-                               list_entries, districts)
-    claim = F.when(F.col("reason").isNull(), F.col("token")).otherwise(
-        F.concat(F.lit("#"), F.col("event_id").cast("string")))
-    ballot = F.struct("submitted_at", "event_id", "arrived", "election", "district", "candidate",
-                      "party", "first_invalid", "second_invalid", "reason")
-    return (checked.withColumn("arrived", F.current_timestamp())
-            .groupBy(claim.alias("claim"))
-            .agg(F.min(ballot).alias("best"), F.min("arrived").alias("first_seen"),
-                 F.max("arrived").alias("last_seen"), F.count(F.lit(1)).alias("n")))
-
-
-def _bucket(token) -> F.Column:
-    return F.pmod(F.xxhash64(token), F.lit(SPENT_BUCKETS)).cast("int")
-
-
-def resolve_claims(updated: DataFrame, spent_before: DataFrame | None
-                   ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """From one micro-batch of updated claims: signed vote rows, quarantined
-    ballots, the spent-token log entries of this batch and the count of
-    refused extra ballots per token.
-
-    ``spent_before`` is the spent-token log of earlier batches (token,
-    ballot), needed only when an earlier-submitted ballot arrives late and
-    takes a token over.
-    """
-    rows = updated.withColumn("rejected", F.col("claim").startswith("#"))
-    claims = rows.filter(~F.col("rejected"))
-    new = claims.filter(F.col("first_seen") == F.col("last_seen"))
-    takeover = claims.filter((F.col("first_seen") < F.col("last_seen"))
-                             & (F.col("best.arrived") == F.col("last_seen")))
-    prev = None
-    if spent_before is not None:
-        wanted = takeover.select(F.col("claim").alias("token"), _bucket(F.col("claim")).alias("bucket"))
-        prev = (spent_before.join(F.broadcast(wanted), ["token", "bucket"], "left_semi")
-                .groupBy("token").agg(F.max_by("ballot", "batch_id").alias("b")))
-    cast = new.unionByName(takeover).select(F.col("best").alias("b"), F.lit(1).alias("sign"))
-    signed = cast if prev is None else cast.unionByName(
-        prev.select("b", F.lit(-1).alias("sign")))
-    votes = _vote_rows(signed)
-    invalid = rows.filter("rejected").select(F.col("best").alias("b"),
-                                             F.col("best.reason").alias("reason"))
-    taken = (prev.select("b", F.lit("token_spent").alias("reason"))
-             if prev is not None else None)
-    quarantine = invalid if taken is None else invalid.unionByName(taken)
-    quarantine = quarantine.select("b.event_id", "b.submitted_at", "b.election", "b.district",
-                                   "reason")
-    log = new.unionByName(takeover).select(F.col("claim").alias("token"),
-                                           _bucket(F.col("claim")).alias("bucket"),
-                                           F.col("best").alias("ballot"))
-    refused = claims.filter(F.col("n") > 1).select(F.col("claim").alias("token"),
-                                                   (F.col("n") - 1).alias("refused"))
-    return votes, quarantine, log, refused
-
-
-def _vote_rows(signed: DataFrame) -> DataFrame:
-    pair = F.array(
-        F.struct(F.lit("first").alias("kind"),
-                 F.coalesce("b.first_invalid", F.lit(False)).alias("is_invalid"),
-                 F.col("b.candidate").cast("long").alias("choice")),
-        F.struct(F.lit("second").alias("kind"),
-                 F.coalesce("b.second_invalid", F.lit(False)).alias("is_invalid"),
-                 F.col("b.party").cast("long").alias("choice")))
-    # counts per group: the two votes of one ballot never stand together
-    return (signed.select("b.election", "b.district", "sign", F.explode(pair).alias("v"))
-            .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "sign")
-            .groupBy(*VOTE_KEY).agg(F.sum("sign").cast("int").alias("sign")))
+    return reader.parquet(source).filter(F.col("kind") == kind).dropDuplicates(["event_id"])
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def sealed(key: bytes) -> Column:
+    """The choices of a ballot, encrypted."""
+    choices = F.to_json(F.struct("candidate", "party", "first_invalid", "second_invalid"))
+    return F.aes_encrypt(F.rpad(choices, _PADDED, " "), F.lit(key), F.lit("GCM"))
 
 
-def run_intake(spark: SparkSession, source: str, tables, out: str,
+def vote_changes(decisions: DataFrame, key: bytes) -> DataFrame:
+    """Votes cast and taken back by ``decisions``, as signed counts (``COUNTS``): the
+    two votes of one ballot never stand together."""
+    choices = F.from_json(F.aes_decrypt("content", F.lit(key), F.lit("GCM")).cast("string"), CHOICES)
+    ballots = decisions.filter("won != 0").select("election", "district", "won", choices.alias("b"))
+    pair = F.array(
+        F.struct(F.lit("first").alias("kind"), F.coalesce("b.first_invalid", F.lit(False)).alias("is_invalid"),
+                 F.col("b.candidate").alias("choice")),
+        F.struct(F.lit("second").alias("kind"), F.coalesce("b.second_invalid", F.lit(False)).alias("is_invalid"),
+                 F.col("b.party").cast("long").alias("choice")))
+    return (ballots.select("election", "district", "won", F.explode(pair).alias("v"))
+            .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "won")
+            .groupBy("kind", "election", "district", "is_invalid", "choice").agg(F.sum("won").alias("votes")))
+
+
+def run_intake(spark: SparkSession, source: str, tables, out: str, key: bytes,
                max_files: int | None = None,
                on_batch: Callable[[int], None] | None = None) -> None:
     """Run the intake over everything available in ``source`` and stop.
 
-    ``out`` receives ``votes`` (signed counts per vote group: no token, time or
-    event id), ``quarantine`` (rejected ballots with reason), ``refused``
-    (extra ballots refused per spent token), the spent-token log ``spent``
-    (bucketed by token hash) and ``checkpoint``. ``on_batch(batch_id)`` runs
-    after each batch is stored.
-    """
-    claims = token_claims(read_events(spark, source, max_files), tables.tokens,
-                          tables.candidacies_unique, tables.list_entries, tables.districts)
+    ``key`` (16, 24 or 32 bytes) seals the choices; a run that continues an earlier
+    one with the same ``out`` needs the same key. ``out`` receives ``votes`` (the
+    changes of each batch), ``counts`` (all votes after each batch), ``quarantine``
+    (every refused ballot with its reason) and ``checkpoint``.
+    ``on_batch(batch_id)`` runs after each batch is stored."""
+    checked = validate_ballots(read_events(spark, source, "ballot", max_files), tables.tokens,
+                               tables.candidacies_unique, tables.list_entries, tables.districts)
+    # Ballots that fail a check claim nothing; those without a token are dealt by event.
+    token = F.md5(F.coalesce("token", F.col("event_id").cast("string")))
+    half = lambda start: F.conv(F.substring(token, start, 15), 16, 10).cast("long")
+    events = checked.select(
+        half(1).alias("key1"), half(16).alias("key2"), F.unix_micros("submitted_at").alias("at"), "event_id",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("election", "district")),
+        F.when(F.col("reason").isNull(), sealed(key)).alias("content"), "reason")
+    decisions = first_claims(events, "token_spent", _SEALED)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        spent_path = f"{out}/spent"
-        before = None
-        if batch_id > 0:
-            try:
-                before = (spark.read.parquet(spent_path)
-                          .filter(F.col("batch_id") < batch_id))
-            except Exception:  # no token spent yet
-                before = None
-        votes, quarantine, log, refused = resolve_claims(batch, before)
-        (log.repartition(SPENT_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{spent_path}/batch_id={batch_id}"))
-        _write_batch(votes, f"{out}/votes", batch_id)
-        _write_batch(quarantine, f"{out}/quarantine", batch_id)
-        _write_batch(refused, f"{out}/refused", batch_id)
+        known = F.col("reason") != "unknown_token"
+        (batch.filter("refused = 1").select(
+            "event_id", F.timestamp_micros("at").alias("submitted_at"),
+            *(F.when(known, F.col(c)).alias(c) for c in ("election", "district")), "reason")
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        votes = f"{out}/votes/batch_id={batch_id}"
+        vote_changes(batch, key).write.mode("overwrite").parquet(votes)
         batch.unpersist()
+        advance(spark.read.schema(COUNTS).parquet(votes), f"{out}/counts", batch_id, ["votes"])
         if on_batch is not None:
             on_batch(batch_id)
 
-    (claims.writeStream.outputMode("update").foreachBatch(sink)
-     .option("checkpointLocation", f"{out}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-
-
-def net_votes(spark: SparkSession, out: str, upto: int | None = None,
-              zeros: bool = False) -> DataFrame:
-    """Net counts per vote group (kind, election, district, is_invalid,
-    choice) from the signed counts of batches up to ``upto``. Groups that have
-    fallen to zero are left out unless ``zeros`` asks for them."""
-    votes = spark.read.schema(VOTE_SCHEMA + ", batch_id long").parquet(f"{out}/votes")
-    if upto is not None:
-        votes = votes.filter(F.col("batch_id") <= upto)
-    counts = votes.groupBy(*VOTE_KEY).agg(F.sum("sign").cast("long").alias("votes"))
-    return counts if zeros else counts.filter(F.col("votes") > 0)
-
-
-# ---------------------------------------------------------------- check-ins
-
-def run_admissions(spark: SparkSession, source: str, voters: DataFrame, out: str,
-                   max_files: int | None = None) -> None:
-    """Admitted check-ins per (election, district of the voter), as deltas
-    per micro-batch in ``admitted/batch_id=N``.
-
-    Check-ins passing the roll checks are grouped by (voter, election) in the
-    state store; a group first seen in this micro-batch is a new admission,
-    later check-ins of the same voter are repeats and count nothing.
-    """
-    check_ins = read_events(spark, source, max_files).filter(F.col("kind") == "check_in")
-    ok = check_static(check_ins, voters).filter(F.col("reason").isNull())
-    groups = (ok.withColumn("arrived", F.current_timestamp())
-              .groupBy("voter", "election")
-              .agg(F.min("arrived").alias("first"), F.max("arrived").alias("last"),
-                   F.max("voter_district").alias("district")))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(F.col("first") == F.col("last"))
-        _write_batch(new.groupBy("election", "district")
-                     .agg(F.count(F.lit(1)).alias("admitted")), f"{out}/admitted", batch_id)
-
-    (groups.writeStream.outputMode("update").foreachBatch(sink)
+    (decisions.writeStream.outputMode("update").foreachBatch(sink)
      .option("checkpointLocation", f"{out}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def admitted_counts(spark: SparkSession, out: str) -> DataFrame:
-    deltas = spark.read.schema("election int, district int, admitted long, batch_id long") \
-        .parquet(f"{out}/admitted")
-    return deltas.groupBy("election", "district").agg(F.sum("admitted").alias("admitted"))
+def net_votes(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame:
+    """Accepted votes per group after a batch, or after the last one."""
+    counts = (latest(spark, f"{out}/counts", COUNTS) if batch_id is None else
+              spark.read.schema(COUNTS).parquet(f"{out}/counts/batch_id={batch_id}"))
+    return counts.filter("votes > 0").select(*VOTE_KEY, "votes")

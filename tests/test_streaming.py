@@ -1,81 +1,94 @@
-"""The intake stream across a restart, with events arriving in several files."""
+"""The intake and check-in streams: restarts, any order of arrival, and secrecy."""
 
-import pyarrow.compute as pc
+import glob
+import random
+
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
 
 from seatwise import jobs
 from seatwise.plans import intake
 from seatwise.sources.tables import Tables
 from seatwise.streaming import intake as live
-from tests.compare import data_dir, multiset
+from seatwise.streaming import register
+from tests.compare import data_dir, diff, multiset
+
+KEY = b"made up for this test, 32 bytes."
+
 
+@pytest.fixture(params=["as sent", "latest first", "shuffled"])
+def files(request, tmp_path):
+    """The events in six files that arrive one by one; exact copies that arrive
+    in another file too."""
+    table = pq.read_table(f"{data_dir('sf0.001')}/intake_events.parquet")
+    if request.param == "latest first":
+        table = table.sort_by([("submitted_at", "descending")])
+    elif request.param == "shuffled":
+        rows = random.Random(4).sample(range(table.num_rows), table.num_rows)
+        table = table.take(rows)
+    size, out = -(-table.num_rows // 6), []
+    for k in range(6):
+        out.append(tmp_path / f"part-{k}.parquet")
+        pq.write_table(pa.concat_tables([table.slice(k * size, size), table.slice(0, 20)]), out[-1])
+    return out
 
-def _split(src: str, folder, parts: int) -> list[str]:
-    """The event file cut into parts in arrival (file) order."""
-    table = pq.read_table(src)
-    size = (table.num_rows + parts - 1) // parts
-    paths = []
-    for i in range(parts):
-        p = folder / f"part-{i:02d}.parquet"
-        pq.write_table(table.slice(i * size, size), p)
-        paths.append(p)
-    return paths
 
+def deliver(files, folder, run):
+    """Three files, a run, the others, a restart, and a run with nothing new."""
+    folder.mkdir()
+    for part in (files[:3], files[3:], []):
+        for f in part:
+            f.rename(folder / f.name)
+        run(str(folder))
 
-def test_restart_neither_loses_nor_repeats_votes(spark, tmp_path):
-    path = data_dir("sf0.01")
+
+def test_intake(spark, files, tmp_path):
+    path, out = data_dir("sf0.001"), str(tmp_path / "out")
     t = Tables(spark, path)
-    staged = tmp_path / "staged"
-    staged.mkdir()
-    parts = _split(f"{path}/intake_events.parquet", staged, 4)
-    source = tmp_path / "source"
-    source.mkdir()
-    out = str(tmp_path / "out")
-    # First run sees half of the files, one per micro-batch.
-    for p in parts[:2]:
-        p.rename(source / p.name)
-    live.run_intake(spark, str(source), t, out, max_files=1)
-    # The terminals deliver the rest; the query restarts from its checkpoint.
-    for p in parts[2:]:
-        p.rename(source / p.name)
-    live.run_intake(spark, str(source), t, out, max_files=1)
-    # A replayed run with nothing new changes nothing.
-    live.run_intake(spark, str(source), t, out, max_files=1)
-    streamed = live.net_votes(spark, out).collect()
-    batch = (jobs.redeem_ballots(spark, path).groupBy(*intake.VOTE_KEY).count()
-             .withColumnRenamed("count", "votes").collect())
-    assert multiset(streamed) == multiset(batch)
-
-
-def test_late_earlier_ballot_takes_the_token_over(spark, tmp_path):
-    path = data_dir("sf0.01")
+    deliver(files, tmp_path / "source",
+            lambda source: live.run_intake(spark, source, t, out, KEY, max_files=1))
+    batch = jobs.redeem_ballots(spark, path).groupBy(*intake.VOTE_KEY).count().collect()
+    got = live.net_votes(spark, out).collect()
+    assert multiset(got) == multiset(batch), diff(got, batch)
+    refused = spark.read.parquet(f"{out}/quarantine")
+    ballots = intake.events_once(t.intake_events, "ballot").count()
+    assert refused.count() == refused.select("event_id").distinct().count() == ballots - sum(r["count"] for r in batch) / 2
+    checked = {r.event_id: r.reason or "token_spent" for r in jobs.validate_ballots(spark, path).collect()}
+    assert all(checked[r.event_id] == r.reason for r in refused.collect())
+
+
+def test_nothing_stored_shows_a_choice_beside_a_token_or_event(spark, tmp_path):
+    path, out = data_dir("sf0.001"), str(tmp_path / "out")
+    jobs.ballot_intake(spark, path, out, KEY)
+    tables = {f.removeprefix(out).split("/")[1] for f in glob.glob(f"{out}/*/batch_id=*")}
+    assert tables == {"votes", "counts", "quarantine"}
+    for name in tables:
+        columns = set(spark.read.parquet(f"{out}/{name}").columns)
+        assert not columns & {"event_id", "submitted_at", "token"} or not columns & {"choice", "candidate", "party", "content"}
+    # the state store holds choices beside tokens, but none that can be read
+    stored = b"".join(open(f, "rb").read() for f in glob.glob(f"{out}/checkpoint/**", recursive=True, include_hidden=True)
+                      if not f.endswith("/") and glob.os.path.isfile(f))
+    assert stored and b"second_invalid" not in stored
+    with pytest.raises(ValueError, match="key"):
+        jobs.ballot_intake(spark, path, out)
+
+
+def test_check_in(spark, files, tmp_path):
+    path, out = data_dir("sf0.001"), str(tmp_path / "out")
     t = Tables(spark, path)
-    events = t.intake_events.filter("kind = 'ballot'")
-    accepted, _ = intake.redeem_ballots(intake.events_once(events, "ballot"), t.tokens,
-                                        t.candidacies_unique, t.list_entries, t.districts)
-    reused = accepted.join(
-        intake.events_once(events, "ballot").selectExpr("rtrim(token) AS token", "event_id AS e2"),
-        "token").filter("e2 != event_id").select("token").distinct().limit(20)
-    # Deliver every ballot of these tokens in reverse time order, one file each.
-    once = intake.events_once(events, "ballot")
-    ids = [r.event_id for r in once.join(reused, F.rtrim(once.token) == reused.token, "left_semi")
-           .orderBy(F.col("submitted_at").desc()).select("event_id").collect()]
-    assert len(ids) >= 2
-    table = pq.read_table(f"{path}/intake_events.parquet")
-    source = tmp_path / "source"
-    source.mkdir()
-    for i, event in enumerate(ids):
-        row = table.filter(pc.equal(table["event_id"], event)).slice(0, 1)
-        pq.write_table(row, source / f"part-{i:03d}.parquet")
-    out = str(tmp_path / "out")
-    live.run_intake(spark, str(source), t, out, max_files=1)
-    streamed = live.net_votes(spark, out).collect()
-    ballots = spark.read.parquet(str(source))
-    acc, _ = intake.redeem_ballots(ballots, t.tokens, t.candidacies_unique, t.list_entries,
-                                   t.districts)
-    batch = intake.vote_rows(acc).groupBy(*intake.VOTE_KEY).count().withColumnRenamed(
-        "count", "votes").collect()
-    assert multiset(streamed) == multiset(batch)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert quarantine.filter("reason = 'token_spent'").count() > 0
+    deliver(files, tmp_path / "source",
+            lambda source: register.run_check_in(spark, source, t.voters, out, max_files=1))
+    batch = intake.voter_check_in(intake.events_once(t.intake_events, "check_in"), t.voters).collect()
+    got = register.decisions(spark, out).collect()
+    assert multiset(got) == multiset(batch), diff(got, batch)
+    whole = jobs.participation_register(spark, path).collect()
+    got = register.participation(spark, out, t.voters).collect()
+    assert multiset(got) == multiset(whole), diff(got, whole)
+
+
+def test_turnout_is_published_after_each_batch(spark, tmp_path):
+    path, out = data_dir("sf0.001"), str(tmp_path / "out")
+    last = jobs.live_turnout_stream(spark, path, out).collect()
+    published = spark.read.parquet(f"{out}/turnout").drop("batch_id").collect()
+    assert multiset(published) == multiset(last) and sum(r.admitted for r in last) > 0
