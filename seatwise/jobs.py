@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.tokens import random_token
-from seatwise.operators import ids
 from seatwise.operators.expand import expand_counts
 from seatwise.plans import intake, reports, seats, tallies
 from seatwise.plans.selection import Counts, OfElection, Selected
 from seatwise.plans.store import TallyStore
 from seatwise.session import run_folder
 from seatwise.sources import nominations, published
+from seatwise.sources.loads import LoadTarget, load_id
 from seatwise.sources.integrity import integrity_report as _integrity
 from seatwise.sources.tables import Tables, table_path
 from seatwise.streaming import intake as live
@@ -606,59 +606,65 @@ def polling_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 
+def _target(spark: SparkSession, extract: DataFrame, out: str | None, load: str | None,
+            job: str) -> LoadTarget:
+    return LoadTarget(spark, out or run_folder(spark, job), load or load_id(extract))
 
-def nomination_load(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load the nomination extract: new parties and candidates, party lists,
-    candidacies, list entries and rejected rows are written below ``out``.
+
+def nomination_load(spark: SparkSession, path: str, out: str | None = None,
+                    load: str | None = None) -> DataFrame:
+    """Load the nomination extract into the tables below ``out``: parties,
+    candidates, party_lists, candidacies and list_entries, and the rejected rows.
 
     The resolved rows are computed and written once; every output is derived
-    from them.
+    from them. ``load`` names the load, by default after the rows of the
+    extract; one that is run again replaces what it wrote.
     """
     t = Tables(spark, path)
-    out = out or run_folder(spark, "nominations")
-    rows = written(nominations.nomination_load(t.nominations, t.elections, t.districts,
-                                               t.parties, t.candidates, flags=True),
-                   f"{out}/rows")
-    (rows.filter("new_party").select(F.col("party_name").alias("name"), "party",
-                                     F.lit(None).cast("boolean").alias("is_minority"))
-     .distinct().write.mode("append").parquet(f"{out}/parties"))
-    (rows.filter("new_person").select("candidate", "first_name", "last_name",
-                                      F.col("birth").alias("birth_year"))
-     .distinct().write.mode("append").parquet(f"{out}/candidates"))
-    named = rows.filter((F.col("state_code") != "") & F.col("election").isNotNull()
-                        & F.col("state").isNotNull() & (F.col("party_name") != ""))
-    lists = named.select("election", "state", "party_name", "party").distinct()
-    lists = written(ids.assign_ids(ids.with_max(lists, t.list_entries, "list_id"),
-                                   ["election", "state", "party_name"], F.col("_base"), "list_id")
-                    .drop("_base"), f"{out}/party_lists")
+    to = _target(spark, t.nominations, out, load, "nominations")
+    for table, start in (("candidacies", t.candidacies), ("list_entries", t.list_entries)):
+        to.known(table, start)
+    rows = to.replace("rows", nominations.nomination_load(
+        t.nominations, t.elections, t.districts, to.known("parties", t.parties),
+        to.known("candidates", t.candidates), flags=True))
+    to.add("parties", rows.filter("new_party").select(
+        "party", F.col("party_name").alias("name"), F.lit(None).cast("boolean").alias("is_minority")).distinct())
+    to.add("candidates", rows.filter("new_person").select(
+        "candidate", "first_name", "last_name", F.col("birth").alias("birth_year")).distinct())
+    given = t.list_entries.select("list_id", *nominations.LIST_KEY).distinct()
+    to.add("party_lists", nominations.new_lists(rows, to.known("party_lists", given)))
+    lists = to.known("party_lists", given).groupBy(*nominations.LIST_KEY).agg(F.min("list_id").alias("list_id"))
     ok = rows.filter(F.col("status") == "ok")
-    (ok.filter(F.col("district") != "")
-     .select("election", "candidate", F.col("district_id").alias("district"), "party")
-     .distinct().write.mode("append").parquet(f"{out}/candidacies"))
-    (ok.filter((F.col("list_position") != "") & (F.col("party_name") != "")
-               & (F.col("state_code") != ""))
-     .join(lists.select("election", "state", "party_name", "list_id"),
-           ["election", "state", "party_name"])
-     .select("list_id", "election", "state", "party", "candidate",
-             F.col("list_position").try_cast("int").alias("position"))
-     .distinct().write.mode("append").parquet(f"{out}/list_entries"))
-    (rows.filter(F.col("status") != "ok").select(*nominations.NOMINATION_COLUMNS)
-     .write.mode("append").parquet(f"{out}/rejected"))
+    to.replace("candidacies", ok.filter(F.col("district") != "").select(
+        "election", "candidate", F.col("district_id").alias("district"), "party").distinct())
+    to.replace("list_entries", ok.filter((F.col("list_position") != "") & (F.col("party_name") != "")
+                                         & (F.col("state_code") != ""))
+               .join(lists, nominations.LIST_KEY)
+               .select("list_id", "election", "state", "party", "candidate",
+                       F.col("list_position").try_cast("int").alias("position")).distinct())
+    to.replace("rejected", rows.filter(F.col("status") != "ok").select(*nominations.NOMINATION_COLUMNS))
     return rows.select(*nominations.NOMINATION_COLUMNS)
 
 
-def load_parties(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def load_parties(spark: SparkSession, path: str, out: str | None = None,
+                 load: str | None = None) -> DataFrame:
+    """Add the unknown parties of the nomination extract to the party table
+    below ``out``, and return them."""
     t = Tables(spark, path)
-    out = out or run_folder(spark, "parties")
-    return written(nominations.new_parties(t.nominations, t.parties), f"{out}/parties")
+    to = _target(spark, t.nominations, out, load, "parties")
+    fresh = to.replace("new_parties", nominations.new_parties(t.nominations, to.known("parties", t.parties)))
+    to.add("parties", fresh)
+    return fresh
 
 
-def resolve_candidates(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def resolve_candidates(spark: SparkSession, path: str, out: str | None = None,
+                       load: str | None = None) -> DataFrame:
+    """Add the unknown people of the nomination extract to the candidate table below ``out``."""
     t = Tables(spark, path)
-    out = out or run_folder(spark, "candidates")
-    rows = written(nominations.resolve_candidates(t.nominations, t.candidates), f"{out}/resolved")
-    (rows.filter("is_new").select("candidate", "first_name", "last_name", "birth_year")
-     .write.mode("append").parquet(f"{out}/candidates"))
+    to = _target(spark, t.nominations, out, load, "candidates")
+    rows = to.replace("resolved", nominations.resolve_candidates(t.nominations,
+                                                                 to.known("candidates", t.candidates)))
+    to.add("candidates", rows.filter("is_new").select("candidate", "first_name", "last_name", "birth_year"))
     return rows
 
 

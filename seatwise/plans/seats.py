@@ -226,8 +226,9 @@ class Allocation:
         reason = (F.when((F.col("T") > 0) & (F.col("V") * 100 >= F.col("T") * pct), "votes")
                   .when(F.col("W") >= min_wins, "districts")
                   .when(F.coalesce("minority", F.lit(False)), "minority"))
-        # Party 0 (the dummy) counts in the total but never qualifies.
-        rows = rows.filter(F.col("party") != 0)
+        # Party 0 (the dummy) counts in the total but never qualifies, nor does
+        # anyone in an election without valid second votes.
+        rows = rows.filter((F.col("party") != 0) & (F.col("T") > 0))
         return self._keep(rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
                           .select(*self.by, "state", "party", "votes", "mandates", "V", "reason"),
                           "base")
@@ -427,7 +428,7 @@ def elected_members(winners: DataFrame, lseats: DataFrame, remaining: DataFrame)
     both = district.unionByName(listed)
     # A person on lists of two states is seated once, from the lowest state.
     w = Window.partitionBy("election", "candidate").orderBy(
-        F.when(F.col("seat") == "district", 0).otherwise(1), "state")
+        F.when(F.col("seat") == "district", 0).otherwise(1), "state", "party", "district")
     return (both.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .drop("_r"))
 

@@ -114,6 +114,18 @@ def resolve_candidates(nominations: DataFrame, candidates: DataFrame) -> DataFra
                                          "is_new")
 
 
+LIST_KEY = ["election", "state", "party"]
+
+
+def new_lists(rows: DataFrame, party_lists: DataFrame) -> DataFrame:
+    """Party lists that resolved nomination rows name and ``party_lists`` doesn't
+    know, with new ids above the known ones."""
+    named = rows.filter((F.col("state_code") != "") & F.col("election").isNotNull()
+                        & F.col("state").isNotNull() & F.col("party").isNotNull()).select(*LIST_KEY).distinct()
+    fresh = with_max(named.join(party_lists, LIST_KEY, "left_anti"), party_lists, "list_id")
+    return assign_ids(fresh, LIST_KEY, F.col("_base"), "list_id").select(*party_lists.columns)
+
+
 NOMINATION_COLUMNS = ["last_name", "first_name", "birth_year", "district", "party_name",
                       "election_date", "list_position", "state_code", "status", "election",
                       "state", "candidate", "party"]
@@ -131,7 +143,8 @@ def nomination_load(nominations: DataFrame, elections: DataFrame, districts: Dat
     fresh = new_parties(nominations, parties)
     named = lambda df, new: df.select(F.col("name").alias("_pname"), F.col("party").alias("_party"),
                                       F.lit(new).alias("new_party"))
-    party_ids = named(parties, False).unionByName(named(fresh, True))
+    once = parties.groupBy("name").agg(F.min("party").alias("party"))
+    party_ids = named(once, False).unionByName(named(fresh, True))
     people = resolve_candidates(nominations, candidates).select(
         "first_name", "last_name", F.col("birth_year").alias("birth"), "candidate",
         F.col("is_new").alias("new_person"))

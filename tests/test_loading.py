@@ -194,3 +194,52 @@ def test_dirty_nominations(spark):
 def test_quoted_line_break(spark, tmp_path):
     (tmp_path / "x.csv").write_text('a,b\n"one\ntwo",3\n')
     assert [tuple(r) for r in read_extract(spark, str(tmp_path / "x.csv"), ["a", "b"]).collect()] == [("one\ntwo", "3")]
+
+
+def _folder(tmp_path, name, edit):
+    """The smallest tables with their nominations changed by ``edit``."""
+    src, out = data_dir("sf0.001"), tmp_path / name
+    out.mkdir()
+    for t in ["elections", "districts", "parties", "candidates", "candidacies", "list_entries", "nominations"]:
+        table = pq.read_table(f"{src}/{t}.parquet")
+        if t == "nominations":
+            table = pa.Table.from_pylist([edit(r) for r in table.to_pylist()], schema=table.schema)
+        pq.write_table(table, out / f"{t}.parquet")
+    return str(out)
+
+
+def test_loads_can_be_repeated_and_follow_each_other(spark, tmp_path):
+    # the second extract is made up for the test: other people for other parties
+    one = _folder(tmp_path, "one", lambda r: r)
+    two = _folder(tmp_path, "two", lambda r: r | {"last_name": f"New {r['last_name']}", "party": r["party"] and f"Q{r['party']}"})
+    out = str(tmp_path / "out")
+
+    def tables():
+        return {t: sorted(map(str, spark.read.parquet(f"{out}/{t}").drop("load").collect()))
+                for t in ("parties", "candidates", "party_lists", "candidacies", "list_entries")}
+
+    jobs.nomination_load(spark, one, out)
+    first = tables()
+    jobs.nomination_load(spark, one, out)
+    assert tables() == first
+    jobs.nomination_load(spark, two, out)
+    both = tables()
+    jobs.nomination_load(spark, one, out)
+    jobs.nomination_load(spark, two, out)
+    assert tables() == both
+    for table, key in (("parties", "party"), ("candidates", "candidate"), ("party_lists", "list_id")):
+        ids = [r[0] for r in spark.read.parquet(f"{out}/{table}").select(key).collect()]
+        assert len(set(ids)) == len(ids) > len(first[table])
+
+
+def test_parties_with_one_name_count_once(spark):
+    """Two parties made up for the test share a name."""
+    names = ["last_name", "first_name", "birth_year", "district", "party", "election_date", "list_position", "state_code"]
+    raw = spark.createDataFrame([("A", "B", "1980", "1", "P", "2030-01-06", "", "")], names)
+    elections = spark.createDataFrame([(4, dt.date(2030, 1, 6))], "election int, date date")
+    districts = spark.createDataFrame([(1, "D", 1, "X", "XX")],
+                                      "district int, name string, state int, state_name string, state_code string")
+    parties = spark.createDataFrame([(7, "P", None), (3, "P", None)], "party int, name string, is_minority boolean")
+    people = spark.createDataFrame([], "candidate long, first_name string, last_name string, birth_year smallint")
+    rows = nominations.nomination_load(raw, elections, districts, parties, people).collect()
+    assert [r.party for r in rows] == [3]
