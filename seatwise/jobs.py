@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.tokens import random_token
 from seatwise.operators.expand import expand_counts
-from seatwise.plans import intake, reports, seats, tallies
+from seatwise.plans import documents, intake, reports, seats, tallies
 from seatwise.plans.selection import Counts, OfElection, Selected
 from seatwise.plans.store import TallyStore
 from seatwise.session import run_folder
@@ -42,9 +42,11 @@ def written(df: DataFrame, path: str) -> DataFrame:
 
 def _allocation(spark: SparkSession, t: Tables, listed_only: bool = False,
                 scenarios=None, keep: tuple[str, ...] = ("base",), store: str | None = None,
-                election: int | None = None) -> seats.Allocation:
-    """The seat chain over all elections or one, from raw votes or a store."""
-    only = lambda df: df if election is None else df.filter(F.col("election") == election)
+                election: int | None = None, previous: bool = False) -> seats.Allocation:
+    """The seat chain over all elections or one (with ``previous``, the one before
+    too), from raw votes or a store."""
+    only = lambda df: df if election is None else df.filter(
+        F.col("election").isin([election - previous, election]))
     if store is None:
         folder = run_folder(spark, "tallies")
         s = TallyStore(spark, folder).refresh(only(t.first_votes), only(t.second_votes), t.voters,
@@ -364,6 +366,51 @@ def district_report_raw(spark: SparkSession, path: str, election: int | None = N
     return out if election is None else out.filter(F.col("election") == election)
 
 
+def district_report_json(spark: SparkSession, path: str, out: str | None = None,
+                         **of: Unpack[Selected]) -> DataFrame:
+    """District reports as JSON documents, also written as text, one folder per election."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "district_documents")
+    made = written(documents.district_documents(district_report(spark, path, **of), t.candidates, t.parties),
+                   f"{out}/table")
+    made.select("election", "json").write.mode("overwrite").partitionBy("election").text(f"{out}/json")
+    return made
+
+
+def results_pages(spark: SparkSession, path: str, out: str | None = None,
+                  **of: Unpack[OfElection]) -> DataFrame:
+    """All national results pages, built from one store of tallies and also
+    written as one JSON document per election and page."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "results_pages")
+    of = {"store": of.get("store") or stored_tallies(spark, path), "election": of.get("election")}
+    who = t.candidates.groupBy("candidate").agg(F.min(F.struct("first_name", "last_name")).alias("who"))
+    races = closest_races(spark, path, **of).join(who, "candidate", "left").select(
+        "election", "party", "rank", "district", "candidate", "margin", "outcome", "who.first_name", "who.last_name")
+    a = _allocation(spark, t, keep=("winners", "base", "initial"), **of)
+    overhang = reports.overhang_report(seats.overhang_seats(a.direct, a.initial), t.districts, t.parties)
+    made = written(documents.results_pages(total_votes(spark, path, **of), {
+        "composition": (seat_composition(spark, path, **of), ["name", "party"]),
+        "shares": (national_vote_shares(spark, path, **of), ["position"]),
+        "members": (reports.member_roster(_elected(t, a), t.candidates), ["last_name", "candidate"]),
+        "districts": (district_overview(spark, path, **of), ["district"]),
+        "parties": (parties_with_votes(spark, path, **of), ["name", "party"]),
+        "closest": (races, ["party", "rank"]),
+        "overhang": (overhang, ["state_name", "state", "party"])}), f"{out}/table")
+    made.write.mode("overwrite").partitionBy("election", "page").text(f"{out}/json")
+    return made
+
+
+def election_comparison(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    """National result of every party against the previous election."""
+    t = Tables(spark, path)
+    a = _allocation(spark, t, keep=("winners", "base", "initial", "seated"), previous=True, **of)
+    now = written(reports.national_results(a.party_votes, a.winners, a.seats, a.minimum,
+                                           seats.overhang_seats(a.direct, a.initial)),
+                  f"{run_folder(spark, 'comparison')}/results")
+    return Counts(spark, path, **of).only(reports.election_comparison(now, t.parties))
+
+
 def report_series_json(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Chart series as JSON text, also written as files, one folder per election."""
     t = Tables(spark, path)

@@ -372,6 +372,35 @@ def member_roster(elected: DataFrame, candidates: DataFrame) -> DataFrame:
                     "district"))
 
 
+def national_results(party_votes_df: DataFrame, winners: DataFrame, seats: DataFrame,
+                     minimum: DataFrame, overhang: DataFrame) -> DataFrame:
+    """Votes, districts won, overhang, levelling seats and seats of each party."""
+    key = ["election", "party"]
+    won = winners.filter("party is not null").groupBy(*key).agg(F.count("*").alias("districts"))
+    over = overhang.groupBy(*key).agg(F.sum("overhang").alias("overhang"))
+    rows = (party_votes_df.join(won, key, "full").join(seats.select(*key, "seats"), key, "full")
+            .join(minimum, key, "left").join(over, key, "left")
+            .fillna(0, ["votes", "districts", "overhang", "min_seats"]))
+    levelling = F.coalesce(F.col("seats") - F.col("min_seats"), F.lit(0))
+    return rows.select(*key, "votes", F.sum("votes").over(Window.partitionBy("election")).alias("total"),
+                       F.col("districts").cast("int").alias("districts"), F.col("overhang").cast("int").alias("overhang"),
+                       levelling.cast("int").alias("levelling"), F.coalesce("seats", F.lit(0)).alias("seats"))
+
+
+def election_comparison(results: DataFrame, parties: DataFrame) -> DataFrame:
+    """``national_results`` with the change since the election before."""
+    before = results.select((F.col("election") + 1).alias("election"), "party", F.col("votes").alias("_v"),
+                            F.col("total").alias("_t"), F.col("seats").alias("_s"))
+    held = before.select("election", F.lit(True).alias("_held")).distinct()
+    names = F.broadcast(parties.groupBy("party").agg(F.min("name").alias("name")))
+    rows = results.join(before, ["election", "party"], "left").join(held, "election", "left").join(names, "party", "left")
+    return rows.select(
+        "election", "party", "name", "votes", percent(F.col("votes"), F.col("total")).alias("share"),
+        F.when(F.col("_v") > 0, percent_change(F.col("votes"), F.col("total"), F.col("_v"), F.col("_t"))).alias("share_change"),
+        "districts", "overhang", "levelling", "seats",
+        F.when(F.col("_held"), F.col("seats") - F.coalesce("_s", F.lit(0))).cast("int").alias("seats_change"))
+
+
 def overhang_report(overhang: DataFrame, districts: DataFrame, parties: DataFrame) -> DataFrame:
     states = F.broadcast(districts.groupBy("state").agg(F.min("state_name").alias("state_name")))
     names = F.broadcast(parties.select("party", F.col("name").alias("party_name")))
