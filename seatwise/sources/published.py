@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.exact import idiv
+from seatwise.operators.expand import expand_counts
+from seatwise.sources.extracts import store_by_election
 
 
 def unpivot_results(wide: DataFrame, parties: DataFrame, id_cols: list[str] | None = None,
@@ -30,7 +32,7 @@ def unpivot_results(wide: DataFrame, parties: DataFrame, id_cols: list[str] | No
             .select(*id_cols, name.alias("name"),
                     F.when(F.col("column").endswith("_S1"), "first").otherwise("second")
                     .alias("kind"), votes.alias("votes")))
-    known = F.broadcast(parties.select("name", F.col("party").alias("_party")))
+    known = F.broadcast(parties.groupBy("name").agg(F.min("party").alias("_party")))
     rows = rows.join(known, "name", "left")
     is_invalid = F.col("name") == "Invalid"
     party = (F.when(is_invalid | (F.col("name") == others), F.lit(None).cast("int"))
@@ -39,6 +41,55 @@ def unpivot_results(wide: DataFrame, parties: DataFrame, id_cols: list[str] | No
                        party.alias("party"), "votes")
 
 
+def read_sheets(spark: SparkSession, sheets: dict[int, str], parties: DataFrame) -> DataFrame:
+    """Published result sheets, one path of comma-separated text for each election,
+    as the long counts of :func:`unpivot_results` with their election.
+
+    The columns may differ from sheet to sheet: each one's header says what they
+    hold. A cell that is neither blank nor a count stops the load."""
+    rows = None
+    for election, path in sheets.items():
+        sheet = spark.read.csv(path, header=True, quote='"', escape='"', encoding="UTF-8")
+        cells = [F.col(f"`{c}`") for c in sheet.columns]
+        wrong = sum(((F.trim(c) != "") & F.trim(c).try_cast("long").isNull()).cast("int") for c in map(
+            lambda c: F.coalesce(c, F.lit("")), cells))
+        sheet = sheet.filter(F.when(wrong == 0, True).otherwise(F.raise_error(F.concat(
+            F.lit(f"election {election}: a cell is no count, district "), F.coalesce("district", F.lit("?"))))))
+        long = unpivot_results(sheet, parties).select(
+            F.lit(election).alias("election"), F.col("district").cast("int").alias("district"), "kind",
+            "is_invalid", "name", "party", "votes")
+        rows = long if rows is None else rows.unionByName(long)
+    return rows
+
+
+def assign_votes(counts: DataFrame, candidacies: DataFrame, parties: DataFrame,
+                 others: str = "Others") -> DataFrame:
+    """Votes per (election, district, kind, is_invalid, choice) from the counts of
+    :func:`read_sheets`. A party's first votes go to its candidate in the district
+    and 'others' evenly to the independents there; votes that belong to nobody go
+    to choice 0, so none is lost."""
+    key = ["election", "district"]
+    named = F.broadcast(parties.select("party", "name"))
+    standing = candidacies.join(named, "party").groupBy(*key, "name").agg(F.min("candidate").alias("_candidate"))
+    first = (F.col("kind") == "first") & ~F.col("is_invalid")
+    rest = counts.filter(first & (F.col("name") == others)).groupBy(*key).agg(F.sum("votes").alias("others"))
+    shared = split_residual(rest, candidacies).select(
+        *key, F.lit("first").alias("kind"), F.lit(False).alias("is_invalid"), F.col("candidate").alias("choice"), "votes")
+    choice = F.when(F.col("is_invalid"), 0).when(first, F.col("_candidate")).otherwise(F.col("party"))
+    direct = counts.filter(~(first & (F.col("name") == others))).join(standing, [*key, "name"], "left").select(
+        *key, "kind", "is_invalid", F.coalesce(choice, F.lit(0)).cast("long").alias("choice"), "votes")
+    return direct.unionByName(shared).groupBy(*key, "kind", "is_invalid", "choice").agg(
+        F.sum("votes").alias("votes")).filter("votes > 0")
+
+
+def store_votes(counts: DataFrame, out: str) -> None:
+    """The counts as the tables first_votes and second_votes, one row per vote."""
+    for kind, choice in (("first", "candidate"), ("second", "party")):
+        rows = expand_counts(counts.filter(F.col("kind") == kind), "votes")
+        store_by_election(rows.select("is_invalid", F.col("choice").cast("long" if kind == "first" else "int").alias(choice),
+                                      "district", "election"), f"{out}/{kind}_votes")
+
+
 def split_residual(others: DataFrame, candidacies: DataFrame) -> DataFrame:
     """Share each (election, district)'s 'others' count evenly among its
     independent candidates: floor(others / k) each, and one more for the

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatwise import jobs
 from seatwise.operators.ids import assign_ids, with_max
-from seatwise.sources import nominations
+from seatwise.sources import nominations, published
 from seatwise.sources.extracts import read_extract
 from tests.compare import data_dir
 
@@ -243,3 +243,24 @@ def test_parties_with_one_name_count_once(spark):
     people = spark.createDataFrame([], "candidate long, first_name string, last_name string, birth_year smallint")
     rows = nominations.nomination_load(raw, elections, districts, parties, people).collect()
     assert [r.party for r in rows] == [3]
+
+
+def test_published_sheets(spark, tmp_path):
+    """Sheets made up for the test, with other columns in each."""
+    (tmp_path / "1.csv").write_text('district,"A, B_S1",A_S1Prev,Others_S1,Valid_S1,"A, B_S2",Gone_S2,Invalid_S2\n7,5,9,7, 12 ,3,2,\n8,1,,2,3,,,4\n')
+    (tmp_path / "2.csv").write_text("Invalid_S1,district,C_S1\n6,7,4\n")
+    parties = spark.createDataFrame([(5, "A, B"), (2, "A, B"), (3, "C")], "party int, name string")
+    stand = spark.createDataFrame([(1, 11, 7, 5), (1, 10, 7, 2), (1, 21, 7, None), (1, 20, 7, None), (1, 22, 7, None)],
+                                  "election int, candidate long, district int, party int")
+    counts = published.read_sheets(spark, {1: str(tmp_path / "1.csv"), 2: str(tmp_path / "2.csv")}, parties)
+    votes = published.assign_votes(counts, stand, parties)
+    found = {tuple(r) for r in votes.collect()}
+    assert found == {
+        (1, 7, "first", False, 10, 5), (1, 7, "first", False, 20, 3), (1, 7, "first", False, 21, 2),
+        (1, 7, "first", False, 22, 2), (1, 7, "second", False, 2, 3), (1, 7, "second", False, 0, 2),
+        (1, 8, "first", False, 0, 3), (1, 8, "second", True, 0, 4), (2, 7, "first", True, 0, 6), (2, 7, "first", False, 0, 4)}
+    published.store_votes(votes, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out/first_votes")).filter("candidate = 20").count() == 3
+    (tmp_path / "3.csv").write_text("district,C_S1\n7,4x\n")
+    with pytest.raises(Exception, match="no count, district 7"):
+        published.read_sheets(spark, {3: str(tmp_path / "3.csv")}, parties).collect()
