@@ -153,7 +153,8 @@ def near_copies(documents: DataFrame, size: int = SHINGLE, shared: int = SHARED)
     sets = staged(found.where(linked).groupBy("same").agg(
         F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "sets")
     maybe = components(stars(sets)).withColumnRenamed("node", "doc_id")
-    groups = staged(maybe.join(documents.select("doc_id", "text"), "doc_id"), "groups")
+    # a merge join at any size: candidates grow with the documents, so they are never broadcast
+    groups = staged(maybe.join(documents.select("doc_id", "text").hint("merge"), "doc_id"), "groups")
     roots = components(compared(groups, size, shared)).withColumnRenamed("node", "doc_id")
     of = staged(sets.join(roots, "doc_id", "left").select("same", F.coalesce("root", "doc_id").alias("component_id")), "of")
     columns = ["doc_id", "n_shingles", "component_id"]
