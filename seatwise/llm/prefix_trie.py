@@ -130,13 +130,15 @@ def id_digests(members: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node, digest = None, None
         for batch in batches:
+            whole = []
             for *at, ids in zip(batch["conv_id"], batch["depth"], batch["ids"], strict=True):
                 if at == node:
                     digest.update(b"," + ids.encode())
                     continue
                 if node:
-                    yield pd.DataFrame([[*node, digest.hexdigest()]])
+                    whole.append((*node, digest.hexdigest()))
                 node, digest = at, sha256(ids.encode())
+            yield pd.DataFrame(whole, columns=[*NODE, "ends_sha256"])
         if node:
             yield pd.DataFrame([[*node, digest.hexdigest()]])
 
