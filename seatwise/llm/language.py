@@ -24,14 +24,16 @@ from seatwise.llm.compression import LEAD, compressed_lengths
 MAX_ROWS = 300  # labelled documents of each language that are learned from
 CONTENT_BYTES = 65_536  # of each dictionary
 FROM_ONE = 500  # bytes that one document gives to a dictionary at once
+TAKEN = 4  # such passages of a document at most, evenly from its whole text
 PIECE = 2_000  # bytes that are compressed at once
 MIN_MARGIN = 0.01  # of the best length, by which the runner-up must be longer
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # and numerals such as ½, which are taken out after it
 
 
 def _plain(text: str) -> bytes:
     """Lower-case words of letters; a word that repeats at once counts once."""
-    words = LETTERS.findall(text.lower())
+    words = [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in LETTERS.findall(text.lower())]
+    words = [w for w in words if w]
     return " ".join(w for w, before in zip(words, [None, *words], strict=False)
                     if w != before).encode("utf-8", "replace")
 
@@ -42,7 +44,7 @@ def fit(rows: list[tuple[str, str]]) -> dict[str, bytes]:
     Labelled documents may quote other languages. So first dictionaries judge
     the passages, and the final ones hold those that agree with their label."""
     passages = [(plain[i:i + FROM_ONE], lang) for text, lang in rows for plain in [_plain(text)]
-                for i in range(0, min(len(plain), 4 * FROM_ONE), FROM_ONE)]
+                for i in range(0, len(plain), max(FROM_ONE, -(-len(plain) // TAKEN)))]
     first = _contents(passages[::2])
     identify = identifier(first)
     agreed = [(p, lang) for p, lang in passages[1::2] if identify(p.decode("utf-8", "ignore"))[0] == lang]

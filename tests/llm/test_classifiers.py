@@ -63,7 +63,7 @@ def test_language_held_out():
     rows = [(text(rng, words), lang) for lang, words in tongues.items() for _ in range(50)]
     identify = language.identifier(language.fit(rows))
     assert all(identify(text(rng, words, 12))[0] == lang for lang, words in tongues.items() for _ in range(20))
-    assert identify(None) == identify("12 !") == ("und", 0.0, False)
+    assert identify(None) == identify("12 !") == identify("½ ² Ⅷ") == ("und", 0.0, False)
     assert language.identifier({})("word")[0] == "und"
 
 
