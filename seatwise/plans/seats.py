@@ -84,57 +84,6 @@ def direct_seats(winners: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("int").alias("mandates")))
 
 
-# ---------------------------------------------------------------- entry rule
-
-def _param(value) -> Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
-
-
-def qualified_parties(party_votes_df: DataFrame, winners: DataFrame, parties: DataFrame,
-                      pct=DEFAULT_PCT, min_wins=DEFAULT_MIN_WINS,
-                      scenarios: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Parties entering proportional allocation, with the rule that let them in.
-
-    With ``scenarios``, a list of (pct, min_wins) what-if rules, every
-    candidate row is repeated once per rule and ``pct`` and ``min_wins`` join
-    the output key.
-    """
-    keys = ["election"]
-    totals = party_votes_df.groupBy("election").agg(F.sum("votes").alias("total"))
-    wins = (winners.filter(F.col("party").isNotNull())
-            .groupBy("election", "party").agg(F.count(F.lit(1)).alias("wins")))
-    # Every election with votes paired with every minority party; the party
-    # side is one aggregated row listing the flagged ids.
-    minority_ids = (parties.filter(F.coalesce("is_minority", F.lit(False)))
-                    .agg(F.collect_set("party").alias("ids")))
-    minority = (totals.select("election")
-                .join(F.broadcast(minority_ids), how="inner")
-                .select("election", F.explode("ids").alias("party"))
-                .withColumn("minority", F.lit(True)))
-    cand = (party_votes_df.select("election", "party", "votes")
-            .join(wins, ["election", "party"], "full")
-            .join(minority, ["election", "party"], "full")
-            .join(totals, "election", "inner")
-            .filter(F.col("party") != 0))
-    if scenarios:
-        rules = F.array(*[F.struct(F.lit(int(p)).alias("pct"), F.lit(int(w)).alias("min_wins"))
-                          for p, w in scenarios])
-        cand = (cand.withColumn("_rule", F.explode(rules))
-                .withColumn("pct", F.col("_rule.pct"))
-                .withColumn("min_wins", F.col("_rule.min_wins")))
-        pct, min_wins = "pct", "min_wins"
-        keys = ["pct", "min_wins"] + keys
-    by_votes = (F.col("total") > 0) & (
-        F.coalesce(F.col("votes"), F.lit(0)) * 100 >= F.col("total") * _param(pct))
-    by_wins = F.coalesce(F.col("wins"), F.lit(0)) >= _param(min_wins)
-    by_minority = F.coalesce(F.col("minority"), F.lit(False))
-    return (cand.withColumn("reason", F.when(by_votes, "votes")
-                            .when(by_wins, "districts")
-                            .when(by_minority, "minority"))
-            .filter(F.col("reason").isNotNull())
-            .select(*keys, "party", "reason"))
-
-
 # ---------------------------------------------------------------- allocation
 
 NO_STATE = -1  # votes and wins of districts missing from the district table
@@ -324,55 +273,6 @@ def quotient_ranking(state_votes: DataFrame, by: list[str], max_k: int = 300) ->
     return quotient_table(state_votes, by + ["state"], "party", "votes", max_k)
 
 
-def minimum_seats(initial: DataFrame, direct_q: DataFrame, by: list[str]) -> DataFrame:
-    """Sum over states of max(initial seats, districts won), per qualified party."""
-    per_state = initial.join(direct_q, by + ["state", "party"], "full")
-    return (per_state.groupBy(*by, "party")
-            .agg(F.sum(F.greatest(F.coalesce("seats", F.lit(0)),
-                                  F.coalesce("mandates", F.lit(0)))).cast("int").alias("min_seats"))
-            .filter(F.col("min_seats") >= 1))
-
-
-def national_divisor(minimum: DataFrame, party_votes_df: DataFrame, by: list[str]) -> DataFrame:
-    """Smallest votes / (min_seats - 1/2) over parties, kept as the fraction
-    (bv, bm) of the binding party; ties go to the lowest party id."""
-    rows = (minimum.join(party_votes_df, ["election", "party"], "inner")
-            .filter(F.col("votes") > 0)
-            .withColumn("_q", F.col("votes").cast("double") * 2
-                        / (F.col("min_seats") * 2 - 1).cast("double")))
-    best = rows.groupBy(*by).agg(F.min_by(F.struct("party", "votes", "min_seats"),
-                                          F.struct("_q", "party")).alias("b"))
-    return best.select(*by, F.col("b.party").alias("party"),
-                       (F.col("b.votes").cast("double")
-                        / (F.col("b.min_seats").cast("double") - 0.5)).alias("divisor"),
-                       F.col("b.votes").alias("bv"), F.col("b.min_seats").alias("bm"))
-
-
-def party_seats(party_votes_df: DataFrame, qualified: DataFrame, divisor: DataFrame,
-                by: list[str]) -> DataFrame:
-    """National seats: votes / divisor rounded half up, computed exactly."""
-    rows = (qualified.select(*by, "party")
-            .join(party_votes_df, ["election", "party"], "left")
-            .join(divisor.select(*by, "divisor", "bv", "bm"), by, "inner")
-            .withColumn("votes", F.coalesce("votes", F.lit(0)).cast("long")))
-    seats = half_up_quotient(F.col("votes"), F.col("bv") * 2, F.col("bm") * 2 - 1)
-    return rows.select(*by, "party", "votes", seats.cast("int").alias("seats"), "divisor")
-
-
-def state_party_seats(state_votes: DataFrame, direct_q: DataFrame, seats: DataFrame,
-                      by: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Each party's seats split over its states, never below districts won.
-
-    Returns the seats per (allocation, state, party) and the cut of each
-    party's quotient ranking, from which a divisor is read off.
-    """
-    with_seats = seats.filter(F.col("seats") >= 1).select(*by, "party", "seats")
-    units = (state_votes.join(direct_q, by + ["state", "party"], "full")
-             .join(with_seats.withColumnRenamed("seats", "_total"), by + ["party"], "inner"))
-    awarded, cut = apportion(units, by + ["party"], "state", "votes", "_total", floor="mandates")
-    return awarded.select(*by, "state", "party", "seats"), cut
-
-
 def party_divisors(alloc: Allocation) -> DataFrame:
     """A divisor per party at which its state lists get exactly its seats.
 

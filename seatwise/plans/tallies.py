@@ -90,25 +90,6 @@ def listed_only(tally: DataFrame, districts: DataFrame) -> DataFrame:
     return tally.join(F.broadcast(districts.select("district").distinct()), "district", "left_semi")
 
 
-def state_party_votes(party_tally_df: DataFrame, districts: DataFrame,
-                      qualified: DataFrame, by: tuple[str, ...] = ("election",)) -> DataFrame:
-    """Second votes per state of every qualified party.
-
-    ``by`` names the columns that identify one allocation (the election, and
-    for what-if runs also the rule parameters).
-    """
-    keys = list(by)
-    states = F.broadcast(districts.select("district", "state").dropDuplicates(["district"]))
-    per_state = (party_tally_df.join(states, "district")
-                 .groupBy("election", "state", "party")
-                 .agg(F.sum("votes").alias("votes")))
-    # qualified has one row per allocation and party; joining on the election
-    # attaches the allocation's parameters for what-if runs.
-    q = qualified.select(*keys, "party")
-    return (per_state.join(q, ["election", "party"], "inner")
-            .select(*keys, "state", "party", "votes"))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 VALID_FIRST_SQL = ("SELECT * FROM first_votes WHERE NOT is_invalid AND election IS NOT NULL "

@@ -35,12 +35,23 @@ def test_equal_quotients_at_the_cut_go_to_the_lower_id(spark):
     assert c.last_won == c.first_lost
 
 
-def _qualified(spark, votes, wins, minority=()):
-    pv = spark.createDataFrame(votes, "election int, party int, votes long")
-    w = spark.createDataFrame(wins, "election int, party int, district int")
+def _allocation(spark, votes, wins, minority=(), quota=10):
+    """The seat chain for second votes in district 1 and districts won, all in one state."""
+    second = spark.createDataFrame([(e, 1, p, v) for e, p, v in votes],
+                                   "election int, district int, party int, votes long")
+    first = spark.createDataFrame([(e, d, d, 1) for e, _, d in wins],
+                                  "election int, district int, candidate long, votes long")
+    stands = spark.createDataFrame([(e, d, d, p) for e, p, d in wins],
+                                   "election int, candidate long, district int, party int")
+    districts = spark.createDataFrame([(d, 1) for d in range(1, 10)], "district int, state int")
     parties = spark.createDataFrame([(p, str(p), p in minority) for p in range(1, 6)],
                                     "party int, name string, is_minority boolean")
-    return {r.party: r.reason for r in seats.qualified_parties(pv, w, parties).collect()}
+    return seats.Allocation(spark, first, second, stands, districts, parties,
+                            quotas=spark.createDataFrame([(1, quota)], "state int, seats int"))
+
+
+def _qualified(*given, **more):
+    return {r.party: r.reason for r in _allocation(*given, **more).qualified.collect()}
 
 
 def test_threshold_is_inclusive(spark):
@@ -60,12 +71,14 @@ def test_minority_party_without_votes_qualifies(spark):
     assert got == {1: "votes", 4: "minority"}
 
 
+def test_nobody_qualifies_without_second_votes(spark):
+    wins = [(e, 1, d) for e in (1, 2) for d in (1, 2, 3)]
+    found = _allocation(spark, [(1, 2, 10)], wins, minority=(4,)).qualified.collect()
+    assert {(r.election, r.party) for r in found} == {(1, 1), (1, 2), (1, 4)}
+
+
 def test_divisor_is_exact(spark):
-    minimum = spark.createDataFrame([(1, 1, 2)], "election int, party int, min_seats int")
-    pv = spark.createDataFrame([(1, 1, 1000)], "election int, party int, votes long")
-    q = spark.createDataFrame([(1, 1, "votes")], "election int, party int, reason string")
-    d = seats.national_divisor(minimum, pv, ["election"])
-    got = seats.party_seats(pv, q, d, ["election"]).collect()[0]
+    got = _allocation(spark, [(1, 1, 1000)], [], quota=2).seats.collect()[0]
     assert got.seats == 2
     assert abs(got.divisor - 1000 / 1.5) < 1e-9
 
