@@ -318,6 +318,28 @@ SELECT 'second' AS kind, election, district, coalesce(second_invalid, false) AS
        CAST(party AS BIGINT) AS choice FROM acc
 """
 
+LIVE_TALLY_SQL = f"""
+SELECT election, district, kind, is_invalid, choice, count(*) AS votes
+FROM ({REDEEM_BALLOTS_SQL}) GROUP BY ALL
+"""
+
+MERGE_TALLY_SQL = f"""
+SELECT election, district, kind, is_invalid, choice, count(*) AS votes
+FROM (SELECT election, district, 'first' AS kind, is_invalid, candidate AS choice FROM first_votes
+      UNION ALL SELECT election, district, 'second', is_invalid, party FROM second_votes
+      UNION ALL SELECT election, district, kind, is_invalid, choice FROM ({REDEEM_BALLOTS_SQL}))
+WHERE election IS NOT NULL AND district IS NOT NULL GROUP BY ALL
+"""
+
+PARTIAL_RESULTS_SQL = f"""
+SELECT v.election, v.party, p.name, v.votes, {percent_sql("v.votes", "v.total")} AS share
+FROM (SELECT election, CAST(choice AS INT) AS party, count(*) AS votes,
+             sum(count(*)) OVER (PARTITION BY election) AS total
+      FROM ({REDEEM_BALLOTS_SQL})
+      WHERE kind = 'second' AND NOT is_invalid AND choice IS NOT NULL GROUP BY election, choice) v
+LEFT JOIN parties p ON p.party = v.party
+"""
+
 TOKEN_REUSE_AUDIT_SQL = _CHECKED_BALLOTS_SQL + """
 SELECT u.token, u.attempts, u.token IN (SELECT tok FROM acc) AS accepted,
        u.token IN (SELECT rtrim(token) FROM tokens) AS issued, u.first_at, u.last_at

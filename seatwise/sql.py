@@ -56,6 +56,9 @@ def reference_sql() -> dict[str, str]:
         "validate_ballots": intake.VALIDATE_BALLOTS_SQL,
         "redeem_ballots": intake.REDEEM_BALLOTS_SQL,
         "ballot_intake": intake.REDEEM_BALLOTS_SQL,
+        "live_tally": intake.LIVE_TALLY_SQL,
+        "merge_tally": intake.MERGE_TALLY_SQL,
+        "partial_results_stream": intake.PARTIAL_RESULTS_SQL,
         "token_reuse_audit": intake.TOKEN_REUSE_AUDIT_SQL,
         "voter_check_in": intake.VOTER_CHECK_IN_SQL,
         "participation_register": intake.PARTICIPATION_SQL,

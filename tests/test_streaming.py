@@ -1,6 +1,7 @@
 """The intake and check-in streams: restarts, any order of arrival, and secrecy."""
 
 import glob
+import os
 import random
 
 import pyarrow as pa
@@ -68,7 +69,7 @@ def test_nothing_stored_shows_a_choice_beside_a_token_or_event(spark, tmp_path):
         assert not columns & {"event_id", "submitted_at", "token"} or not columns & {"choice", "candidate", "party", "content"}
     # the state store holds choices beside tokens, but none that can be read
     stored = b"".join(open(f, "rb").read() for f in glob.glob(f"{out}/checkpoint/**", recursive=True, include_hidden=True)
-                      if not f.endswith("/") and glob.os.path.isfile(f))
+                      if os.path.isfile(f))
     assert stored and b"second_invalid" not in stored
     with pytest.raises(ValueError, match="key"):
         jobs.ballot_intake(spark, path, out)
