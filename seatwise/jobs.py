@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.tokens import random_token
 from seatwise.operators.expand import expand_counts
-from seatwise.plans import documents, intake, reports, seats, tallies
+from seatwise.plans import documents, intake, members, reports, seats, tallies, vote_weight
 from seatwise.plans.selection import Counts, OfElection, Selected
 from seatwise.plans.store import TallyStore
 from seatwise.session import run_folder
@@ -195,6 +195,15 @@ def member_roster(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> D
     return reports.member_roster(elected_members(spark, path, **of), Tables(spark, path).candidates)
 
 
+def member_turnover(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
+    """Who returned to parliament, is new, was voted out or didn't stand again."""
+    t = Tables(spark, path)
+    elected = written(_elected(t, _allocation(spark, t, keep=("winners", "base"), previous=True, **of)),
+                      f"{run_folder(spark, 'turnover')}/members")
+    standing = t.candidacies.select("election", "candidate").union(t.list_entries.select("election", "candidate"))
+    return Counts(spark, path, **of).only(members.member_turnover(elected, standing, t.candidates))
+
+
 def vacant_seats(spark: SparkSession, path: str, **of: Unpack[OfElection]) -> DataFrame:
     t = Tables(spark, path)
     a = _allocation(spark, t, keep=("winners", "base"), **of)
@@ -234,6 +243,22 @@ def threshold_scenarios(spark: SparkSession, path: str,
     return a.seats.select("pct", "min_wins", "election", "party", "seats")
 
 
+def vote_weight_audit(spark: SparkSession, path: str, losses: tuple[int, ...] = (1, 5, 10),
+                      **of: Unpack[OfElection]) -> DataFrame:
+    """Whether a party would have more seats with so many percent fewer second
+    votes in one state."""
+    t, folder = Tables(spark, path), run_folder(spark, "vote_weight")
+    keep = lambda df, name: written(df, f"{folder}/{name}")
+    a = _allocation(spark, t, listed_only=True, keep=("winners", "base"), **of)
+    votes = keep(a.party_tally.join(t.districts.select("district", "state"), "district")
+                 .groupBy("election", "state", "party").agg(F.sum("votes").alias("votes")), "votes")
+    now = keep(a.seats.select("election", "party", "seats"), "now")
+    cases = keep(vote_weight.losses_by_case(votes, now, list(losses)), "cases")
+    after = vote_weight.case_allocation(spark, cases, votes, a.winners, t.districts, t.parties,
+                                        lambda df, name: keep(df, name) if name == "base" else df)
+    return vote_weight.vote_weight_audit(cases, now, after.seats)
+
+
 # ---------------------------------------------------------------- reports
 
 def turnout(spark: SparkSession, path: str, **of: Unpack[Selected]) -> DataFrame:

@@ -492,6 +492,19 @@ MEMBER_ROSTER_SQL = _CHAIN + """
 SELECT e.election, e.candidate, c.first_name, c.last_name, e.party, e.state, e.district
 FROM elected e LEFT JOIN candidates c ON c.candidate = e.candidate
 """
+MEMBER_TURNOVER_SQL = _CHAIN + """, standing AS (
+    SELECT election, candidate FROM candidacies UNION SELECT election, candidate FROM list_entries)
+SELECT coalesce(n.election, b.election + 1) AS election, coalesce(n.candidate, b.candidate) AS candidate,
+       c.first_name, c.last_name,
+       CASE WHEN n.seat IS NOT NULL AND b.seat IS NOT NULL THEN 'returned' WHEN n.seat IS NOT NULL THEN 'new'
+            WHEN s.candidate IS NOT NULL THEN 'defeated' ELSE 'left' END AS status,
+       b.party AS previous_party, b.seat AS previous_seat, n.party, n.seat
+FROM elected n FULL JOIN elected b ON n.election = b.election + 1 AND n.candidate = b.candidate
+LEFT JOIN standing s ON s.election = b.election + 1 AND s.candidate = b.candidate
+LEFT JOIN candidates c ON c.candidate = coalesce(n.candidate, b.candidate)
+WHERE coalesce(n.election, b.election + 1) IN (SELECT election FROM elected)
+  AND coalesce(n.election - 1, b.election) IN (SELECT election FROM elected)
+"""
 VACANT_SEATS_SQL = _CHAIN + """
 SELECT l.election, l.state, l.party, l.seats, CAST(coalesce(a.n, 0) AS INTEGER) AS available,
        CAST(l.seats - coalesce(a.n, 0) AS INTEGER) AS vacant

@@ -30,6 +30,7 @@ def reference_sql() -> dict[str, str]:
         "remaining_list": seats.REMAINING_LIST_SQL,
         "elected_members": seats.ELECTED_MEMBERS_SQL,
         "member_roster": seats.MEMBER_ROSTER_SQL,
+        "member_turnover": seats.MEMBER_TURNOVER_SQL,
         "vacant_seats": seats.VACANT_SEATS_SQL,
         "overhang_seats": seats.OVERHANG_SEATS_SQL,
         "overhang_report": seats.OVERHANG_REPORT_SQL,

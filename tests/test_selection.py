@@ -12,7 +12,7 @@ BY_DISTRICT = [jobs.candidate_tally, jobs.party_tally, jobs.electorate, jobs.dis
                jobs.district_overview, jobs.district_flips, jobs.district_report]
 BY_ELECTION = [jobs.party_votes, jobs.turnout_by_state, jobs.parties_with_votes, jobs.state_results,
                jobs.national_vote_shares, jobs.remaining_list, jobs.seat_composition,
-               jobs.member_roster, jobs.overhang_report]
+               jobs.member_roster, jobs.member_turnover, jobs.overhang_report]
 
 
 @pytest.fixture(scope="module")
