@@ -6,9 +6,10 @@ labelled ones: FP-growth finds combinations of URL tokens that come with bad
 pages often enough (support) and almost always (confidence). An inverted index
 leads from the tokens of a page to the mined rules that need them.
 
-A URL has one token at most for each of ``PARTS``, so a combination has at most
-that many, and the number of mined rules is bounded by support, not by the
-number of pages. Everything runs on DataFrame functions.
+All labels, steps and words of a URL are tokens. Of each labelled page the
+``ITEMS`` most telling ones are mined, and rules have up to ``LONGEST``, so their
+number is bounded by support, not by the number of pages. Rules are matched with
+all tokens of a page. Everything runs on DataFrame functions.
 
 Null URLs and those without ``://`` have an empty host and path; no rule fits
 them, and they are allowed. Pages with two labels or a null one teach nothing.
@@ -16,14 +17,20 @@ them, and they are allowed. Pages with two labels or a null one teach nothing.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.frames import staged
+
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.001  # of labelled pages that a rule must cover
 MIN_PAGES = 20  # and how many at least
 MIN_CONFIDENCE = 0.9
+ITEMS = 12  # tokens of a labelled page that are mined together
+LONGEST = 3  # tokens of a mined rule
 
 
 def host(url: Column) -> Column:
@@ -49,40 +56,50 @@ def given_rule(host_: Column, path_: Column, rules: dict[str, str]) -> Column:
 
 
 def tokens(host_: Column, path_: Column) -> Column:
-    """The tokens of a URL, each marked with its part. Numbers count as one."""
-    names, steps = F.split(host_, r"\."), F.split(path_, "/")
-    plain = lambda c: F.regexp_replace(c, "[0-9]+", "0")
-    parts = {
-        "top": F.element_at(names, -1),
-        "domain": F.try_element_at(names, F.lit(-2)),
-        "subdomain": F.try_element_at(names, F.lit(-3)),
-        "first": F.try_element_at(names, F.lit(-4)),
-        "dir1": plain(F.try_element_at(steps, F.lit(2))),
-        "dir2": plain(F.try_element_at(steps, F.lit(3))),
-        "dir3": plain(F.try_element_at(steps, F.lit(4))),
-        "type": F.nullif(F.regexp_extract(path_, r"\.([A-Za-z0-9]{1,5})$", 1), F.lit("")),
-    }
-    marked = [F.when(F.length(c) > 0, F.concat(F.lit(name + "="), c)) for name, c in parts.items()]
-    return F.filter(F.array(*marked), lambda t: t.isNotNull())
+    """The tokens of a URL: each label of its host, marked with its place from the
+    right, each word of its path, and each step of several words. Numbers count
+    as one."""
+    other = r"[^\p{L}\p{M}\p{N}]+"
+    marked = lambda mark, c: F.when(F.length(c) > 0, F.concat(mark, F.regexp_replace(c, "[0-9]+", "0")))
+    names = F.transform(F.reverse(F.split(host_, r"\.")), lambda name, place: marked(
+        F.concat(F.lit("host"), place.cast("string"), F.lit("=")), name))
+    words = F.transform(F.split(path_, other), lambda word: marked(F.lit("word="), word))
+    steps = F.transform(F.filter(F.split(path_, "/"), lambda step: F.size(F.split(step, other)) > 1),
+                        lambda step: marked(F.lit("step="), step))
+    return F.array_distinct(F.filter(F.concat(names, words, steps), lambda t: t.isNotNull()))
+
+
+def baskets(labelled: DataFrame, enough: float) -> DataFrame:
+    """(items) of each of the ``labelled`` pages (page_id, tokens, bad): its verdict
+    and those ``ITEMS`` of its tokens that come with bad pages most surely. Tokens on
+    fewer than ``enough`` bad pages can't be in a rule and are left out."""
+    rows = labelled.select("page_id", "bad", F.explode("tokens").alias("token"))
+    common = rows.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad")).where(
+        F.col("n_bad") >= enough)
+    # each common token covers a share of the pages, so there are few, however many pages there are
+    best = F.sort_array(F.collect_set(F.struct(F.col("n_bad") / F.col("n"), "n", "token")), asc=False)
+    return rows.join(F.broadcast(common), "token").groupBy("page_id", "bad").agg(F.slice(best, 1, ITEMS).alias("best")).select(
+        F.concat("best.token", F.array(F.when(F.col("bad"), BLOCK).otherwise(ALLOW))).alias("items"))
 
 
 def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                 min_confidence: float = MIN_CONFIDENCE) -> list[list[str]]:
-    """Combinations of tokens that mark a bad page, from ``labelled`` (tokens,
-    bad). A combination that contains a shorter one is left out."""
-    verdict = F.when(F.col("bad"), BLOCK).otherwise(ALLOW)
-    baskets = labelled.select(F.concat("tokens", F.array(verdict)).alias("items"))
-    n = baskets.count()
-    if n < MIN_PAGES:
+    """Combinations of up to ``LONGEST`` tokens that mark a bad page, from ``labelled``
+    (page_id, tokens, bad). A combination that contains a shorter one is left out."""
+    labelled = staged(labelled, "labelled-pages")
+    enough = max(min_support * labelled.count(), MIN_PAGES)
+    items = staged(baskets(labelled, enough), "url-baskets")
+    n = items.count()
+    if n < enough:
         return []
-    min_support = max(min_support, MIN_PAGES / n)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == BLOCK).select("antecedent").collect()
-    rules: list[set[str]] = []
-    for rule in sorted((set(r[0]) for r in found), key=lambda r: (len(r), sorted(r))):
-        if not any(shorter <= rule for shorter in rules):
-            rules.append(rule)
-    return [sorted(r) for r in rules]
+    model = FPGrowth(itemsCol="items", minSupport=enough / n, minConfidence=min_confidence).fit(items)
+    found = model.associationRules.where(
+        (F.col("consequent")[0] == BLOCK) & (F.size("antecedent") <= LONGEST)).select("antecedent").collect()
+    rules: set[frozenset[str]] = set()
+    for rule in sorted((frozenset(r[0]) for r in found), key=len):
+        if not any(frozenset(part) in rules for k in range(1, len(rule)) for part in combinations(rule, k)):
+            rules.add(rule)
+    return sorted(sorted(r) for r in rules)
 
 
 def matches(tokens_: Column, rules: list[list[str]]) -> Column:
@@ -113,7 +130,7 @@ def judge(pages: DataFrame, rules: dict[str, str], labels: DataFrame) -> DataFra
         "rule": given_rule(F.col("host"), F.col("path"), rules),
         "tokens": tokens(F.col("host"), F.col("path"))})
     clear = labels.groupBy("page_id").agg(F.min("bad").alias("bad"), F.max("bad").alias("other")).where("bad = other")
-    mined = mined_rules(known.join(clear, "page_id").select("tokens", "bad"))
+    mined = mined_rules(known.join(clear, "page_id").select("page_id", "tokens", "bad"))
     verdict = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")]
     blocked = matches(F.col("tokens"), mined)
     return known.select(
