@@ -22,17 +22,17 @@ def idiv(num: Column, den: Column) -> Column:
     return F.call_function("div", num, den)
 
 
-def tenths_to_decimal(tenths: Column) -> Column:
+def tenths_to_decimal(tenths: Column, kind: str = SHARE_TYPE) -> Column:
     """A count of tenths as a one-decimal number; null when it does not fit."""
-    return (tenths.cast("decimal(20,0)") / F.lit(10)).try_cast(SHARE_TYPE)
+    return (tenths.cast("decimal(20,0)") / F.lit(10)).try_cast(kind)
 
 
-def percent(num: Column, den: Column) -> Column:
+def percent(num: Column, den: Column, kind: str = SHARE_TYPE) -> Column:
     """100 * num / den rounded half up to one decimal; null when den is 0 or null."""
     n = num.cast("long")
     d = den.cast("long")
     tenths = F.when(d > 0, idiv(n * 2000 + d, d * 2))
-    return tenths_to_decimal(tenths)
+    return tenths_to_decimal(tenths, kind)
 
 
 def percent_change(num: Column, den: Column, prev_num: Column, prev_den: Column) -> Column:
@@ -58,9 +58,9 @@ def half_up_quotient(num: Column, den_num: Column, den_den: Column) -> Column:
 
 # The same rounding as SQL text, for the reference queries the tests run on DuckDB.
 
-def percent_sql(num: str, den: str) -> str:
+def percent_sql(num: str, den: str, kind: str = SHARE_TYPE) -> str:
     return (f"CASE WHEN ({den}) > 0 THEN CAST(CAST(((2000 * CAST({num} AS HUGEINT) + ({den})) "
-            f"// (2 * CAST({den} AS HUGEINT))) AS DECIMAL(18,0)) * 0.1 AS DECIMAL(4,1)) END")
+            f"// (2 * CAST({den} AS HUGEINT))) AS DECIMAL(18,0)) * 0.1 AS {kind}) END")
 
 
 def change_sql(num: str, den: str, prev_num: str, prev_den: str) -> str:

@@ -22,17 +22,18 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.tokens import random_token
 from seatwise.operators.expand import expand_counts
-from seatwise.plans import documents, intake, members, reports, seats, tallies, vote_weight
+from seatwise.plans import closing, documents, intake, members, papers, reports, seats, tallies, vote_weight
 from seatwise.plans.selection import Counts, OfElection, Selected
 from seatwise.plans.store import TallyStore
 from seatwise.session import run_folder
 from seatwise.sources import nominations, published
+from seatwise.sources.extracts import store_by_election
 from seatwise.sources.loads import LoadTarget, load_id
 from seatwise.sources.integrity import integrity_report as _integrity
 from seatwise.sources.tables import Tables, table_path
 from seatwise.streaming import intake as live
-from seatwise.streaming import register
-from seatwise.streaming.snapshots import latest
+from seatwise.streaming import register, timeline
+from seatwise.streaming.snapshots import advance, latest
 
 def written(df: DataFrame, path: str) -> DataFrame:
     """Write a (small) intermediate result as Parquet and read it back."""
@@ -531,6 +532,52 @@ def token_issue(spark: SparkSession, path: str, election: int = 4,
     return spark.read.parquet(f"{out}/{issued[0]}")
 
 
+def election_setup(spark: SparkSession, path: str, election: int = 4, out: str | None = None) -> DataFrame:
+    """Prepare an upcoming election: load its nominations into the tables below
+    ``out``/tables, issue its tokens (``out``/tokens) and write the ballot paper of every
+    district (``out``/papers), which is returned. Running it again with the same ``out``
+    adds nothing."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "setup")
+    rows = nomination_load(spark, path, f"{out}/tables")
+    tokens = token_issue(spark, path, election, f"{out}/tokens")
+    return written(papers.ballot_papers(rows, t.districts, t.elections, tokens, election), f"{out}/papers")
+
+
+def election_close(spark: SparkSession, path: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Close the elections that have accepted ballots and return the final result of
+    every district.
+
+    Written below ``out``: the vote tables of these elections with the accepted votes,
+    the roll with admitted voters marked, and the tokens left. The tallies are
+    refreshed in ``store``, a folder of stored tallies (by default ``out``/tallies). Accepted
+    votes are written as counts first, so no choice ever stands beside its token.
+    Everything is made anew from the given tables, so a second run changes nothing."""
+    t = Tables(spark, path)
+    out = out or run_folder(spark, "close")
+    accepted, unspent = intake.redeem_ballots(intake.events_once(t.intake_events, "ballot"), t.tokens,
+                                              t.candidacies_unique, t.list_entries, t.districts)
+    accepted.persist()  # the plan of unspent reads it too
+    counts = written(intake.count_votes(intake.vote_rows(accepted)), f"{out}/accepted")
+    unspent.write.mode("overwrite").parquet(f"{out}/tokens")
+    accepted.unpersist()
+    elections = [r.election for r in counts.select("election").distinct().collect()]
+    closed = lambda df: df.filter(F.col("election").isin(elections))
+    admitted = intake.voter_check_in(closed(intake.events_once(t.intake_events, "check_in")), t.voters)
+    intake.updated_roll(t.voters, admitted).write.mode("overwrite").parquet(f"{out}/voters")
+    votes = {}
+    for kind, choice, table in (("first", "candidate", t.first_votes), ("second", "party", t.second_votes)):
+        added = expand_counts(counts.filter(F.col("kind") == kind), "votes").withColumnRenamed("choice", choice)
+        added = added.select(*(F.col(f.name).cast(f.dataType) for f in table.schema))
+        store_by_election(closed(table).unionByName(added), f"{out}/{kind}_votes")
+        votes[kind] = closed(spark.read.schema(table.schema).parquet(f"{out}/{kind}_votes"))
+    if not elections:
+        return spark.createDataFrame([], closing.RESULT)
+    tallied = TallyStore(spark, store or f"{out}/tallies").refresh(votes["first"], votes["second"], t.voters,
+                                                                   closed(t.elections))
+    return closing.final_results(tallied, elections, t.districts, t.candidacies_unique)
+
+
 def _intake(spark: SparkSession, path: str, out: str | None, key: bytes | None, name: str,
             on_batch=None) -> str:
     """Run the ballot intake over the events below ``path``; returns the folder
@@ -590,6 +637,22 @@ def partial_results_stream(spark: SparkSession, path: str, out: str | None = Non
     return reports.partial_results(live.net_votes(spark, out), parties)
 
 
+def results_timeline(spark: SparkSession, path: str, out: str | None = None,
+                     key: bytes | None = None) -> DataFrame:
+    """National second-vote results as they stood at every full hour of polling day.
+    Every micro-batch publishes all hours anew, as late ballots correct earlier ones."""
+    if out and not key:
+        raise ValueError("name the key that seals the choices: a later run needs it again")
+    out, key = out or run_folder(spark, "timeline"), key or secrets.token_bytes(32)
+
+    def publish(decisions: DataFrame, batch_id: int) -> None:
+        hourly = advance(timeline.hourly_changes(decisions, key), f"{out}/hourly", batch_id, ["votes"])
+        timeline.results_timeline(hourly).write.mode("overwrite").parquet(f"{out}/timeline/batch_id={batch_id}")
+
+    live.run_intake(spark, event_source(path), Tables(spark, path), out, key, on_decisions=publish)
+    return latest(spark, f"{out}/timeline", timeline.TIMELINE)
+
+
 def live_seat_projection(spark: SparkSession, path: str, out: str | None = None,
                          key: bytes | None = None) -> DataFrame:
     """Seat composition on stored votes plus the intake's accepted votes,

@@ -287,7 +287,7 @@ def merge_tally(stored: DataFrame, delta: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_CHECKED_BALLOTS_SQL = """
+CHECKED_BALLOTS_SQL = """
 WITH b AS (SELECT DISTINCT * FROM intake_events WHERE kind = 'ballot'),
 tk AS (SELECT DISTINCT rtrim(token) AS token, election, district FROM tokens),
 v AS (
@@ -308,9 +308,9 @@ acc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tok
                        FROM v WHERE reason IS NULL) WHERE r = 1)
 """
 
-VALIDATE_BALLOTS_SQL = _CHECKED_BALLOTS_SQL + "SELECT event_id, election, district, reason FROM v"
+VALIDATE_BALLOTS_SQL = CHECKED_BALLOTS_SQL + "SELECT event_id, election, district, reason FROM v"
 
-REDEEM_BALLOTS_SQL = _CHECKED_BALLOTS_SQL + """
+REDEEM_BALLOTS_SQL = CHECKED_BALLOTS_SQL + """
 SELECT 'first' AS kind, election, district, coalesce(first_invalid, false) AS is_invalid,
        candidate AS choice FROM acc
 UNION ALL
@@ -340,7 +340,7 @@ FROM (SELECT election, CAST(choice AS INT) AS party, count(*) AS votes,
 LEFT JOIN parties p ON p.party = v.party
 """
 
-TOKEN_REUSE_AUDIT_SQL = _CHECKED_BALLOTS_SQL + """
+TOKEN_REUSE_AUDIT_SQL = CHECKED_BALLOTS_SQL + """
 SELECT u.token, u.attempts, u.token IN (SELECT tok FROM acc) AS accepted,
        u.token IN (SELECT rtrim(token) FROM tokens) AS issued, u.first_at, u.last_at
 FROM (SELECT rtrim(token) AS token, count(*) AS attempts, min(submitted_at) AS first_at,
@@ -390,7 +390,7 @@ SELECT election, state, age_from, gender, count(*) AS eligible, count(*) FILTER
 FROM g GROUP BY ALL HAVING count(*) >= 30
 """
 
-POLLING_RECONCILIATION_SQL = _CHECKED_BALLOTS_SQL + f"""
+POLLING_RECONCILIATION_SQL = CHECKED_BALLOTS_SQL + f"""
 , x AS (
   SELECT election, district, 1 AS issued, 0 AS accepted, 0 AS refused, 0 AS admitted FROM tk
   UNION ALL

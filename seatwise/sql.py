@@ -4,8 +4,9 @@ with its SQL."""
 
 from __future__ import annotations
 
-from seatwise.plans import intake, reports, seats, tallies
+from seatwise.plans import closing, intake, reports, seats, tallies
 from seatwise.sources import nominations, published
+from seatwise.streaming import timeline
 
 
 def reference_sql() -> dict[str, str]:
@@ -60,6 +61,8 @@ def reference_sql() -> dict[str, str]:
         "live_tally": intake.LIVE_TALLY_SQL,
         "merge_tally": intake.MERGE_TALLY_SQL,
         "partial_results_stream": intake.PARTIAL_RESULTS_SQL,
+        "results_timeline": timeline.RESULTS_TIMELINE_SQL,
+        "election_close": closing.ELECTION_CLOSE_SQL,
         "token_reuse_audit": intake.TOKEN_REUSE_AUDIT_SQL,
         "voter_check_in": intake.VOTER_CHECK_IN_SQL,
         "participation_register": intake.PARTICIPATION_SQL,

@@ -49,31 +49,39 @@ def sealed(key: bytes) -> Column:
     return F.aes_encrypt(F.rpad(choices, _PADDED, " "), F.lit(key), F.lit("GCM"))
 
 
-def vote_changes(decisions: DataFrame, key: bytes) -> DataFrame:
-    """Votes cast and taken back by ``decisions``, as signed counts (``COUNTS``): the
-    two votes of one ballot never stand together."""
+def signed_votes(decisions: DataFrame, key: bytes, *keep: str) -> DataFrame:
+    """The first and the second vote of every ballot that ``decisions`` cast (won 1) or
+    take back (won -1), with the columns named in ``keep``."""
     choices = F.from_json(F.aes_decrypt("content", F.lit(key), F.lit("GCM")).cast("string"), CHOICES)
-    ballots = decisions.filter("won != 0").select("election", "district", "won", choices.alias("b"))
+    ballots = decisions.filter("won != 0").select("election", "district", "won", *keep, choices.alias("b"))
     pair = F.array(
         F.struct(F.lit("first").alias("kind"), F.coalesce("b.first_invalid", F.lit(False)).alias("is_invalid"),
                  F.col("b.candidate").alias("choice")),
         F.struct(F.lit("second").alias("kind"), F.coalesce("b.second_invalid", F.lit(False)).alias("is_invalid"),
                  F.col("b.party").cast("long").alias("choice")))
-    return (ballots.select("election", "district", "won", F.explode(pair).alias("v"))
-            .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "won")
+    return (ballots.select("election", "district", "won", *keep, F.explode(pair).alias("v"))
+            .select("v.kind", "election", "district", "v.is_invalid", "v.choice", "won", *keep))
+
+
+def vote_changes(decisions: DataFrame, key: bytes) -> DataFrame:
+    """Votes cast and taken back by ``decisions``, as signed counts (``COUNTS``): the
+    two votes of one ballot never stand together."""
+    return (signed_votes(decisions, key)
             .groupBy("kind", "election", "district", "is_invalid", "choice").agg(F.sum("won").alias("votes")))
 
 
 def run_intake(spark: SparkSession, source: str, tables, out: str, key: bytes,
                max_files: int | None = None,
-               on_batch: Callable[[int], None] | None = None) -> None:
+               on_batch: Callable[[int], None] | None = None,
+               on_decisions: Callable[[DataFrame, int], None] | None = None) -> None:
     """Run the intake over everything available in ``source`` and stop.
 
     ``key`` (16, 24 or 32 bytes) seals the choices; a run that continues an earlier
     one with the same ``out`` needs the same key. ``out`` receives ``votes`` (the
     changes of each batch), ``counts`` (all votes after each batch), ``quarantine``
     (every refused ballot with its reason) and ``checkpoint``.
-    ``on_batch(batch_id)`` runs after each batch is stored."""
+    ``on_decisions(decisions, batch_id)`` sees what a batch decides, with the choices
+    still sealed; ``on_batch(batch_id)`` runs after each batch is stored."""
     checked = validate_ballots(read_events(spark, source, "ballot", max_files), tables.tokens,
                                tables.candidacies_unique, tables.list_entries, tables.districts)
     # Ballots that fail a check claim nothing; those without a token are dealt by event.
@@ -94,6 +102,8 @@ def run_intake(spark: SparkSession, source: str, tables, out: str, key: bytes,
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
         votes = f"{out}/votes/batch_id={batch_id}"
         vote_changes(batch, key).write.mode("overwrite").parquet(votes)
+        if on_decisions is not None:
+            on_decisions(batch, batch_id)
         batch.unpersist()
         advance(spark.read.schema(COUNTS).parquet(votes), f"{out}/counts", batch_id, ["votes"])
         if on_batch is not None:
