@@ -25,7 +25,9 @@ not reported twice, numbers are never taken for secrets.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from math import erfc, log10, sqrt
 
 import numpy as np
@@ -131,7 +133,9 @@ def tested_strings(text: str, known: list[Span],
     """(start, end, class of lengths, grade) of the long strings that touch no
     known secret. A grade g stands for p-values up to 10 ** (-g / GRADES).
     ``common`` are letters to add to those of the text."""
-    found = [m for m in LONG.finditer(text) if all(m.end() <= a or b <= m.start() for a, b, _ in known)]
+    begins = sorted(a for a, _, _ in known)
+    reach = [0, *accumulate((b for _, b, _ in sorted(known)), max)]  # how far the first n known secrets go
+    found = [m for m in LONG.finditer(text) if reach[bisect_left(begins, m.end())] <= m.start()]
     if not found:
         return []
     letters = ordinary_letters(text, known) + (0 if common is None else common)
