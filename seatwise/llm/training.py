@@ -25,8 +25,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, usable: Callable[[C
     doc_id and label. Ids that ``usable`` refuses, ids with two labels and null
     labels are left out.
 
-    Both tables are cut down to the sample before they are joined, so that few
-    texts are shuffled."""
+    The chosen ids are few, about ``max_rows`` for each label, and go to the texts,
+    so no text is shuffled."""
     known = labels.where(F.col("label").isNotNull() & usable(F.col("doc_id"))).groupBy("doc_id").agg(
         F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -37,7 +37,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, usable: Callable[[C
     limit = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))[F.col("label")]
     chosen = known.where(place < limit).select("doc_id", "label")
     texts = documents.where((place < max(share.values())) & F.col("text").isNotNull()).select("doc_id", "text")
-    rows = texts.join(chosen, "doc_id").select("text", "label").distinct().collect()
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").distinct().collect()
     return sorted((r["text"], r["label"]) for r in rows)
 
 
