@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.frames import free_name, staged
+
 WINDOW = 10
 BLOCK_CHARS = 16_000_000
 SHARD_WORDS = 1_000_000
@@ -198,26 +200,29 @@ def _finder(block) -> Callable[[Column], Column]:
     return find
 
 
-def leak_finder(benchmark: DataFrame, window: int = WINDOW,
-                block_chars: int = BLOCK_CHARS) -> Callable[[Column], Column]:
-    """A function from a text column to struct(n_words, matches): the longest
-    verbatim matches of ``window`` words or more between the text and the
-    items of ``benchmark`` (item_id, text)."""
+def with_leaks(documents: DataFrame, benchmark: DataFrame, name: str, window: int = WINDOW,
+               block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``documents`` with struct(n_words, matches) in column ``name``: the longest
+    verbatim matches of ``window`` words or more between column text and the items of
+    ``benchmark`` (item_id, text).
+
+    Blocks are searched one after the other. What a block gives is written to the
+    shared folder before the next one is read, so driver and tasks hold one at a time."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     n = chars // block_chars + 1
-    finders = []
     for k in range(n):
         block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k)
-        items = index_items([tuple(r) for r in block.collect()], window)
-        finders.append(_finder(benchmark.sparkSession.sparkContext.broadcast(items)))
-
-    def find(text: Column) -> Column:
-        found = [f(text) for f in finders]
-        return F.struct(found[0]["n_words"].alias("n_words"),
-                        F.concat(*(x["matches"] for x in found)).alias("matches"))
-
-    return find
+        items = benchmark.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in block.collect()], window))
+        found = _finder(items)(F.col("text"))
+        if k:
+            found = F.struct(found["n_words"].alias("n_words"),
+                             F.concat(F.col(name)["matches"], found["matches"]).alias("matches"))
+        documents = documents.withColumn(name, found)
+        if k < n - 1:
+            documents = staged(documents, "leaks")
+            items.destroy()
+    return documents
 
 
 def matched_words(matches: Column) -> Column:
@@ -228,4 +233,5 @@ def matched_words(matches: Column) -> Column:
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``documents`` whose text shares no window with an item."""
-    return documents.where(F.size(leak_finder(benchmark, window)(F.col("text"))["matches"]) == 0)
+    leaks = free_name(documents, "leaks")
+    return with_leaks(documents, benchmark, leaks, window).where(F.size(F.col(leaks)["matches"]) == 0).drop(leaks)

@@ -27,9 +27,8 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats test items word by word, and which."""
-    find = decontamination.leak_finder(_read(spark, folder, "benchmark"))
-    found = _read(spark, folder, "documents").select("doc_id", find(F.col("text")).alias("found"))
-    found = found.select("doc_id", "found.*")
+    found = decontamination.with_leaks(_read(spark, folder, "documents").select("doc_id", "text"),
+                                       _read(spark, folder, "benchmark"), "found").select("doc_id", "found.*")
     items = F.array_sort(F.array_distinct(F.filter(
         F.transform("matches", lambda m: m["item_id"]), lambda i: i.isNotNull())))
     hit = decontamination.matched_words(F.col("matches"))

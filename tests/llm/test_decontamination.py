@@ -6,8 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm.decontamination import (index_items, leak_finder, match_texts, matched_words,
-                                          remove_leaks)
+from seatwise.llm.decontamination import (index_items, match_texts, matched_words, remove_leaks,
+                                          with_leaks)
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -59,7 +59,7 @@ def test_blocks_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a P q r b"), (1, None), (None, "t u v"), (4, ""), (4, "p q")],
                                  "doc_id long, text string")
     for block_chars in (1, 1000):
-        found = docs.select("doc_id", leak_finder(items, 3, block_chars)(F.col("text")).alias("x"))
+        found = with_leaks(docs, items, "x", 3, block_chars)
         rows = found.select("doc_id", "x.n_words", matched_words(F.col("x.matches")).alias("hit")).collect()
         assert sorted(tuple(r)[1:] for r in rows) == [(0, 0), (0, 0), (2, 0), (3, 3), (5, 3)]
     clash = docs.withColumn("matches", F.lit(1)).withColumn("n_words", F.lit(2))
