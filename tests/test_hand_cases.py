@@ -173,3 +173,9 @@ def test_zero_count_gives_no_rows(spark):
     counts = spark.createDataFrame([(1, 0), (2, 3), (3, 25001)], "k int, n long")
     rows = expand_counts(counts, "n", chunk=10000).groupBy("k").count().collect()
     assert sorted((r.k, r["count"]) for r in rows) == [(2, 3), (3, 25001)]
+
+
+def test_expansion_deals_rows_over_tasks(spark):
+    counts = spark.createDataFrame([(1, 3_500_000), (2, 10), (3, 0)], "k int, n long")
+    tasks = [r["count"] for r in expand_counts(counts, "n").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 3_500_010 and max(tasks) < 1_500_000
