@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise import jobs
 from seatwise.plans.roll import update_roll
@@ -111,3 +112,16 @@ def test_roll_update(spark, tmp_path):
     update_roll(spark, updated, extract, 3, f"{tmp_path}/2")
     again = spark.read.parquet(f"{tmp_path}/2/voters").collect()
     assert multiset(again) == multiset(updated.collect()), diff(again, updated.collect())
+
+
+def test_roll_update_writes_unchanged_people_once(spark, tmp_path):
+    roll = spark.range(1, 201).select(
+        F.col("id").alias("voter"), F.concat(F.lit("Made-up "), "id").alias("first_name"), F.lit("Person").alias("last_name"),
+        F.lit(dt.date(1980, 1, 1)).alias("birth_date"), F.lit("a street").alias("address"), F.lit("f").alias("gender"),
+        F.lit(1).alias("district"), F.lit(1).alias("first_valid"), F.lit(None).cast("int").alias("last_valid"))
+    extract = roll.drop("voter", "first_valid", "last_valid")
+    assert update_roll(spark, roll, extract, 3, f"{tmp_path}/out").filter("status = 'same'").count() == 200
+    assert spark.read.parquet(f"{tmp_path}/out/voters").count() == 200
+    written = {p.name: spark.read.parquet(str(p)) for p in (tmp_path / "out").iterdir()}
+    assert sum(rows.count() for name, rows in written.items() if name != "voters") == 200
+    assert all(rows.filter("entry is not null").isEmpty() for rows in written.values() if "entry" in rows.columns)
