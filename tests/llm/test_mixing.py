@@ -63,6 +63,16 @@ def test_topics_of_other_scripts(spark):
     assert len(found) == 2 and len({topic for _, topic in found}) == 2
 
 
+def test_topics_are_learned_from_all_documents(spark):
+    """Half of the texts, by their hash, are about music; no text of the other half is."""
+    texts = spark.range(12_000).select("id", F.explode(F.array(*(F.concat(F.lit(f"{kind} "), "id") for kind in (
+        "party vote seat", "song violin orchestra")))).alias("text"))
+    music, odd = F.col("text").startswith("song"), F.pmod(F.xxhash64("text"), F.lit(2)) == 1
+    docs = texts.where(music == odd).select(F.col("id").alias("doc_id"), "text")
+    found = mixing.with_topic(docs, "topic", topics=2).select(music.alias("music"), "topic").distinct().collect()
+    assert len(found) == 2 and len({r.topic for r in found}) == 2
+
+
 def test_topics_that_contradict_languages(spark):
     """Topic x stands in language a only and can't get its share beside y."""
     rows = [("one", "a", "x", 900), ("one", "a", "y", 90), ("one", "b", "y", 10), ("two", "a", "y", 50), ("three", "b", "y", 1)]
