@@ -37,7 +37,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn to the target weights of sources, languages and topics."""
     topic, size = free_name(docs, "topic"), free_name(docs, "n_tokens")
-    measured = staged(mixing.with_topic(docs, topic).withColumn(size, mixing.tokens(F.col("text"))), "sizes")
+    measured = mixing.with_topic(docs.withColumn(size, mixing.tokens(F.col("text"))), topic)
     return mixing.mix(measured, topic, size).drop(topic, size)
 
 
